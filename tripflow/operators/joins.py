@@ -10,15 +10,25 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+# Outcome of size checks by the plan's semantic hash, so a loop that joins
+# the same lookup many times checks it once.
+_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
     the side turns out to be large; then the plan keeps a shuffle join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if len(_SIZE_CHECKS) > 10_000:
+            _SIZE_CHECKS.clear()
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def join_lookup(fact: DataFrame, dim: DataFrame, fk: str, pk: str, how: str = "left") -> DataFrame:

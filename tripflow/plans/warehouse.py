@@ -53,15 +53,22 @@ def keyed_trips(unioned: DataFrame) -> DataFrame:
                                             "service_type")))
 
 
-def clean_trips(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
+def clean_trips(unioned: DataFrame, payment_types: DataFrame, time_ordered: bool = False) -> DataFrame:
     """Key, label and deduplicate trips: one row per vendor, pickup time, pickup zone and service.
 
     The survivor of a group has the earliest dropoff (nulls last), then the
     least remaining columns in output order, so reruns pick the same row.
     The payment label is a function of the code, so it is attached after the
     deduplication, on fewer rows.
+
+    With ``time_ordered`` the rows are range-partitioned on pickup time before
+    the deduplication.  That single shuffle both satisfies the window (its key
+    contains the pickup time) and gives each task a contiguous time range, so
+    a table written partitioned by pickup month gets about one file per task.
     """
     keyed = keyed_trips(unioned)
+    if time_ordered:
+        keyed = keyed.repartitionByRange("pickup_datetime")
     tiebreak = [c for c in CLEAN_TRIP_COLUMNS
                 if c not in DEDUP_KEY and c not in ("trip_id", "dropoff_datetime", "payment_type_description")]
     survivors = dedup_keep_first(keyed, DEDUP_KEY, ["dropoff_datetime", *tiebreak])

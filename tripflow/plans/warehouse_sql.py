@@ -8,8 +8,9 @@ _MONEY_CAST = ", ".join(
     f"CAST({c} AS DECIMAL(18,3)) AS {c}"
     for c in ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount"))
 
-STAGE_YELLOW_SQL = f"""
-SELECT CAST(VendorID AS INTEGER) AS vendor_id, CAST(RatecodeID AS INTEGER) AS rate_code_id,
+def stage_yellow_sql(carry: str = "") -> str:
+    return f"""
+SELECT {carry}CAST(VendorID AS INTEGER) AS vendor_id, CAST(RatecodeID AS INTEGER) AS rate_code_id,
        CAST(PULocationID AS INTEGER) AS pickup_location_id, CAST(DOLocationID AS INTEGER) AS dropoff_location_id,
        tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
        store_and_fwd_flag, CAST(passenger_count AS INTEGER) AS passenger_count,
@@ -20,13 +21,17 @@ FROM yellow_trips WHERE VendorID IS NOT NULL
 """
 
 
+STAGE_YELLOW_SQL = stage_yellow_sql()
+
+
 def _safe_int(c: str) -> str:
     return (f"CASE WHEN {c} = floor({c}) AND {c} BETWEEN -2147483648 AND 2147483647 "
             f"THEN CAST({c} AS INTEGER) END")
 
 
-STAGE_GREEN_SQL = f"""
-SELECT CAST(VendorID AS INTEGER) AS vendor_id, {_safe_int('RatecodeID')} AS rate_code_id,
+def stage_green_sql(carry: str = "") -> str:
+    return f"""
+SELECT {carry}CAST(VendorID AS INTEGER) AS vendor_id, {_safe_int('RatecodeID')} AS rate_code_id,
        CAST(PULocationID AS INTEGER) AS pickup_location_id, CAST(DOLocationID AS INTEGER) AS dropoff_location_id,
        lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime,
        store_and_fwd_flag, CAST(passenger_count AS INTEGER) AS passenger_count,
@@ -37,6 +42,9 @@ SELECT CAST(VendorID AS INTEGER) AS vendor_id, {_safe_int('RatecodeID')} AS rate
 FROM green_trips WHERE VendorID IS NOT NULL
 """
 
+
+STAGE_GREEN_SQL = stage_green_sql()
+
 STAGE_FHV_SQL = """
 SELECT dispatching_base_num, pickup_datetime, dropOff_datetime AS dropoff_datetime,
        CAST(PUlocationID AS INTEGER) AS pickup_location_id, CAST(DOlocationID AS INTEGER) AS dropoff_location_id,
@@ -49,40 +57,53 @@ _UNION_COLUMNS = ("vendor_id, rate_code_id, pickup_location_id, dropoff_location
                   "fare_amount, extra, mta_tax, tip_amount, tolls_amount, ehail_fee, "
                   "improvement_surcharge, total_amount, payment_type")
 
-UNION_TRIPS_SQL = f"""
-WITH g AS ({STAGE_GREEN_SQL}), y AS ({STAGE_YELLOW_SQL})
-SELECT {_UNION_COLUMNS}, 'Green' AS service_type FROM g
+def union_trips_sql(carry: str = "") -> str:
+    c = f"{carry}, " if carry else ""
+    src = f"source_file AS {carry}, " if carry else ""
+    return f"""
+WITH g AS ({stage_green_sql(src)}), y AS ({stage_yellow_sql(src)})
+SELECT {c}{_UNION_COLUMNS}, 'Green' AS service_type FROM g
 UNION ALL
-SELECT vendor_id, rate_code_id, pickup_location_id, dropoff_location_id, pickup_datetime,
+SELECT {c}vendor_id, rate_code_id, pickup_location_id, dropoff_location_id, pickup_datetime,
        dropoff_datetime, store_and_fwd_flag, passenger_count, trip_distance, CAST(1 AS INTEGER) AS trip_type,
        fare_amount, extra, mta_tax, tip_amount, tolls_amount, CAST(0 AS DECIMAL(18,3)) AS ehail_fee,
        improvement_surcharge, total_amount, payment_type, 'Yellow' AS service_type FROM y
 """
 
-_KEYED_SQL = f"""
-SELECT md5(concat_ws('-', CAST(vendor_id AS VARCHAR), strftime(pickup_datetime, '%Y-%m-%d %H:%M:%S'),
+
+UNION_TRIPS_SQL = union_trips_sql()
+
+
+def keyed_trips_sql(carry: str = "") -> str:
+    c = f"{carry}, " if carry else ""
+    return f"""
+SELECT {c}md5(concat_ws('-', CAST(vendor_id AS VARCHAR), strftime(pickup_datetime, '%Y-%m-%d %H:%M:%S'),
                      CAST(pickup_location_id AS VARCHAR), service_type)) AS trip_id,
        vendor_id, service_type, rate_code_id, pickup_location_id, dropoff_location_id, pickup_datetime,
        dropoff_datetime, store_and_fwd_flag, passenger_count, trip_distance, trip_type, fare_amount, extra,
        mta_tax, tip_amount, tolls_amount, ehail_fee, improvement_surcharge, total_amount,
        coalesce(payment_type, 0) AS payment_type
-FROM ({UNION_TRIPS_SQL}) u
+FROM ({union_trips_sql(carry)}) u
 """
 
-KEYED_TRIPS_SQL = _KEYED_SQL
+
+KEYED_TRIPS_SQL = keyed_trips_sql()
 
 _ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in (
     "dropoff_datetime", "rate_code_id", "dropoff_location_id", "store_and_fwd_flag", "passenger_count",
     "trip_distance", "trip_type", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
     "ehail_fee", "improvement_surcharge", "total_amount", "payment_type"))
 
-CLEAN_TRIPS_SQL = f"""
-WITH k AS ({_KEYED_SQL}),
+def clean_trips_sql(carry: str = "") -> str:
+    c = f"r.{carry}, " if carry else ""
+    p = f", {carry}" if carry else ""
+    return f"""
+WITH k AS ({keyed_trips_sql(carry)}),
 ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY vendor_id, pickup_datetime, pickup_location_id, service_type
+  SELECT *, row_number() OVER (PARTITION BY vendor_id, pickup_datetime, pickup_location_id, service_type{p}
                                ORDER BY {_ORDER}) AS rn
   FROM k)
-SELECT r.trip_id, r.vendor_id, r.service_type, r.rate_code_id, r.pickup_location_id, r.dropoff_location_id,
+SELECT {c}r.trip_id, r.vendor_id, r.service_type, r.rate_code_id, r.pickup_location_id, r.dropoff_location_id,
        r.pickup_datetime, r.dropoff_datetime, r.store_and_fwd_flag, r.passenger_count, r.trip_distance,
        r.trip_type, r.fare_amount, r.extra, r.mta_tax, r.tip_amount, r.tolls_amount, r.ehail_fee,
        r.improvement_surcharge, r.total_amount, r.payment_type,
@@ -91,23 +112,31 @@ FROM ranked r LEFT JOIN payment_types p ON r.payment_type = p.payment_type
 WHERE r.rn = 1
 """
 
+
+CLEAN_TRIPS_SQL = clean_trips_sql()
+
 ZONE_DIMENSION_SQL = """
 SELECT CAST(locationid AS INTEGER) AS location_id, borough, zone, service_zone FROM taxi_zones
 """
 
-TRIP_FACTS_SQL = f"""
-SELECT c.trip_id, c.vendor_id, c.service_type, c.rate_code_id, c.pickup_location_id,
+def trip_facts_sql(carry: str = "") -> str:
+    c = f"c.{carry}, " if carry else ""
+    return f"""
+SELECT {c}c.trip_id, c.vendor_id, c.service_type, c.rate_code_id, c.pickup_location_id,
        pz.borough AS pickup_borough, pz.zone AS pickup_zone, c.dropoff_location_id,
        dz.borough AS dropoff_borough, dz.zone AS dropoff_zone, c.pickup_datetime, c.dropoff_datetime,
        c.store_and_fwd_flag, c.passenger_count, c.trip_distance, c.trip_type,
        CAST(date_diff('minute', c.pickup_datetime, c.dropoff_datetime) AS BIGINT) AS trip_duration_minutes,
        c.fare_amount, c.extra, c.mta_tax, c.tip_amount, c.tolls_amount, c.ehail_fee,
        c.improvement_surcharge, c.total_amount, c.payment_type, c.payment_type_description
-FROM ({CLEAN_TRIPS_SQL}) c
+FROM ({clean_trips_sql(carry)}) c
 LEFT JOIN taxi_zones pz ON c.pickup_location_id = pz.locationid
 LEFT JOIN taxi_zones dz ON c.dropoff_location_id = dz.locationid
 """
 
+
+TRIP_FACTS_SQL = trip_facts_sql()
+
 VENDOR_DIMENSION_SQL = f"""
 SELECT DISTINCT vendor_id,
        CASE vendor_id WHEN 1 THEN 'Creative Mobile Technologies' WHEN 2 THEN 'VeriFone Inc.'

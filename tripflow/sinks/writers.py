@@ -43,7 +43,9 @@ def create_table_as(df: DataFrame, table: str, partition_by: Sequence[str] = (),
     """
     if cluster_by:
         df = df.sortWithinPartitions(*partition_by, *cluster_by)
-    writer = df.write.mode("overwrite").format("parquet").option("partitionOverwriteMode", "static")
+    # saveAsTable in overwrite mode drops and recreates the table, so every
+    # old partition goes; no writer option is stored with the table.
+    writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(table)
@@ -131,22 +133,38 @@ def add_new_columns(spark: SparkSession, table: str, df: DataFrame) -> None:
         spark.sql(f"ALTER TABLE {quote(table)} ADD COLUMNS ({spec})")
 
 
+def partition_filter(columns: Sequence[str], values: Sequence[tuple]) -> Column:
+    """A predicate selecting the listed partitions; Spark prunes the scan with it."""
+    if len(columns) == 1:
+        return F.col(columns[0]).isin([v[0] for v in values])
+    cond = F.lit(False)
+    for v in values:
+        term = F.lit(True)
+        for c, x in zip(columns, v):
+            term = term & (F.col(c) == F.lit(x))
+        cond = cond | term
+    return cond
+
+
 def merge_into(batch: DataFrame, table: str, key: str, partition_by: Sequence[str]) -> None:
     """Upsert ``batch`` into ``table`` on ``key``; the first run creates the table.
 
     ``key`` must determine the partition (true for trip_id and the pickup month,
-    since the key contains the pickup time).  Only partitions present in the
-    batch are read and rewritten; new batch columns are added to the table and
-    are null for old rows.
+    since the key contains the pickup time).  The batch is checkpointed once,
+    then only the partitions it touches are read and rewritten; new batch
+    columns are added to the table and are null for old rows.
     """
     spark = batch.sparkSession
     if not table_exists(spark, table):
         create_table_as(batch, table, partition_by=partition_by)
         return
     add_new_columns(spark, table, batch)
-    target = spark.table(table)
-    touched = broadcast_if_small(batch.select(*partition_by).distinct())
-    old = target.join(touched, list(partition_by), "left_semi")
+    batch = batch.checkpoint()
+    # Partition values only: bounded by the number of partitions the batch touches.
+    touched = [tuple(r) for r in batch.select(*partition_by).distinct().collect()]
+    if not touched:
+        return
+    old = spark.table(table).where(partition_filter(partition_by, touched))
     kept = old.join(batch.select(key), key, "left_anti")
     new_content = kept.unionByName(batch, allowMissingColumns=True)
     drop_table(spark, _swap_in(new_content, table))
