@@ -25,6 +25,17 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | C
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Remove exact repeated rows, keeping stored values as they are.
+
+    ``distinct()`` returns its grouping keys normalised (-0.0 becomes 0.0);
+    numbering rows within each group of equal rows keeps the original values.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    w = Window.partitionBy(*cols).orderBy(*cols)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def dedup_any(df: DataFrame, keys: Sequence[str], pick_min: Sequence[str]) -> DataFrame:
     """One row per key; the other columns take their least value within the key.
 
