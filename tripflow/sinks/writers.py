@@ -205,11 +205,6 @@ def replace_by_key(batch: DataFrame, table: str, key: str) -> None:
     overwrite_partitions(batch, table)
 
 
-def write_n_files(df: DataFrame, path: str, n: int) -> None:
-    """Rewrite ``df`` as exactly ``n`` Parquet files of about equal size (round-robin rows)."""
-    df.repartition(n).write.mode("overwrite").parquet(path)
-
-
 def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 100_000,
                properties: dict[str, str] | None = None, num_partitions: int | None = None) -> None:
     """Drop and recreate ``table`` in a JDBC database, inserting in batches of ``batch_size`` rows.
