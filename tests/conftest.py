@@ -9,16 +9,22 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-def tables(sf: str = "sf0.01") -> str:
+def tables(sf: str = "sf0.001") -> str:
     return os.path.join(data_root(), sf)
 
 
+def odd_tables() -> str:
+    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
+        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="tripflow-test-")
     session = (SparkSession.builder.master("local[4]")
                .appName("tripflow-tests")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
@@ -26,7 +32,8 @@ def spark():
                .config("spark.driver.memory", "4g")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 

@@ -37,3 +37,7 @@ FROM ({_FEED_OBJECTS}) t
 API_TOTAL_TIPS_SQL = f"""
 SELECT CAST(sum(CAST(tip_amt AS DECIMAL(24,6))) AS DOUBLE) AS total_tips FROM ({_FEED_OBJECTS}) t
 """
+
+SAMPLE_PAYMENT_VALUES_SQL = f"""
+SELECT DISTINCT payment_type FROM ({_FEED_OBJECTS}) t ORDER BY payment_type NULLS FIRST LIMIT 50
+"""
