@@ -90,8 +90,12 @@ def vendor_name(c: str | Column) -> Column:
 
 
 def ts_text(c: str | Column) -> Column:
-    """Wall-clock timestamp as 'YYYY-MM-DD HH:MM:SS'."""
-    return F.date_format(col_of(c), "yyyy-MM-dd HH:mm:ss")
+    """Wall-clock timestamp as 'YYYY-MM-DD HH:MM:SS'.
+
+    Casting a wall-clock timestamp to text involves no time zone, unlike
+    ``date_format``, which formats through the session zone.
+    """
+    return F.substring(col_of(c).cast("string"), 1, 19)
 
 
 def surrogate_key(*cols: str | Column) -> Column:
@@ -109,8 +113,15 @@ def trip_key(vendor_id, pickup_datetime, pickup_location_id, service_type) -> Co
 
 
 def epoch_seconds(c: str | Column) -> Column:
-    """Whole seconds since 1970-01-01 00:00:00 of a wall-clock timestamp, with no zone shift."""
-    return F.timestamp_diff("SECOND", ntz_literal("1970-01-01 00:00:00"), col_of(c))
+    """Whole seconds since 1970-01-01 00:00:00 of a wall-clock timestamp, with no zone shift.
+
+    Built from the calendar fields, which carry no zone; Spark's own
+    timestamp differences go through the session zone even for wall-clock
+    values, so a daylight-saving change would add or drop an hour.
+    """
+    c = col_of(c)
+    days = F.datediff(c.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
 
 
 def duration_minutes(start: str | Column, end: str | Column) -> Column:

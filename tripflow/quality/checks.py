@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripflow.functions.columns import ntz_literal
+from tripflow.functions.columns import epoch_seconds, ntz_literal
 from tripflow.operators.joins import broadcast_if_small
 
 
@@ -93,7 +93,7 @@ def freshness(df: DataFrame, source_name: str, ts: str, as_of: str | dt.datetime
               warn_hours: float = 24, error_hours: float = 48) -> DataFrame:
     """Age of the newest ``ts`` at ``as_of`` (wall clock), graded pass, warn or error."""
     newest = df.agg(F.max(ts).alias("max_loaded_at"))
-    age = F.timestamp_diff("SECOND", F.col("max_loaded_at"), ntz_literal(as_of)) / F.lit(3600.0)
+    age = (epoch_seconds(ntz_literal(as_of)) - epoch_seconds("max_loaded_at")) / F.lit(3600.0)
     return (newest.select(F.lit(source_name).alias("source_name"), "max_loaded_at", age.alias("age_hours"))
             .withColumn("status", F.when(F.col("age_hours") > error_hours, "error")
                         .when(F.col("age_hours") > warn_hours, "warn").otherwise("pass")))
