@@ -66,13 +66,16 @@ def clean_trips(unioned: DataFrame, payment_types: DataFrame, time_ordered: bool
     contains the pickup time) and gives each task a contiguous time range, so
     a table written partitioned by pickup month gets about one file per task.
     """
-    keyed = keyed_trips(unioned)
+    rows = unioned.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0)))
     if time_ordered:
-        keyed = keyed.repartitionByRange("pickup_datetime")
+        rows = rows.repartitionByRange("pickup_datetime")
     tiebreak = [c for c in CLEAN_TRIP_COLUMNS
                 if c not in DEDUP_KEY and c not in ("trip_id", "dropoff_datetime", "payment_type_description")]
-    survivors = dedup_keep_first(keyed, DEDUP_KEY, ["dropoff_datetime", *tiebreak])
-    labelled = join_default_key(survivors, payment_types)
+    survivors = dedup_keep_first(rows, DEDUP_KEY, ["dropoff_datetime", *tiebreak])
+    # The key is a function of the grouping columns, so it is computed once per survivor.
+    keyed = survivors.withColumn("trip_id", trip_key("vendor_id", "pickup_datetime", "pickup_location_id",
+                                                     "service_type"))
+    labelled = join_default_key(keyed, payment_types)
     return labelled.select(*CLEAN_TRIP_COLUMNS)
 
 
