@@ -42,14 +42,6 @@ def test_dedup_keeps_earliest_dropoff_nulls_last(spark):
     assert len(out) == 1 and out[0]["dropoff_datetime"] == ts("2024-01-01 10:10:00")
 
 
-def test_dedup_same_result_with_time_ordered_layout(spark):
-    trips = unioned_rows(spark, [{"dropoff_datetime": None}, {"dropoff_datetime": ts("2024-01-01 10:20:00")},
-                                 {"vendor_id": 2}, {"service_type": "Yellow"}])
-    a = sorted(map(tuple, warehouse.clean_trips(trips, payment_types(spark)).collect()))
-    b = sorted(map(tuple, warehouse.clean_trips(trips, payment_types(spark), time_ordered=True).collect()))
-    assert a == b and len(a) == 3
-
-
 def test_payment_code_defaults(spark):
     trips = unioned_rows(spark, [{"payment_type": None, "vendor_id": 1}, {"payment_type": 1, "vendor_id": 2},
                                  {"payment_type": 9, "vendor_id": 3}])

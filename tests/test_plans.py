@@ -32,17 +32,6 @@ def test_revenue_report_shuffles_twice(spark):
     assert "WindowGroupLimit" in text
 
 
-def test_time_ordered_dedup_reuses_the_range_partitioning(spark):
-    t = tables()
-    raw = build._raw(spark, t)
-    clean = warehouse.clean_trips(
-        warehouse.union_trips(build.stage_green(raw["green"]), build.stage_yellow(raw["yellow"])),
-        spark.read.parquet(f"{t}/payment_types.parquet"), time_ordered=True)
-    text = plan(clean)
-    shuffles = [line for line in tree(text) if "Exchange (" in line and "BroadcastExchange" not in line]
-    assert len(shuffles) == 1 and "rangepartitioning" in text
-
-
 def test_projection_reads_only_its_column(spark):
     text = plan(reports.count_distinct_pickup_locations_query(spark, tables()))
     assert "ReadSchema: struct<PULocationID:bigint>" in text

@@ -53,7 +53,7 @@ def keyed_trips(unioned: DataFrame) -> DataFrame:
                                             "service_type")))
 
 
-def clean_trips(unioned: DataFrame, payment_types: DataFrame, time_ordered: bool = False) -> DataFrame:
+def clean_trips(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
     """Key, label and deduplicate trips: one row per vendor, pickup time, pickup zone and service.
 
     The survivor of a group has the earliest dropoff (nulls last), then the
@@ -61,14 +61,12 @@ def clean_trips(unioned: DataFrame, payment_types: DataFrame, time_ordered: bool
     The payment label is a function of the code, so it is attached after the
     deduplication, on fewer rows.
 
-    With ``time_ordered`` the rows are range-partitioned on pickup time before
-    the deduplication.  That single shuffle both satisfies the window (its key
-    contains the pickup time) and gives each task a contiguous time range, so
-    a table written partitioned by pickup month gets about one file per task.
+    The window is hash-partitioned on the key, and Spark applies its
+    keep-first limit inside each task before the shuffle, so even a trip
+    repeated across a third of all rows is reduced to one row per task before
+    any row moves.
     """
     rows = unioned.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0)))
-    if time_ordered:
-        rows = rows.repartitionByRange("pickup_datetime")
     tiebreak = [c for c in CLEAN_TRIP_COLUMNS
                 if c not in DEDUP_KEY and c not in ("trip_id", "dropoff_datetime", "payment_type_description")]
     survivors = dedup_keep_first(rows, DEDUP_KEY, ["dropoff_datetime", *tiebreak])

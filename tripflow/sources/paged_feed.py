@@ -13,6 +13,8 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.operators.joins import broadcast_if_small
+
 
 def pages_before_first_empty(pages: DataFrame, endpoint: str = "endpoint", page: str = "page",
                              body: str = "body") -> DataFrame:
@@ -25,7 +27,7 @@ def pages_before_first_empty(pages: DataFrame, endpoint: str = "endpoint", page:
                           F.lit(0)) == 0
     flagged = pages.withColumn("_empty", is_empty)
     first_empty = (flagged.where("_empty").groupBy(endpoint).agg(F.min(page).alias("_first_empty")))
-    joined = flagged.join(first_empty, endpoint, "left")
+    joined = flagged.join(broadcast_if_small(first_empty), endpoint, "left")
     return (joined.where(F.col("_first_empty").isNull() | (F.col(page) < F.col("_first_empty")))
             .drop("_empty", "_first_empty"))
 
