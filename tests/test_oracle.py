@@ -57,6 +57,9 @@ CASES = {
     "land_raw_trip_files": (files.land_raw_trip_files_query, files_sql.LAND_RAW_TRIP_FILES_SQL),
     "partitioned_trip_table": (files.partitioned_trip_table_query, files_sql.PARTITIONED_TRIP_TABLE_SQL),
     "decode_ride_messages": (stream_jobs.decode_ride_messages_query, messages_sql.DECODE_RIDE_MESSAGES_SQL),
+    "quarantined_ride_messages": (stream_jobs.quarantined_ride_messages_query,
+                                  messages_sql.QUARANTINED_RIDE_MESSAGES_SQL),
+    "feed_pages_read": (api.feed_pages_read_query, api_sql.FEED_PAGES_READ_SQL),
     "stream_events_to_table": (stream_jobs.stream_events_to_table_query, messages_sql.STREAM_EVENTS_TO_TABLE_SQL),
     "load_paged_api": (api.load_paged_api_query, api_sql.LOAD_PAGED_API_SQL),
     "api_date_span": (api.api_date_span_query, api_sql.API_DATE_SPAN_SQL),
@@ -77,7 +80,7 @@ def test_matches_reference_sql(spark, name):
 
 ODD_CASES = ["stage_yellow_trips", "stage_green_trips", "stage_fhv_trips", "clean_trips", "trip_facts",
              "monthly_zone_revenue", "interval_trips", "daily_payment_report", "check_zone_relationships",
-             "decode_ride_messages", "stream_events_to_table", "load_paged_api", "top_pickup_zones",
+             "decode_ride_messages", "stream_events_to_table", "quarantined_ride_messages", "feed_pages_read", "load_paged_api", "top_pickup_zones",
              "monthly_file_row_counts", "check_unique_trip_id"]
 
 

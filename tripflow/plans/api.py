@@ -70,6 +70,11 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "api_pages")
 
 
+def feed_pages_read_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fetched pages a paged reader keeps: per endpoint, the pages before its first empty page."""
+    return pages_before_first_empty(_pages(spark, tables_dir))
+
+
 def load_paged_api_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = work_dir(spark, "feed")
     namespace = f"tripflow_feed_{folder.rsplit('-', 1)[-1]}"

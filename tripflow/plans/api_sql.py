@@ -41,3 +41,10 @@ SELECT CAST(sum(CAST(tip_amt AS DECIMAL(24,6))) AS DOUBLE) AS total_tips FROM ({
 SAMPLE_PAYMENT_VALUES_SQL = f"""
 SELECT DISTINCT payment_type FROM ({_FEED_OBJECTS}) t ORDER BY payment_type NULLS FIRST LIMIT 50
 """
+
+FEED_PAGES_READ_SQL = """
+WITH p AS (SELECT *, coalesce(json_array_length(body), 0) AS n FROM api_pages),
+f AS (SELECT endpoint, min(page) AS first_empty FROM p WHERE n = 0 GROUP BY 1)
+SELECT p.page_id, p.endpoint, p.page, p.fetched_at, p.body
+FROM p LEFT JOIN f USING (endpoint) WHERE f.first_empty IS NULL OR p.page < f.first_empty
+"""

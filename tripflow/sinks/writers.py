@@ -58,6 +58,12 @@ def external_table(spark: SparkSession, table: str, path: str, fmt: str = "parqu
     return spark.table(table)
 
 
+def create_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a model without materialising it; readers recompute it from its inputs."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def append_table(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows; the first write creates the table.  A rerun adds the rows again."""
     spark = df.sparkSession

@@ -29,7 +29,7 @@ def pages_before_first_empty(pages: DataFrame, endpoint: str = "endpoint", page:
     first_empty = (flagged.where("_empty").groupBy(endpoint).agg(F.min(page).alias("_first_empty")))
     joined = flagged.join(broadcast_if_small(first_empty), endpoint, "left")
     return (joined.where(F.col("_first_empty").isNull() | (F.col(page) < F.col("_first_empty")))
-            .drop("_empty", "_first_empty"))
+            .select(*pages.columns))
 
 
 def snake_case(name: str) -> str:

@@ -16,3 +16,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.parquet(*paths)
+
+
+def read_catalog_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
+    """Scan a named catalog table; the namespace depends on the target environment."""
+    return spark.table(f"{namespace}.{name}")

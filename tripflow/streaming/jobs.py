@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.session import work_dir
 from tripflow.sinks.writers import ensure_namespace
 from tripflow.sources.tables import read_table, table_path
-from tripflow.streaming.messages import (decode_messages, publish_json, read_message_stream, stream_events,
+from tripflow.streaming.messages import (bad_messages, classify_messages, decode_messages, publish_json, read_message_stream, stream_events,
                                          table_sink, to_messages)
 
 
@@ -15,6 +15,11 @@ def decode_ride_messages_query(spark: SparkSession, tables_dir: str) -> DataFram
     return decode_messages(read_table(spark, tables_dir, "ride_messages"))
 
 
+def quarantined_ride_messages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages the event stream routes to quarantine: undecodable, or with an unusable field."""
+    return bad_messages(classify_messages(read_table(spark, tables_dir, "ride_messages")))
+
+
 def fresh_sink_tables(spark: SparkSession, label: str) -> tuple[str, str, str]:
     """A new namespace with an events table and a quarantine table, and a checkpoint folder."""
     folder = work_dir(spark, label)

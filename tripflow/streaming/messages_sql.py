@@ -27,3 +27,10 @@ FROM ({_DECODED}) x
 WHERE parsed AND event_timestamp_ms IS NOT NULL
   AND NOT (td_type IS NOT NULL AND td_type <> 'NULL' AND NOT td_ok)
 """
+
+QUARANTINED_RIDE_MESSAGES_SQL = f"""
+SELECT m.* FROM ride_messages m JOIN ({_DECODED}) x USING (msg_offset)
+WHERE m.value IS NOT NULL
+  AND NOT (parsed AND event_timestamp_ms IS NOT NULL
+           AND NOT (td_type IS NOT NULL AND td_type <> 'NULL' AND NOT td_ok))
+"""
