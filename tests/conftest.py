@@ -14,8 +14,8 @@ def tables(sf: str = "sf0.001") -> str:
 
 
 def odd_tables() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
 
 
 @pytest.fixture(scope="session")

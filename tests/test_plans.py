@@ -4,7 +4,7 @@ import contextlib
 import io
 
 from tests.conftest import tables
-from tripflow.plans import build, files, reports, warehouse
+from tripflow.plans import files, reports, warehouse
 
 
 def plan(df) -> str:

@@ -87,10 +87,24 @@ def contract_subset(df: DataFrame) -> None:
 
 
 def high_water_mark(spark: SparkSession, table: str):
-    """Latest pickup in the fact table (one mark for every service); None when empty or missing."""
+    """Latest pickup in the fact table (one mark for every service); None when empty or missing.
+
+    The latest pickup lies in the latest pickup month, so only that partition's
+    pickup column is scanned, not the whole table.
+    """
     if not table_exists(spark, table):
         return None
-    return spark.table(table).agg(F.max("pickup_datetime")).first()[0]
+    facts = spark.table(table)
+    # The latest month comes from the partition listing alone; no file is opened.
+    previous = spark.conf.get("spark.sql.optimizer.metadataOnly")
+    spark.conf.set("spark.sql.optimizer.metadataOnly", "true")
+    try:
+        top = facts.agg(F.max(FACT_PARTITION)).first()[0]
+    finally:
+        spark.conf.set("spark.sql.optimizer.metadataOnly", previous)
+    if top is None:
+        return None
+    return facts.where(F.col(FACT_PARTITION) == F.lit(top)).agg(F.max("pickup_datetime")).first()[0]
 
 
 def load_facts_incremental(new_facts: DataFrame, table: str) -> None:

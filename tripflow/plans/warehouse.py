@@ -14,7 +14,7 @@ from tripflow.functions.columns import duration_minutes, month_start, trip_key,
 from tripflow.operators.joins import join_default_key, join_zones
 from tripflow.operators.windows import dedup_keep_first
 from tripflow.plans.staging import stage_green, stage_yellow
-from tripflow.schemas import CLEAN_TRIP_COLUMNS, MONEY, MONEY_COLUMNS, TRIP_FACTS, UNIONED
+from tripflow.schemas import CLEAN_TRIP_COLUMNS, MONEY, TRIP_FACTS, UNIONED
 from tripflow.sources.tables import read_table
 
 DEDUP_KEY = ("vendor_id", "pickup_datetime", "pickup_location_id", "service_type")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tripflow.plans.warehouse import facts_from_tables, keyed_trips, monthly_zone_revenue, unioned_from_tables
 from tripflow.quality.checks import (Check, check_accepted_values, check_not_null, check_relationships,
                                      check_unique, check_unique_combination, freshness, run_checks)
 from tripflow.sources.tables import read_table
@@ -82,22 +82,18 @@ def check_not_null_vendor_query(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def check_unique_trip_id_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tripflow.plans.warehouse import keyed_trips, unioned_from_tables
     return duplicated_trip_ids(keyed_trips(unioned_from_tables(spark, tables_dir)))
 
 
 def check_unique_revenue_keys_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tripflow.plans.warehouse import facts_from_tables, monthly_zone_revenue
     return duplicated_revenue_keys(monthly_zone_revenue(facts_from_tables(spark, tables_dir)))
 
 
 def check_accepted_service_types_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tripflow.plans.warehouse import facts_from_tables
     return unaccepted_service_types(facts_from_tables(spark, tables_dir))
 
 
 def check_zone_relationships_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tripflow.plans.warehouse import facts_from_tables
     return orphan_zone_ids(facts_from_tables(spark, tables_dir), read_table(spark, tables_dir, "taxi_zones"))
 
 

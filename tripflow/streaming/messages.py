@@ -115,6 +115,11 @@ def read_message_stream(spark: SparkSession, path: str | None = None, fmt: str =
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     df = reader.load(path) if path else reader.load()
+    if fmt == "kafka":
+        # Broker records carry their own column names; map them to the topic's.
+        df = df.select(F.col("offset").alias("msg_offset"), F.col("partition").alias("msg_partition"),
+                       F.col("timestamp").alias("publish_time"), F.col("key").cast("string").alias("msg_key"),
+                       F.col("value").cast("string").alias("value"))
     return df
 
 
