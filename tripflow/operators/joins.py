@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-# Outcome of size checks by the plan's semantic hash, so a loop that joins
-# the same lookup many times checks it once.
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+# Outcome of size checks by the plan's semantic hash and its input files, so a
+# loop that joins the same lookup many times checks it once, while a lookup
+# whose files change is checked again.
+_SIZE_CHECKS: dict[tuple, bool] = {}
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -21,7 +22,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
     the side turns out to be large; then the plan keeps a shuffle join.
     """
-    key = (df.semanticHash(), max_rows)
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
     small = _SIZE_CHECKS.get(key)
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows
