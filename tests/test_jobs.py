@@ -94,3 +94,13 @@ def test_revenue_sum_types(spark):
     assert types["avg_monthly_trip_distance"] == "double" and types["revenue_month"] == "date"
     assert rev.agg(F.sum("total_monthly_trips")).first()[0] == warehouse.trip_facts_query(spark, tables()).count()
     assert isinstance(rev.first()["revenue_monthly_fare"], Decimal)
+
+
+def test_one_pass_replay_equals_month_by_month_loads(spark, scratch_dir):
+    t = tables()
+    raw, z, p = build._raw(spark, t), read_table(spark, t, "taxi_zones"), read_table(spark, t, "payment_types")
+    table = f"{fresh_namespace(spark, scratch_dir)}.fct_trips"
+    looped = build.backfill_facts_by_month(raw, z, p, table)
+    replayed = build.replay_monthly_loads(raw, z, p)
+    assert looped.count() == replayed.count()
+    assert looped.exceptAll(replayed).count() == 0 and replayed.exceptAll(looped).count() == 0

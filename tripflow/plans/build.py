@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import month_start
@@ -148,6 +148,35 @@ def backfill_facts_by_month(raw: Mapping[str, DataFrame], zones: DataFrame, paym
     return spark.table(table).select(*FACT_COLUMNS)
 
 
+def replay_monthly_loads(raw: Mapping[str, DataFrame], zones: DataFrame, payment_types: DataFrame,
+                         first: str = "2023-01", last: str = "2024-12") -> DataFrame:
+    """The table that month-by-month incremental loads would leave, computed in one pass.
+
+    A month's trip survives when its pickup is later than every pickup of the
+    earlier months' batches (the first month loads whole), because each load
+    raises the mark to the latest pickup it has seen.  Batches are deduplicated
+    on their own (the batch month joins the key), the per-month latest pickups
+    form a running maximum over one row per month, and that small table is
+    joined back by broadcast.  Use it to backfill history in one job; use
+    ``load_facts_incremental`` for each new month.
+    """
+    months = _months(first, last)
+    batch = {}
+    for service in ("green", "yellow"):
+        names = [f"{service}_tripdata_{y:04d}-{m:02d}.parquet" for y, m in months]
+        batch[service] = (raw[service].where(F.col("source_file").isin(names))
+                          .withColumn("_batch", F.regexp_extract("source_file", r"_tripdata_(\d{4}-\d{2})", 1)))
+    carry = ("_batch",)
+    unioned = union_trips(stage_green(batch["green"], carry), stage_yellow(batch["yellow"], carry), carry)
+    facts = trip_facts(clean_trips(unioned, payment_types, carry), zones, carry)
+    latest = facts.groupBy("_batch").agg(F.max("pickup_datetime").alias("_latest"))
+    before = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    marks = latest.select("_batch", F.max("_latest").over(before).alias("_mark"))
+    kept = facts.join(F.broadcast(marks), "_batch").where(
+        F.col("_mark").isNull() | (F.col("pickup_datetime") > F.col("_mark")))
+    return kept.select(*FACT_COLUMNS)
+
+
 def _has_pickup_after(raw: Mapping[str, DataFrame], file_months, mark) -> bool:
     """Whether any raw green or yellow row of the files has a pickup later than ``mark``."""
     for service, col in (("green", "lpep_pickup_datetime"), ("yellow", "tpep_pickup_datetime")):

@@ -12,10 +12,11 @@ from tripflow.sources.tables import read_table
 _YELLOW_MONEY = tuple(c for c in MONEY_COLUMNS if c != "ehail_fee")
 
 
-def stage_yellow(raw: DataFrame) -> DataFrame:
+def stage_yellow(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Raw yellow trips → 17 typed columns; rows without a vendor are dropped.
 
     Every cast is strict: a value that does not fit its type stops the job.
+    ``carry`` names extra input columns passed through unchanged.
     """
     return raw.where(F.col("VendorID").isNotNull()).select(
         strict_int("VendorID", "VendorID").alias("vendor_id"),
@@ -29,10 +30,11 @@ def stage_yellow(raw: DataFrame) -> DataFrame:
         money("trip_distance", "trip_distance").alias("trip_distance"),
         *[money(c, c).alias(c) for c in _YELLOW_MONEY],
         strict_int("payment_type", "payment_type").alias("payment_type"),
+        *carry,
     )
 
 
-def stage_green(raw: DataFrame) -> DataFrame:
+def stage_green(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Raw green trips → 19 typed columns; rows without a vendor are dropped.
 
     Rate code, trip type and payment type are safe casts (null unless a whole
@@ -51,6 +53,7 @@ def stage_green(raw: DataFrame) -> DataFrame:
         safe_int("trip_type").alias("trip_type"),
         *[money(c, c).alias(c) for c in MONEY_COLUMNS],
         safe_int("payment_type").alias("payment_type"),
+        *carry,
     )
 
 

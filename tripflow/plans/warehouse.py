@@ -32,12 +32,13 @@ REVENUE_SUMS = {
 UNKNOWN_ZONE = "Unknown Zone"
 
 
-def union_trips(green: DataFrame, yellow: DataFrame) -> DataFrame:
+def union_trips(green: DataFrame, yellow: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Bag union of staged green and yellow trips, tagged by service (20 columns).
 
     Yellow trips get trip type 1 (street hail) and an e-hail fee of 0.
+    ``carry`` names extra columns passed through.
     """
-    order = [f.name for f in UNIONED.fields]
+    order = [f.name for f in UNIONED.fields] + list(carry)
     g = green.withColumn("service_type", F.lit("Green")).select(*order)
     y = (yellow.withColumn("trip_type", F.lit(1).cast("int"))
          .withColumn("ehail_fee", F.lit(0).cast(MONEY))
@@ -53,7 +54,7 @@ def keyed_trips(unioned: DataFrame) -> DataFrame:
                                             "service_type")))
 
 
-def clean_trips(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
+def clean_trips(unioned: DataFrame, payment_types: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Key, label and deduplicate trips: one row per vendor, pickup time, pickup zone and service.
 
     The survivor of a group has the earliest dropoff (nulls last), then the
@@ -64,17 +65,18 @@ def clean_trips(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
     The window is hash-partitioned on the key, and Spark applies its
     keep-first limit inside each task before the shuffle, so even a trip
     repeated across a third of all rows is reduced to one row per task before
-    any row moves.
+    any row moves.  ``carry`` names extra columns that also split groups
+    (such as a batch label) and are passed through.
     """
     rows = unioned.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0)))
     tiebreak = [c for c in CLEAN_TRIP_COLUMNS
                 if c not in DEDUP_KEY and c not in ("trip_id", "dropoff_datetime", "payment_type_description")]
-    survivors = dedup_keep_first(rows, DEDUP_KEY, ["dropoff_datetime", *tiebreak])
+    survivors = dedup_keep_first(rows, [*DEDUP_KEY, *carry], ["dropoff_datetime", *tiebreak])
     # The key is a function of the grouping columns, so it is computed once per survivor.
     keyed = survivors.withColumn("trip_id", trip_key("vendor_id", "pickup_datetime", "pickup_location_id",
                                                      "service_type"))
     labelled = join_default_key(keyed, payment_types)
-    return labelled.select(*CLEAN_TRIP_COLUMNS)
+    return labelled.select(*CLEAN_TRIP_COLUMNS, *carry)
 
 
 def zone_dimension(zones: DataFrame) -> DataFrame:
@@ -83,12 +85,12 @@ def zone_dimension(zones: DataFrame) -> DataFrame:
                         "borough", "zone", "service_zone")
 
 
-def trip_facts(clean: DataFrame, zones: DataFrame) -> DataFrame:
+def trip_facts(clean: DataFrame, zones: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned trips with borough and zone at both ends and the duration in minutes (27 columns)."""
     joined = join_zones(clean, zones, "pickup_location_id", "dropoff_location_id", how="left")
     return (joined.withColumn("trip_duration_minutes",
                               duration_minutes("pickup_datetime", "dropoff_datetime"))
-            .select(*[f.name for f in TRIP_FACTS.fields]))
+            .select(*[f.name for f in TRIP_FACTS.fields], *carry))
 
 
 def vendor_dimension(facts: DataFrame) -> DataFrame:
