@@ -19,7 +19,7 @@ from tripflow.operators.aggregates import exact_sum
 from tripflow.operators.joins import join_default_label
 from tripflow.quality.checks import (Check, assert_checks_pass, check_non_negative, check_not_empty,
                                      check_positive, run_checks)
-from tripflow.session import work_dir
+from tripflow.session import checkpointed, work_dir
 from tripflow.sinks.writers import append_table, create_table_as, ensure_namespace, replace_range
 from tripflow.sources.monthly import select_monthly
 from tripflow.sources.tables import read_table
@@ -170,7 +170,7 @@ def check_non_negative_trip_counts_query(spark: SparkSession, tables_dir: str) -
 
 
 def backfill_check_suite_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    staged = interval_trips_query(spark, tables_dir).checkpoint()
+    staged = checkpointed(interval_trips_query(spark, tables_dir))
     return backfill_checks(read_table(spark, tables_dir, "payment_lookup"), staged,
                            daily_payment_report(staged))
 

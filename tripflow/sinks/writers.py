@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.session import checkpointed
+
 
 
 def quote(name: str) -> str:
@@ -164,7 +166,7 @@ def merge_into(batch: DataFrame, table: str, key: str, partition_by: Sequence[st
         create_table_as(batch, table, partition_by=partition_by)
         return
     add_new_columns(spark, table, batch)
-    batch = batch.checkpoint()
+    batch = checkpointed(batch)
     # Partition values only: bounded by the number of partitions the batch touches.
     touched = [tuple(r) for r in batch.select(*partition_by).distinct().collect()]
     if not touched:

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from tripflow.session import checkpointed
+
 PAGE_SCHEMA = "endpoint string, page int, body string"
 DEFAULT_URL = "{endpoint}?page={page}"
 
@@ -99,7 +101,8 @@ def read_feed_pages(spark: SparkSession, endpoints: Sequence[str], url: str = DE
         last = min(first + wave - 1, max_page)
         pages = (spark.read.format("paged_json").option("endpoints", "\n".join(active))
                  .option("first", str(first)).option("last", str(last)).option("chunk", str(chunk))
-                 .option("url", url).load()).checkpoint()
+                 .option("url", url).load())
+        pages = checkpointed(pages)
         empty = F.coalesce(F.array_size(F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")),
                            F.lit(0)) == 0
         finished = {r[0] for r in pages.where(empty).select("endpoint").distinct().collect()}
