@@ -25,6 +25,7 @@ CASES = {
     "zone_revenue_ranking": (reports.zone_revenue_ranking_query, reports_sql.ZONE_REVENUE_RANKING_SQL),
     "service_month_trips": (reports.service_month_trips_query, reports_sql.SERVICE_MONTH_TRIPS_SQL),
     "fhv_row_count": (reports.fhv_row_count_query, reports_sql.FHV_ROW_COUNT_SQL),
+    "fhv_monthly_trips": (reports.fhv_monthly_trips_query, reports_sql.FHV_MONTHLY_TRIPS_SQL),
     "longest_trip_pickups": (reports.longest_trip_pickups_query, reports_sql.LONGEST_TRIP_PICKUPS_SQL),
     "short_trip_counts": (reports.short_trip_counts_query, reports_sql.SHORT_TRIP_COUNTS_SQL),
     "top_pickup_zones": (reports.top_pickup_zones_query, reports_sql.TOP_PICKUP_ZONES_SQL),
@@ -81,7 +82,7 @@ def test_matches_reference_sql(spark, name):
 ODD_CASES = ["stage_yellow_trips", "stage_green_trips", "stage_fhv_trips", "clean_trips", "trip_facts",
              "monthly_zone_revenue", "interval_trips", "daily_payment_report", "check_zone_relationships",
              "decode_ride_messages", "stream_events_to_table", "quarantined_ride_messages", "feed_pages_read", "load_paged_api", "top_pickup_zones",
-             "monthly_file_row_counts", "check_unique_trip_id"]
+             "monthly_file_row_counts", "check_unique_trip_id", "fhv_monthly_trips"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)

@@ -134,6 +134,20 @@ def fhv_row_count(staged_fhv: DataFrame) -> DataFrame:
     return staged_fhv.agg(F.count(F.lit(1)).alias("total_records"))
 
 
+def fhv_monthly_trips(staged_fhv: DataFrame) -> DataFrame:
+    """For-hire trips and shared rides per dispatching base and pickup month.
+
+    Base numbers are compared upper-cased and trimmed, so 'b07731 ' and
+    'B07731' are one base.  The aggregate combines map-side, so the base
+    that dispatches a fifth of all trips is no hot spot.
+    """
+    base = F.upper(F.trim(F.col("dispatching_base_num")))
+    return (staged_fhv.groupBy(base.alias("dispatching_base"),
+                               F.trunc(F.col("pickup_datetime").cast("date"), "month").alias("trip_month"))
+            .agg(F.count(F.lit(1)).alias("trip_count"),
+                 F.count_if(F.col("sr_flag") == "1").alias("shared_rides")))
+
+
 # ------------------------------------------------------------- table jobs
 
 def longest_trip_pickups_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,3 +207,7 @@ def service_month_trips_query(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def fhv_row_count_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fhv_row_count(stage_fhv(read_table(spark, tables_dir, "fhv_trips")))
+
+
+def fhv_monthly_trips_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fhv_monthly_trips(stage_fhv(read_table(spark, tables_dir, "fhv_trips")))

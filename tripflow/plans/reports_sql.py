@@ -96,3 +96,10 @@ WHERE service_type = 'Green' AND revenue_month = DATE '2024-10-01'
 """
 
 FHV_ROW_COUNT_SQL = f"SELECT CAST(count(*) AS BIGINT) AS total_records FROM ({STAGE_FHV_SQL}) f"
+
+FHV_MONTHLY_TRIPS_SQL = f"""
+SELECT upper(trim(dispatching_base_num)) AS dispatching_base,
+       CAST(date_trunc('month', pickup_datetime) AS DATE) AS trip_month,
+       CAST(count(*) AS BIGINT) AS trip_count, CAST(count(*) FILTER (WHERE sr_flag = '1') AS BIGINT) AS shared_rides
+FROM ({STAGE_FHV_SQL}) f GROUP BY 1, 2
+"""
