@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tripflow.session import checkpointed
 
 
-
 def quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
