@@ -1,7 +1,7 @@
 """Run one job over a folder of tables and write or show its result.
 
-    spark-submit --py-files tripflow.zip -m tripflow build_trip_warehouse --tables s3://bucket/trips \\
-        --output s3://bucket/reports/monthly_zone_revenue
+    spark-submit --py-files tripflow.zip tripflow/__main__.py build_trip_warehouse \\
+        --tables <shared folder of tables> --output <shared folder>/monthly_zone_revenue
 
 Locally: ``python -m tripflow monthly_zone_revenue --tables /data/trips --master local[8] --show 20``.
 """
