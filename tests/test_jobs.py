@@ -104,3 +104,20 @@ def test_one_pass_replay_equals_month_by_month_loads(spark, scratch_dir):
     replayed = build.replay_monthly_loads(raw, z, p)
     assert looped.count() == replayed.count()
     assert looped.exceptAll(replayed).count() == 0 and replayed.exceptAll(looped).count() == 0
+
+
+def test_in_order_monthly_loads_equal_a_full_build(spark, scratch_dir):
+    t = tables()
+    raw = build._raw(spark, t)
+    in_order = {}
+    for service, col in (("green", "lpep_pickup_datetime"), ("yellow", "tpep_pickup_datetime")):
+        month = F.regexp_extract("source_file", r"_tripdata_(\d{4}-\d{2})", 1)
+        in_order[service] = raw[service].where(
+            (F.date_format(F.col(col).cast("date"), "yyyy-MM") == month) & (month <= "2023-06"))
+    z, p = read_table(spark, t, "taxi_zones"), read_table(spark, t, "payment_types")
+    table = f"{fresh_namespace(spark, scratch_dir)}.fct_trips"
+    looped = build.backfill_facts_by_month(in_order, z, p, table, "2023-01", "2023-06")
+    full = warehouse.trip_facts(warehouse.clean_trips(
+        warehouse.union_trips(build.stage_green(in_order["green"]), build.stage_yellow(in_order["yellow"])), p), z)
+    assert looped.count() == full.count() > 0
+    assert looped.exceptAll(full).count() == 0
