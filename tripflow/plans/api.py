@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 from tripflow.functions.columns import indicator, is_credit
 from tripflow.operators.aggregates import exact_sum
-from tripflow.session import work_dir
-from tripflow.sinks.writers import create_table_as, ensure_namespace
+from tripflow.session import fresh_namespace
+from tripflow.sinks.writers import create_table_as
 from tripflow.sources.paged_feed import feed_objects, pages_before_first_empty
 from tripflow.sources.tables import read_table
 
@@ -76,9 +76,7 @@ def feed_pages_read_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_paged_api_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder = work_dir(spark, "feed")
-    namespace = f"tripflow_feed_{folder.rsplit('-', 1)[-1]}"
-    ensure_namespace(spark, namespace, folder)
+    namespace, _ = fresh_namespace(spark, "feed")
     return load_feed(_pages(spark, tables_dir), f"{namespace}.rides")
 
 

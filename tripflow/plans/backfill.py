@@ -19,7 +19,7 @@ from tripflow.operators.aggregates import exact_sum
 from tripflow.operators.joins import join_default_label
 from tripflow.quality.checks import (Check, assert_checks_pass, check_non_negative, check_not_empty,
                                      check_positive, run_checks)
-from tripflow.session import checkpointed, work_dir
+from tripflow.session import checkpointed, fresh_namespace
 from tripflow.sinks.writers import append_table, create_table_as, ensure_namespace, replace_range
 from tripflow.sources.monthly import select_monthly
 from tripflow.sources.tables import read_table
@@ -179,20 +179,13 @@ def ingest_monthly_trips_query(spark: SparkSession, tables_dir: str) -> DataFram
     """Append the yellow and green files of February to April 2024 to a fresh raw table; return the rows read."""
     raw = {s: read_table(spark, tables_dir, f"{s}_trips") for s in ("yellow", "green")}
     rows = select_monthly(raw, "2024-02-15", "2024-04-01", services=("yellow", "green"))
-    namespace = _fresh_namespace(spark, "ingest")
+    namespace, _ = fresh_namespace(spark, "ingest")
     append_table(rows, f"{namespace}.raw_trips")
     return spark.table(f"{namespace}.raw_trips")
 
 
 def backfill_trip_interval_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One whole backfill of March 2024 into fresh tables."""
-    tables = BackfillTables(_fresh_namespace(spark, "backfill"))
+    tables = BackfillTables(fresh_namespace(spark, "backfill")[0])
     raw = {"yellow": read_table(spark, tables_dir, "yellow_trips")}
     return run_backfill(raw, read_table(spark, tables_dir, "payment_lookup"), tables)
-
-
-def _fresh_namespace(spark: SparkSession, label: str) -> str:
-    folder = work_dir(spark, label)
-    name = f"tripflow_{label}_{folder.rsplit('-', 1)[-1]}"
-    ensure_namespace(spark, name, folder)
-    return name

@@ -21,8 +21,9 @@ from tripflow.plans.warehouse import (clean_trips, monthly_zone_revenue, trip_fa
 from tripflow.quality.checks import enforce_contract
 from tripflow.quality.warehouse import run_warehouse_tests
 from tripflow.schemas import TRIP_FACTS
-from tripflow.session import work_dir
+from tripflow.session import fresh_namespace
 from tripflow.sinks.writers import create_table_as, ensure_namespace, merge_into, table_exists
+from tripflow.sources.monthly import month_range
 from tripflow.sources.tables import read_table
 
 FACT_PARTITION = "pickup_month"
@@ -107,7 +108,7 @@ def high_water_mark(spark: SparkSession, table: str):
     return facts.where(F.col(FACT_PARTITION) == F.lit(top)).agg(F.max("pickup_datetime")).first()[0]
 
 
-def load_facts_incremental(new_facts: DataFrame, table: str) -> None:
+def load_facts_incremental(new_facts: DataFrame, table: str, mark=None, mark_known: bool = False) -> None:
     """Add the trips newer than the table's latest pickup, merged on trip_id.
 
     Trips at or before the mark are never added, even when missing (late
@@ -133,21 +134,39 @@ def facts_of_files(raw: Mapping[str, DataFrame], zones: DataFrame, payment_types
 
 
 def backfill_facts_by_month(raw: Mapping[str, DataFrame], zones: DataFrame, payment_types: DataFrame,
-                            table: str, first=("2023-01"), last=("2024-12")) -> DataFrame:
+                            table: str, first: str = "2023-01", last: str = "2024-12") -> DataFrame:
     """Load the fact table file month by file month, in order, with the incremental rule.
 
     Each month's batch is staged, keyed, deduplicated and enriched on its own
-    and merged before the next one is read.
+    and merged before the next one is read.  The batch plan is built once with
+    the file month as an extra grouping column; each month selects its slice,
+    and the filter is pushed below the deduplication to the scan.
     """
     spark = zones.sparkSession
-    for ym in _months(first, last):
+    months = month_range(first, last)
+    by_batch = facts_by_file_month(raw, zones, payment_types, months)
+    for y, m in months:
         mark = high_water_mark(spark, table)
-        if mark is not None and not _has_pickup_after(raw, [ym], mark):
+        if mark is not None and not _has_pickup_after(raw, [(y, m)], mark):
             continue  # nothing in this batch can pass the mark
-        load_facts_incremental(facts_of_files(raw, zones, payment_types, [ym]), table)
+        batch = by_batch.where(F.col("_batch") == f"{y:04d}-{m:02d}").drop("_batch")
+        load_facts_incremental(batch, table, mark, mark_known=True)
     return spark.table(table).select(*FACT_COLUMNS)
 
 
+def facts_by_file_month(raw: Mapping[str, DataFrame], zones: DataFrame, payment_types: DataFrame,
+                        months: list[tuple[int, int]]) -> DataFrame:
+    """trip_facts of each monthly file batch on its own, with the batch's 'YYYY-MM' in ``_batch``."""
+    batch = {}
+    for service in ("green", "yellow"):
+        names = [f"{service}_tripdata_{y:04d}-{m:02d}.parquet" for y, m in months]
+        batch[service] = (raw[service].where(F.col("source_file").isin(names))
+                          .withColumn("_batch", F.regexp_extract("source_file", r"_tripdata_(\d{4}-\d{2})", 1)))
+    carry = ("_batch",)
+    unioned = union_trips(stage_green(batch["green"], carry), stage_yellow(batch["yellow"], carry), carry)
+    return trip_facts(clean_trips(unioned, payment_types, carry), zones, carry)
+
+
 def replay_monthly_loads(raw: Mapping[str, DataFrame], zones: DataFrame, payment_types: DataFrame,
                          first: str = "2023-01", last: str = "2024-12") -> DataFrame:
     """The table that month-by-month incremental loads would leave, computed in one pass.
@@ -160,15 +179,7 @@ def replay_monthly_loads(raw: Mapping[str, DataFrame], zones: DataFrame, payment
     joined back by broadcast.  Use it to backfill history in one job; use
     ``load_facts_incremental`` for each new month.
     """
-    months = _months(first, last)
-    batch = {}
-    for service in ("green", "yellow"):
-        names = [f"{service}_tripdata_{y:04d}-{m:02d}.parquet" for y, m in months]
-        batch[service] = (raw[service].where(F.col("source_file").isin(names))
-                          .withColumn("_batch", F.regexp_extract("source_file", r"_tripdata_(\d{4}-\d{2})", 1)))
-    carry = ("_batch",)
-    unioned = union_trips(stage_green(batch["green"], carry), stage_yellow(batch["yellow"], carry), carry)
-    facts = trip_facts(clean_trips(unioned, payment_types, carry), zones, carry)
+    facts = facts_by_file_month(raw, zones, payment_types, month_range(first, last))
     latest = facts.groupBy("_batch").agg(F.max("pickup_datetime").alias("_latest"))
     before = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
     marks = latest.select("_batch", F.max("_latest").over(before).alias("_mark"))
@@ -178,47 +189,30 @@ def replay_monthly_loads(raw: Mapping[str, DataFrame], zones: DataFrame, payment
 
 
 def _has_pickup_after(raw: Mapping[str, DataFrame], file_months, mark) -> bool:
-    """Whether any raw green or yellow row of the files has a pickup later than ``mark``."""
+    """Whether any raw green or yellow row of the files has a pickup later than ``mark`` (one small job)."""
+    probes = []
     for service, col in (("green", "lpep_pickup_datetime"), ("yellow", "tpep_pickup_datetime")):
         names = [f"{service}_tripdata_{y:04d}-{m:02d}.parquet" for y, m in file_months]
-        later = raw[service].where(F.col("source_file").isin(names) & (F.col(col) > F.lit(mark)))
-        if later.limit(1).count() > 0:
-            return True
-    return False
-
-
-def _months(first: str, last: str) -> list[tuple[int, int]]:
-    y, m = (int(x) for x in first.split("-"))
-    ly, lm = (int(x) for x in last.split("-"))
-    out = []
-    while (y, m) <= (ly, lm):
-        out.append((y, m))
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return out
+        probes.append(raw[service].where(F.col("source_file").isin(names) & (F.col(col) > F.lit(mark)))
+                      .select(F.lit(1).alias("hit")).limit(1))
+    return probes[0].unionByName(probes[1]).limit(1).count() > 0
 
 
 # ------------------------------------------------------------- table jobs
 
-def _fresh_namespace(spark: SparkSession, label: str) -> tuple[str, str]:
-    folder = work_dir(spark, label)
-    name = f"tripflow_{label}_{folder.rsplit('-', 1)[-1]}"
-    ensure_namespace(spark, name, folder)
-    return name, folder
-
-
 def _raw(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {s: read_table(spark, tables_dir, f"{s}_trips") for s in ("green", "yellow", "fhv")}
 
 
 def build_trip_warehouse_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    namespace, folder = _fresh_namespace(spark, "warehouse")
+    namespace, folder = fresh_namespace(spark, "warehouse")
     return build_trip_warehouse(_raw(spark, tables_dir), read_table(spark, tables_dir, "taxi_zones"),
                                 read_table(spark, tables_dir, "payment_types"), WarehouseTables(namespace), folder)
 
 
 def warehouse_test_suite_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the warehouse into fresh tables and report its 33 data tests."""
-    namespace, folder = _fresh_namespace(spark, "warehouse")
+    namespace, folder = fresh_namespace(spark, "warehouse")
     tables = WarehouseTables(namespace)
     build_trip_warehouse(_raw(spark, tables_dir), read_table(spark, tables_dir, "taxi_zones"),
                          read_table(spark, tables_dir, "payment_types"), tables, folder)
@@ -226,6 +220,6 @@ def warehouse_test_suite_query(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def incremental_fact_backfill_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    namespace, _ = _fresh_namespace(spark, "incremental")
+    namespace, _ = fresh_namespace(spark, "incremental")
     return backfill_facts_by_month(_raw(spark, tables_dir), read_table(spark, tables_dir, "taxi_zones"),
                                    read_table(spark, tables_dir, "payment_types"), f"{namespace}.fct_trips")

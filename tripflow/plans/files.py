@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import ntz_literal
-from tripflow.session import work_dir
+from tripflow.session import fresh_namespace, work_dir
 from tripflow.sinks.layouts import land_raw, write_n_files, write_partitioned_by_day
-from tripflow.sinks.writers import ensure_namespace, external_table
+from tripflow.sinks.writers import external_table
 from tripflow.sources.tables import read_table, table_path
 
 
@@ -28,16 +28,9 @@ def vendors_in_range(trips: DataFrame, lo: str = "2024-03-01 00:00:00", hi: str
     return rows.select("VendorID").distinct().orderBy(F.col("VendorID").asc_nulls_first())
 
 
-def _namespace(spark: SparkSession, label: str) -> tuple[str, str]:
-    folder = work_dir(spark, label)
-    name = f"tripflow_{label}_{folder.rsplit('-', 1)[-1]}"
-    ensure_namespace(spark, name, folder)
-    return name, folder
-
-
 def partitioned_trip_table_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy yellow trips into a table partitioned by dropoff day, clustered by vendor."""
-    namespace, _ = _namespace(spark, "partitioned")
+    namespace, _ = fresh_namespace(spark, "partitioned")
     table = f"{namespace}.yellow_trips_by_dropoff_day"
     write_partitioned_by_day(read_table(spark, tables_dir, "yellow_trips"), table, "tpep_dropoff_datetime",
                              cluster_by=["VendorID"])
@@ -51,7 +44,7 @@ def vendors_in_range_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_trip_rows_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of the yellow trips through an external table over their files (nothing copied)."""
-    namespace, _ = _namespace(spark, "external")
+    namespace, _ = fresh_namespace(spark, "external")
     table = external_table(spark, f"{namespace}.yellow_tripdata_external",
                            table_path(tables_dir, "yellow_trips"))
     return table.agg(F.count(F.lit(1)).alias("total_rows"))

@@ -65,3 +65,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the shared root for one run of one job."""
     return f"{shared_root(spark)}/tripflow-work/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def fresh_namespace(spark: SparkSession, label: str) -> tuple[str, str]:
+    """A new catalog namespace rooted in a new folder below the shared root: (name, folder)."""
+    folder = work_dir(spark, label)
+    name = f"tripflow_{label.replace('-', '_')}_{folder.rsplit('-', 1)[-1]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{folder}'")
+    return name, folder

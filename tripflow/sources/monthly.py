@@ -34,6 +34,11 @@ def months_touched(start, end) -> list[tuple[int, int]]:
     return out
 
 
+def month_range(first: str, last: str) -> list[tuple[int, int]]:
+    """Every (year, month) from 'YYYY-MM' to 'YYYY-MM', both included."""
+    return months_touched(f"{first}-01", f"{last}-01")
+
+
 def monthly_file_names(service: str, start, end, suffix: str = ".parquet") -> list[str]:
     """File names ``{service}_tripdata_{yyyy}-{mm}{suffix}`` for the months a range touches."""
     return [f"{service}_tripdata_{y:04d}-{m:02d}{suffix}" for y, m in months_touched(start, end)]

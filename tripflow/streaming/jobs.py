@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.session import work_dir
-from tripflow.sinks.writers import ensure_namespace
+from tripflow.session import fresh_namespace, work_dir
 from tripflow.sources.tables import read_table, table_path
 from tripflow.streaming.messages import (bad_messages, classify_messages, decode_messages, publish_json, read_message_stream, stream_events,
                                          table_sink, to_messages)
@@ -22,9 +21,7 @@ def quarantined_ride_messages_query(spark: SparkSession, tables_dir: str) -> Dat
 
 def fresh_sink_tables(spark: SparkSession, label: str) -> tuple[str, str, str]:
     """A new namespace with an events table and a quarantine table, and a checkpoint folder."""
-    folder = work_dir(spark, label)
-    namespace = f"tripflow_{label}_{folder.rsplit('-', 1)[-1]}"
-    ensure_namespace(spark, namespace, folder)
+    namespace, folder = fresh_namespace(spark, label)
     return f"{namespace}.processed_events", f"{namespace}.quarantined_messages", f"{folder}/checkpoint"
 
 
