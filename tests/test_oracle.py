@@ -26,6 +26,8 @@ CASES = {
     "service_month_trips": (reports.service_month_trips_query, reports_sql.SERVICE_MONTH_TRIPS_SQL),
     "fhv_row_count": (reports.fhv_row_count_query, reports_sql.FHV_ROW_COUNT_SQL),
     "fhv_monthly_trips": (reports.fhv_monthly_trips_query, reports_sql.FHV_MONTHLY_TRIPS_SQL),
+    "payment_mix_by_month": (reports.payment_mix_by_month_query, reports_sql.PAYMENT_MIX_BY_MONTH_SQL),
+    "zone_pair_trips": (reports.zone_pair_trips_query, reports_sql.ZONE_PAIR_TRIPS_SQL),
     "longest_trip_pickups": (reports.longest_trip_pickups_query, reports_sql.LONGEST_TRIP_PICKUPS_SQL),
     "short_trip_counts": (reports.short_trip_counts_query, reports_sql.SHORT_TRIP_COUNTS_SQL),
     "top_pickup_zones": (reports.top_pickup_zones_query, reports_sql.TOP_PICKUP_ZONES_SQL),

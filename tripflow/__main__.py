@@ -33,6 +33,8 @@ JOBS = {
     "service_month_trips": reports.service_month_trips_query,
     "fhv_row_count": reports.fhv_row_count_query,
     "fhv_monthly_trips": reports.fhv_monthly_trips_query,
+    "payment_mix_by_month": reports.payment_mix_by_month_query,
+    "zone_pair_trips": reports.zone_pair_trips_query,
     "longest_trip_pickups": reports.longest_trip_pickups_query,
     "short_trip_counts": reports.short_trip_counts_query,
     "top_pickup_zones": reports.top_pickup_zones_query,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import duration_hours, file_month, file_service, file_year, ntz_literal
@@ -148,6 +148,33 @@ def fhv_monthly_trips(staged_fhv: DataFrame) -> DataFrame:
                  F.count_if(F.col("sr_flag") == "1").alias("shared_rides")))
 
 
+def payment_mix_by_month(facts: DataFrame) -> DataFrame:
+    """Trips per pickup month, service and payment label, with their share of the month's trips.
+
+    The share divides by the month's total through a window over the
+    aggregated rows (a handful of labels per month), not over trips.
+    """
+    counts = (facts.groupBy(F.trunc(F.col("pickup_datetime").cast("date"), "month").alias("revenue_month"),
+                            "service_type", "payment_type_description")
+              .agg(F.count(F.lit(1)).alias("trip_count"), F.sum("total_amount").alias("total_amount")))
+    month = Window.partitionBy("revenue_month", "service_type")
+    return counts.withColumn("trip_share", F.col("trip_count") / F.sum("trip_count").over(month))
+
+
+def zone_pair_trips(facts: DataFrame) -> DataFrame:
+    """Trips between each pickup and dropoff zone name (unknown ends as 'Unknown Zone'), all pairs.
+
+    Per pair: trips, total amount and the average duration in minutes.  A
+    map-side combined aggregate, so the busiest pair is no hot spot.
+    """
+    unknown = F.lit("Unknown Zone")
+    return (facts.groupBy(F.coalesce("pickup_zone", unknown).alias("pickup_zone"),
+                          F.coalesce("dropoff_zone", unknown).alias("dropoff_zone"))
+            .agg(F.count(F.lit(1)).alias("trip_count"), F.sum("total_amount").alias("total_amount"),
+                 (F.sum("trip_duration_minutes").cast("double") / F.count("trip_duration_minutes"))
+                 .alias("avg_duration_minutes")))
+
+
 # ------------------------------------------------------------- table jobs
 
 def longest_trip_pickups_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,5 +236,13 @@ def fhv_row_count_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fhv_row_count(stage_fhv(read_table(spark, tables_dir, "fhv_trips")))
 
 
+def payment_mix_by_month_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payment_mix_by_month(facts_from_tables(spark, tables_dir))
+
+
+def zone_pair_trips_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zone_pair_trips(facts_from_tables(spark, tables_dir))
+
+
 def fhv_monthly_trips_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fhv_monthly_trips(stage_fhv(read_table(spark, tables_dir, "fhv_trips")))

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the reports, over the raw tables."""
 
-from tripflow.plans.warehouse_sql import MONTHLY_ZONE_REVENUE_SQL, STAGE_FHV_SQL
+from tripflow.plans.warehouse_sql import MONTHLY_ZONE_REVENUE_SQL, STAGE_FHV_SQL, TRIP_FACTS_SQL
 
 LONGEST_TRIP_PICKUPS_SQL = """
 SELECT lpep_pickup_datetime, trip_distance FROM green_trips
@@ -103,3 +103,18 @@ SELECT upper(trim(dispatching_base_num)) AS dispatching_base,
        CAST(count(*) AS BIGINT) AS trip_count, CAST(count(*) FILTER (WHERE sr_flag = '1') AS BIGINT) AS shared_rides
 FROM ({STAGE_FHV_SQL}) f GROUP BY 1, 2
 """
+
+PAYMENT_MIX_BY_MONTH_SQL = f"""
+WITH c AS (
+  SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month, service_type, payment_type_description,
+         CAST(count(*) AS BIGINT) AS trip_count, CAST(sum(total_amount) AS DECIMAL(28,3)) AS total_amount
+  FROM ({TRIP_FACTS_SQL}) f GROUP BY 1, 2, 3)
+SELECT *, trip_count / sum(trip_count) OVER (PARTITION BY revenue_month, service_type) AS trip_share FROM c
+"""
+
+ZONE_PAIR_TRIPS_SQL = f"""
+SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone, coalesce(dropoff_zone, 'Unknown Zone') AS dropoff_zone,
+       CAST(count(*) AS BIGINT) AS trip_count, CAST(sum(total_amount) AS DECIMAL(28,3)) AS total_amount,
+       CAST(sum(trip_duration_minutes) AS DOUBLE) / count(trip_duration_minutes) AS avg_duration_minutes
+FROM ({TRIP_FACTS_SQL}) f GROUP BY 1, 2
+"""
