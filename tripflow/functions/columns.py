@@ -41,6 +41,10 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_name(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
 def _fail(message: str, value: Column) -> Column:
     return F.raise_error(F.concat(F.lit(message), F.coalesce(value.cast("string"), F.lit("null"))))
 
@@ -49,9 +53,17 @@ def _whole_int(c: Column) -> Column:
     return (c == F.floor(c)) & c.between(INT_MIN, INT_MAX)
 
 
+# The casts below take a column name or a Column.  For a name the whole CASE
+# expression is one SQL text parsed once by Spark, which keeps building wide
+# staging projections cheap; for a Column it is composed from functions.
+
 def strict_int(c: str | Column, name: str = "value") -> Column:
     """Cast a number to int; a fraction or an out-of-range value stops the job."""
-    c = col_of(c)
+    if isinstance(c, str):
+        v = _sql_name(c)
+        return F.expr(f"CASE WHEN {v} IS NULL THEN CAST(NULL AS INT) "
+                      f"WHEN {v} = floor({v}) AND {v} BETWEEN {INT_MIN} AND {INT_MAX} THEN CAST({v} AS INT) "
+                      f"ELSE CAST(raise_error(concat('cannot cast {name} to int: ', CAST({v} AS STRING))) AS INT) END")
     return (F.when(c.isNull(), F.lit(None).cast("int"))
             .when(_whole_int(c), c.cast("int"))
             .otherwise(_fail(f"cannot cast {name} to int: ", c)))
@@ -59,17 +71,23 @@ def strict_int(c: str | Column, name: str = "value") -> Column:
 
 def safe_int(c: str | Column) -> Column:
     """Cast a number to int, or null when it is not a whole number in int range."""
-    c = col_of(c)
+    if isinstance(c, str):
+        v = _sql_name(c)
+        return F.expr(f"CASE WHEN {v} = floor({v}) AND {v} BETWEEN {INT_MIN} AND {INT_MAX} THEN CAST({v} AS INT) END")
     return F.when(_whole_int(c), c.cast("int"))
 
 
 def strict_decimal(c: str | Column, name: str = "value", precision: int = 18, scale: int = 3) -> Column:
     """Cast a number to decimal(precision, scale); a value that does not fit stops the job."""
-    c = col_of(c)
+    kind = T.DecimalType(precision, scale)
     bound = 10 ** (precision - scale)
-    return (F.when(c.isNull(), F.lit(None).cast(T.DecimalType(precision, scale)))
-            .when(F.abs(c) < bound, c.cast(T.DecimalType(precision, scale)))
-            .otherwise(_fail(f"cannot cast {name} to decimal({precision},{scale}): ", c)))
+    if isinstance(c, str):
+        v, t = _sql_name(c), kind.simpleString()
+        return F.expr(f"CASE WHEN {v} IS NULL THEN CAST(NULL AS {t}) WHEN abs({v}) < {bound} THEN CAST({v} AS {t}) "
+                      f"ELSE CAST(raise_error(concat('cannot cast {name} to {t}: ', CAST({v} AS STRING))) AS {t}) END")
+    return (F.when(c.isNull(), F.lit(None).cast(kind))
+            .when(F.abs(c) < bound, c.cast(kind))
+            .otherwise(_fail(f"cannot cast {name} to {kind.simpleString()}: ", c)))
 
 
 def money(c: str | Column, name: str = "value") -> Column:

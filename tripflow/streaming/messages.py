@@ -82,12 +82,16 @@ def events_batch_writer(sink: Callable[[DataFrame], None], quarantine: Callable[
     batch replayed after an unclean stop may be written twice (at-least-once).
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = batch
-        if strict and bad_messages(classified).limit(1).count() > 0:
-            raise BadMessage(f"batch {batch_id} holds a message that cannot be decoded")
-        sink(good_events(classified))
-        if quarantine is not None:
-            quarantine(bad_messages(classified))
+        # The batch feeds up to three actions; keep it so the source is read once.
+        classified = batch.persist()
+        try:
+            if strict and bad_messages(classified).limit(1).count() > 0:
+                raise BadMessage(f"batch {batch_id} holds a message that cannot be decoded")
+            sink(good_events(classified))
+            if quarantine is not None:
+                quarantine(bad_messages(classified))
+        finally:
+            classified.unpersist()
     return write
 
 
