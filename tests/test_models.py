@@ -126,3 +126,19 @@ def test_strict_staging_stops_on_bad_value(spark):
         raw = raw.withColumn(c, F.lit(1.0))
     with pytest.raises(Exception):
         stage_yellow(raw).collect()
+
+
+def test_green_strict_cast_rejects_fractional_passengers(spark):
+    import pytest
+    raw = spark.createDataFrame([(1, 1.5)], "VendorID bigint, passenger_count double")
+    for c in ("lpep_pickup_datetime", "lpep_dropoff_datetime"):
+        raw = raw.withColumn(c, F.lit(None).cast("timestamp_ntz"))
+    for c in ("RatecodeID", "trip_type", "payment_type", "trip_distance", "fare_amount", "extra", "mta_tax",
+              "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge", "total_amount"):
+        raw = raw.withColumn(c, F.lit(1.0))
+    for c in ("PULocationID", "DOLocationID"):
+        raw = raw.withColumn(c, F.lit(1).cast("bigint"))
+    raw = raw.withColumn("store_and_fwd_flag", F.lit("N"))
+    with pytest.raises(Exception, match="does not fit"):
+        stage_green(raw).collect()
+    assert stage_green(raw.withColumn("passenger_count", F.lit(2.0))).first()["passenger_count"] == 2

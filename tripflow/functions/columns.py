@@ -90,6 +90,30 @@ def strict_decimal(c: str | Column, name: str = "value", precision: int = 18, sc
             .otherwise(_fail(f"cannot cast {name} to {kind.simpleString()}: ", c)))
 
 
+def fits_int(c: str) -> str:
+    """SQL condition: the named number is null or a whole number in int range."""
+    v = _sql_name(c)
+    return f"({v} IS NULL OR ({v} = floor({v}) AND {v} BETWEEN {INT_MIN} AND {INT_MAX}))"
+
+
+def fits_decimal(c: str, precision: int = 18, scale: int = 3) -> str:
+    """SQL condition: the named number is null or fits decimal(precision, scale)."""
+    v = _sql_name(c)
+    return f"({v} IS NULL OR abs({v}) < {10 ** (precision - scale)})"
+
+
+def require(conditions: list[str], shown: list[str], what: str = "a value does not fit its type") -> Column:
+    """True when every condition holds; otherwise the job stops, naming the offending row.
+
+    Used as a filter in front of plain casts: one compact check per row instead
+    of an error branch in every cast, which keeps a wide projection small
+    enough for whole-stage code generation to compile it.
+    """
+    row = ", ".join(_sql_name(c) for c in shown)
+    return F.expr(f"CASE WHEN {' AND '.join(conditions)} THEN true "
+                  f"ELSE raise_error(concat('{what}: ', to_json(struct({row})))) END")
+
+
 def money(c: str | Column, name: str = "value") -> Column:
     return strict_decimal(c, name, MONEY.precision, MONEY.scale)
 

@@ -17,7 +17,10 @@ from tripflow.plans.staging import stage_green, stage_yellow
 from tripflow.schemas import CLEAN_TRIP_COLUMNS, MONEY, TRIP_FACTS, UNIONED
 from tripflow.sources.tables import read_table
 
-DEDUP_KEY = ("vendor_id", "pickup_datetime", "pickup_location_id", "service_type")
+# The deduplication key, most selective column first: the sort behind the
+# window compares a fixed-width prefix of the first column, so a timestamp
+# there settles almost every comparison without touching the rest of the row.
+DEDUP_KEY = ("pickup_datetime", "pickup_location_id", "vendor_id", "service_type")
 
 REVENUE_SUMS = {
     "fare_amount": "revenue_monthly_fare",
