@@ -121,3 +121,33 @@ def test_uncompressed_sizes_count_newlines(spark, scratch_dir):
     with open(path, "w") as fh:
         fh.write("ab\ncde\n")
     assert uncompressed_sizes(spark, path).first()["uncompressed_bytes"] == 7
+
+
+def test_seed_keeps_na_texts(spark, scratch_dir):
+    from tripflow.schemas import ZONES
+    from tripflow.sources.files import load_seed
+    path = os.path.join(scratch_dir, "zones.csv")
+    with open(path, "w") as fh:
+        fh.write('locationid,borough,zone,service_zone\n264,"Unknown","NV","N/A"\n265,"N/A","NA","N/A"\n')
+    rows = sorted(tuple(r) for r in load_seed(spark, path, ZONES).collect())
+    assert rows == [(264, "Unknown", "NV", "N/A"), (265, "N/A", "NA", "N/A")]
+
+
+def test_uncompressed_sizes_of_gzip_files(spark, scratch_dir):
+    import gzip
+    path = os.path.join(scratch_dir, "yellow_tripdata_2024-01.csv.gz")
+    with gzip.open(path, "wt") as fh:
+        fh.write("a,b\n1,2\n")
+    assert uncompressed_sizes(spark, path).first()["uncompressed_bytes"] == 8
+
+
+def test_typed_csv_binds_by_name(spark, scratch_dir):
+    from pyspark.sql import types as T
+    from tripflow.sources.files import read_csv_typed
+    path = os.path.join(scratch_dir, "t.csv")
+    with open(path, "w") as fh:
+        fh.write("b,when,a\n2.5,2024-03-10 02:30:00,7\n,,\n")
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.DoubleType()),
+                           T.StructField("when", T.TimestampNTZType())])
+    rows = read_csv_typed(spark, path, schema).collect()
+    assert tuple(rows[0]) == (7, 2.5, dt.datetime(2024, 3, 10, 2, 30)) and tuple(rows[1]) == (None, None, None)
