@@ -151,3 +151,13 @@ def test_typed_csv_binds_by_name(spark, scratch_dir):
                            T.StructField("when", T.TimestampNTZType())])
     rows = read_csv_typed(spark, path, schema).collect()
     assert tuple(rows[0]) == (7, 2.5, dt.datetime(2024, 3, 10, 2, 30)) and tuple(rows[1]) == (None, None, None)
+
+
+def test_parquet_by_name_reads_footers_on_executors(spark, scratch_dir):
+    a, b = os.path.join(scratch_dir, "a"), os.path.join(scratch_dir, "b")
+    spark.createDataFrame([(1, 5), (3, 4)], "x bigint, y bigint").repartition(3).write.parquet(a)
+    spark.createDataFrame([(2.5,)], "x double").write.parquet(b)
+    files = [os.path.join(d, f) for d in (a, b) for f in os.listdir(d) if f.endswith(".parquet")]
+    here = read_parquet_by_name(spark, files, order=["x", "y"], distributed_from=1000)
+    there = read_parquet_by_name(spark, files, order=["x", "y"], distributed_from=0)
+    assert sorted(map(tuple, here.collect())) == sorted(map(tuple, there.collect())) == [(1.0, 5), (2.5, None), (3.0, 4)]

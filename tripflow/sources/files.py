@@ -99,8 +99,47 @@ def uncompressed_sizes(spark: SparkSession, paths: str | Sequence[str]) -> DataF
                     "uncompressed_bytes"))
 
 
+def _footer_schemas(batches):
+    """mapInPandas body: the Arrow schema text of each Parquet file's footer (executor side)."""
+    import pandas as pd
+    import pyarrow.fs as pafs
+    import pyarrow.parquet as pq
+
+    def open_schema(path: str) -> str:
+        if path.startswith("file:"):
+            fs, rel = pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+        elif "://" in path:
+            fs, rel = pafs.FileSystem.from_uri(path)
+        else:
+            fs, rel = pafs.LocalFileSystem(), path
+        with fs.open_input_file(rel) as handle:
+            return pq.read_schema(handle).remove_metadata().to_string(show_field_metadata=False)
+
+    for batch in batches:
+        yield pd.DataFrame({"path": batch["path"], "schema": [open_schema(p) for p in batch["path"]]})
+
+
+def group_by_footer(spark: SparkSession, files: Sequence[str], distributed_from: int = 64) -> list[list[str]]:
+    """Files grouped by their Parquet footer schema.
+
+    Up to ``distributed_from`` files the footers are read on the driver; above
+    it the executors read them in parallel and only (path, schema text) pairs
+    come back, one short row per file.
+    """
+    if len(files) <= distributed_from:
+        groups: dict[str, list[str]] = {}
+        for path in files:
+            groups.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+        return list(groups.values())
+    listing = spark.createDataFrame([(p,) for p in files], "path string")
+    tasks = max(1, min(len(files) // 16, spark.sparkContext.defaultParallelism * 4))
+    rows = (listing.repartition(tasks).mapInPandas(_footer_schemas, "path string, schema string")
+            .groupBy("schema").agg(F.collect_list("path").alias("paths")).collect())
+    return [sorted(r["paths"]) for r in rows]
+
+
 def read_parquet_by_name(spark: SparkSession, paths: str | Sequence[str],
-                         order: Sequence[str] | None = None) -> DataFrame:
+                         order: Sequence[str] | None = None, distributed_from: int = 64) -> DataFrame:
     """Read Parquet files whose columns drift, binding columns by name.
 
     Files are grouped by their footer schema (metadata only, read once per
@@ -108,11 +147,8 @@ def read_parquet_by_name(spark: SparkSession, paths: str | Sequence[str],
     name.  A column missing from a file is null there and integer columns
     stored as double in other files widen to double.
     """
-    files = _paths(paths)
-    groups: dict[str, list[str]] = {}
-    for path in files:
-        groups.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
-    frames = [spark.read.parquet(*group) for group in groups.values()]
+    groups = group_by_footer(spark, _paths(paths), distributed_from)
+    frames = [spark.read.parquet(*group) for group in groups]
     return concat_by_name(frames, order)
 
 
