@@ -105,3 +105,15 @@ def test_published_messages_decode_back_to_rows(spark, scratch_dir):
     path = os.path.join(scratch_dir, "topic")
     M.publish_json(rows, path=path)
     assert spark.read.text(path).count() == 3
+
+
+def test_publishing_a_stream(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "rows")
+    rows = spark.createDataFrame([("B1", 1), ("B2", None)], "base string, zone int")
+    rows.write.parquet(source)
+    stream = spark.readStream.schema(rows.schema).parquet(source)
+    out = os.path.join(scratch_dir, "topic")
+    query = M.publish_json(stream, path=out, checkpoint=os.path.join(scratch_dir, "cp"))
+    query.processAllAvailable()
+    query.stop()
+    assert sorted(r[0] for r in spark.read.text(out).collect()) == ['{"base":"B1","zone":1}', '{"base":"B2"}']

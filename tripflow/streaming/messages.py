@@ -158,11 +158,24 @@ def to_messages(df: DataFrame) -> DataFrame:
 
 
 def publish_json(df: DataFrame, topic: str | None = None, servers: str | None = None,
-                 path: str | None = None) -> None:
-    """Write messages to a broker topic, or as text lines to ``path`` when no broker is given."""
+                 path: str | None = None, checkpoint: str | None = None) -> StreamingQuery | None:
+    """Write messages to a broker topic, or as text lines to ``path`` when no broker is given.
+
+    A streaming ``df`` is published continuously (a checkpoint folder is then
+    required) and the running query is returned.
+    """
     messages = to_messages(df)
+    if df.isStreaming:
+        if not checkpoint:
+            raise ValueError("publishing a stream needs a checkpoint folder")
+        if servers:
+            return (messages.writeStream.option("checkpointLocation", checkpoint).format("kafka")
+                    .option("kafka.bootstrap.servers", servers).option("topic", topic).start())
+        return (messages.select("value").writeStream.option("checkpointLocation", checkpoint)
+                .format("text").option("path", path).start())
     if servers:
         (messages.write.format("kafka").option("kafka.bootstrap.servers", servers)
          .option("topic", topic).save())
     else:
         messages.select("value").write.mode("append").text(path)
+    return None
