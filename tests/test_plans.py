@@ -46,3 +46,22 @@ def test_date_range_reads_only_its_partitions(spark):
     text = plan(files.vendors_in_range_query(spark, tables()))
     line = [x for x in text.splitlines() if "PartitionFilters" in x][0]
     assert "trip_date" in line
+
+
+def test_backfill_reads_only_the_interval_months(spark, scratch_dir):
+    import os
+    import uuid
+    from tripflow.plans import backfill
+    from tripflow.sinks.writers import ensure_namespace
+    from tripflow.sources.tables import read_table
+    ns = f"p_{uuid.uuid4().hex[:8]}"
+    ensure_namespace(spark, ns, os.path.join(scratch_dir, ns))
+    names = backfill.BackfillTables(ns)
+    t = tables()
+    backfill.run_backfill({"yellow": read_table(spark, t, "yellow_trips")}, read_table(spark, t, "payment_lookup"),
+                          names)
+    text = plan(backfill.interval_trips(spark.table(names.raw), spark.table(names.lookup)))
+    line = [x for x in text.splitlines() if "PartitionFilters" in x][0]
+    assert "pickup_month" in line
+    report = plan(backfill.daily_payment_report(spark.table(names.staged)))
+    assert "pickup_date" in [x for x in report.splitlines() if "PartitionFilters" in x][0]

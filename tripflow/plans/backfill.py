@@ -56,6 +56,18 @@ def days_between(start, end) -> list[dt.date]:
     return [(lo + dt.timedelta(days=i)).date() for i in range((hi - lo).days)]
 
 
+RAW_PARTITION = "pickup_month"
+
+
+def raw_pickup(raw: DataFrame) -> F.Column:
+    """The pickup time of a raw row of any service."""
+    return F.coalesce(*[F.col(c) for c in ("tpep_pickup_datetime", "lpep_pickup_datetime") if c in raw.columns])
+
+
+def with_raw_partition(raw: DataFrame) -> DataFrame:
+    return raw.withColumn(RAW_PARTITION, F.trunc(raw_pickup(raw).cast("date"), "month"))
+
+
 def interval_trips(raw: DataFrame, payment_lookup: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
                    taxi_type: str = "yellow") -> DataFrame:
     """Trips of one taxi type picked up in ``[start, end)``, with payment names, deduplicated.
@@ -64,12 +76,16 @@ def interval_trips(raw: DataFrame, payment_lookup: DataFrame, start=DEFAULT_STAR
     The collapse is a hash aggregate (map-side combined), and the payment
     name of a collapsed group is the least of its names.
     """
-    pickup = F.coalesce(*[F.col(c) for c in ("tpep_pickup_datetime", "lpep_pickup_datetime")
-                          if c in raw.columns])
+    pickup = raw_pickup(raw)
     dropoff = F.coalesce(*[F.col(c) for c in ("tpep_dropoff_datetime", "lpep_dropoff_datetime")
                            if c in raw.columns])
+    lo, hi = _as_datetime(start), _as_datetime(end)
+    if RAW_PARTITION in raw.columns:
+        # The raw table is partitioned by pickup month: read only the months of the interval.
+        raw = raw.where(F.col(RAW_PARTITION).between(F.lit(dt.date(lo.year, lo.month, 1)),
+                                                     F.lit(dt.date(hi.year, hi.month, 1))))
     rows = (raw.where((F.col("taxi_type") == taxi_type)
-                      & (pickup >= ntz_literal(_as_datetime(start))) & (pickup < ntz_literal(_as_datetime(end))))
+                      & (pickup >= ntz_literal(lo)) & (pickup < ntz_literal(hi)))
             .select(pickup.alias("pickup_datetime"), dropoff.alias("dropoff_datetime"),
                     F.col("PULocationID").alias("pickup_location_id"),
                     F.col("DOLocationID").alias("dropoff_location_id"),
@@ -87,6 +103,9 @@ def daily_payment_report(staged: DataFrame, start=DEFAULT_START, end=DEFAULT_END
     The interval is widened to whole days, so a part-day run reports whole days.
     """
     lo, hi = whole_days(start, end)
+    if "pickup_date" in staged.columns:
+        # The staged table is partitioned by pickup date: read only the interval's days.
+        staged = staged.where(F.col("pickup_date").between(F.lit(lo.date()), F.lit(hi.date())))
     rows = staged.where((F.col("pickup_datetime") >= ntz_literal(lo)) & (F.col("pickup_datetime") < ntz_literal(hi)))
     return (rows.groupBy(F.to_date("pickup_datetime").alias("trip_date"), F.col("taxi_type"),
                          F.col("payment_type_name").alias("payment_type"))
@@ -125,7 +144,8 @@ def run_backfill(raw_by_service: Mapping[str, DataFrame], payment_lookup: DataFr
     """Run one backfill of ``[start, end)`` and return the daily report's rows afterwards."""
     spark = payment_lookup.sparkSession
     ensure_namespace(spark, tables.namespace, location)
-    append_table(select_monthly(raw_by_service, start, end, services), tables.raw)
+    append_table(with_raw_partition(select_monthly(raw_by_service, start, end, services)), tables.raw,
+                 partition_by=[RAW_PARTITION])
     create_table_as(payment_lookup, tables.lookup)
     lookup = spark.table(tables.lookup)
     staged_new = interval_trips(spark.table(tables.raw), lookup, start, end)
@@ -180,8 +200,8 @@ def ingest_monthly_trips_query(spark: SparkSession, tables_dir: str) -> DataFram
     raw = {s: read_table(spark, tables_dir, f"{s}_trips") for s in ("yellow", "green")}
     rows = select_monthly(raw, "2024-02-15", "2024-04-01", services=("yellow", "green"))
     namespace, _ = fresh_namespace(spark, "ingest")
-    append_table(rows, f"{namespace}.raw_trips")
-    return spark.table(f"{namespace}.raw_trips")
+    append_table(with_raw_partition(rows), f"{namespace}.raw_trips", partition_by=[RAW_PARTITION])
+    return spark.table(f"{namespace}.raw_trips").select(*rows.columns)
 
 
 def backfill_trip_interval_query(spark: SparkSession, tables_dir: str) -> DataFrame:
