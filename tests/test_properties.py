@@ -78,3 +78,40 @@ def test_revenue_matches_brute_force(spark, rows):
         assert r["total_monthly_trips"] == acc["trips"] and r["revenue_monthly_fare"] == acc["fare"]
         avg = sum(acc["pcs"]) / len(acc["pcs"]) if acc["pcs"] else None
         assert r["avg_monthly_passenger_count"] == avg
+
+
+raw_trip = st.fixed_dictionaries({
+    "pickup": st.integers(0, 3).map(lambda h: dt.datetime(2024, 3, 31, 22) + dt.timedelta(hours=h)),
+    "dropoff": st.integers(0, 1).map(lambda m: dt.datetime(2024, 4, 1, 5, m)),
+    "pu": st.integers(1, 2),
+    "fare": st.sampled_from([-1.5, 0.0, 2.25, 2.25]),
+    "payment": st.one_of(st.none(), st.integers(0, 7)),
+})
+
+
+@given(st.lists(raw_trip, min_size=1, max_size=15))
+def test_interval_and_daily_report_match_brute_force(spark, rows):
+    from tripflow.plans.backfill import daily_payment_report, interval_trips
+    names = {1: "card", 2: "cash", 3: "no_charge"}
+    raw = spark.createDataFrame(
+        [("yellow", r["pickup"], r["dropoff"], r["pu"], 7, r["fare"], r["payment"]) for r in rows],
+        "taxi_type string, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+        "PULocationID bigint, DOLocationID bigint, fare_amount double, payment_type bigint")
+    lookup = spark.createDataFrame(list(names.items()), "payment_type_id int, payment_type_name string")
+    start, end = "2024-03-31 23:00:00", "2024-04-01 01:00:00"
+    staged = interval_trips(raw, lookup, start, end)
+    want = {}
+    for r in rows:
+        if dt.datetime(2024, 3, 31, 23) <= r["pickup"] < dt.datetime(2024, 4, 1, 1):
+            key = (r["pickup"], r["dropoff"], r["pu"], 7, r["fare"])
+            want.setdefault(key, []).append(names.get(r["payment"], "unknown"))
+    got = {tuple(x[:5]): x["payment_type_name"] for x in staged.collect()}
+    assert set(got) == set(want) and all(got[k] == min(v) for k, v in want.items())
+    report = {(x["trip_date"], x["payment_type"]): (x["trip_count"], x["total_fare"])
+              for x in daily_payment_report(staged, start, end).collect()}
+    expect = {}
+    for key, labels in want.items():
+        day, label = key[0].date(), min(labels)
+        n, total = expect.get((day, label), (0, 0.0))
+        expect[(day, label)] = (n + 1, total + key[4])
+    assert report == expect

@@ -91,11 +91,14 @@ def check_not_empty(df: DataFrame, name: str = "row_count_greater_than_zero") ->
 
 def freshness(df: DataFrame, source_name: str, ts: str, as_of: str | dt.datetime,
               warn_hours: float = 24, error_hours: float = 48) -> DataFrame:
-    """Age of the newest ``ts`` at ``as_of`` (wall clock), graded pass, warn or error."""
+    """Age of the newest ``ts`` at ``as_of`` (wall clock), graded pass, warn or error.
+
+    A source without any timestamp is graded error.
+    """
     newest = df.agg(F.max(ts).alias("max_loaded_at"))
     age = (epoch_seconds(ntz_literal(as_of)) - epoch_seconds("max_loaded_at")) / F.lit(3600.0)
     return (newest.select(F.lit(source_name).alias("source_name"), "max_loaded_at", age.alias("age_hours"))
-            .withColumn("status", F.when(F.col("age_hours") > error_hours, "error")
+            .withColumn("status", F.when(F.col("age_hours").isNull() | (F.col("age_hours") > error_hours), "error")
                         .when(F.col("age_hours") > warn_hours, "warn").otherwise("pass")))
 
 
