@@ -115,3 +115,21 @@ def test_interval_and_daily_report_match_brute_force(spark, rows):
         n, total = expect.get((day, label), (0, 0.0))
         expect[(day, label)] = (n + 1, total + key[4])
     assert report == expect
+
+
+pages_strategy = st.lists(st.tuples(st.sampled_from(["e1", "e2", "e3"]), st.integers(1, 6), st.booleans()),
+                          min_size=1, max_size=14, unique_by=lambda x: (x[0], x[1]))
+
+
+@given(pages_strategy)
+def test_first_empty_page_matches_brute_force(spark, pages):
+    from tripflow.sources.paged_feed import pages_before_first_empty
+    df = spark.createDataFrame([(e, p, "[]" if empty else '[{"a": 1}]') for e, p, empty in pages],
+                               "endpoint string, page int, body string")
+    got = sorted((r["endpoint"], r["page"]) for r in pages_before_first_empty(df).collect())
+    first_empty = {}
+    for e, p, empty in pages:
+        if empty:
+            first_empty[e] = min(p, first_empty.get(e, p))
+    want = sorted((e, p) for e, p, _ in pages if e not in first_empty or p < first_empty[e])
+    assert got == want
