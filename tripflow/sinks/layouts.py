@@ -67,13 +67,15 @@ def write_partitioned_by_day(df: DataFrame, path_or_table: str, ts: str, cluster
                              day_col: str = "trip_date", as_table: bool = True) -> None:
     """Copy rows into day partitions of ``ts`` with rows sorted by ``cluster_by`` inside each day.
 
-    Rows are range-partitioned on (day, cluster columns, ``ts``), so each task
-    writes a contiguous slice and even a day (or a day's vendor) holding a
-    third of all rows is split across tasks by time; the sort lets Parquet
-    row-group statistics skip data on the cluster columns.
+    Rows are range-partitioned on (day, cluster columns, ``ts``, a hash of the
+    row), so each task writes a contiguous slice and even a day, a day's
+    vendor or a single timestamp holding a third of all rows is split across
+    tasks; the sort lets Parquet row-group statistics skip data on the cluster
+    columns.
     """
     dated = df.withColumn(day_col, F.to_date(ts))
-    laid_out = (dated.repartitionByRange(day_col, *cluster_by, ts)
+    spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    laid_out = (dated.repartitionByRange(day_col, *cluster_by, ts, spread)
                 .sortWithinPartitions(day_col, *cluster_by))
     writer = laid_out.write.mode("overwrite").format("parquet").partitionBy(day_col)
     if as_table:
