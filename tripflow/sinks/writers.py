@@ -152,13 +152,35 @@ def partition_filter(columns: Sequence[str], values: Sequence[tuple]) -> Column:
     return cond
 
 
+def align_to(df: DataFrame, table: str) -> DataFrame:
+    """``df`` with the table's columns in the table's order; columns it lacks are null."""
+    schema = df.sparkSession.table(table).schema
+    have = {c.lower(): c for c in df.columns}
+    return df.select(*[(F.col(f"`{have[f.name.lower()]}`") if f.name.lower() in have else F.lit(None))
+                       .cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def existing_partitions(spark: SparkSession, table: str, columns: Sequence[str],
+                        candidates: Sequence[tuple]) -> set[tuple]:
+    """Which candidate partitions already hold files, answered from the partition listing alone."""
+    previous = spark.conf.get("spark.sql.optimizer.metadataOnly")
+    spark.conf.set("spark.sql.optimizer.metadataOnly", "true")
+    try:
+        rows = (spark.table(table).where(partition_filter(columns, candidates))
+                .select(*columns).distinct().collect())
+    finally:
+        spark.conf.set("spark.sql.optimizer.metadataOnly", previous)
+    return {tuple(r) for r in rows}
+
+
 def merge_into(batch: DataFrame, table: str, key: str, partition_by: Sequence[str]) -> None:
     """Upsert ``batch`` into ``table`` on ``key``; the first run creates the table.
 
     ``key`` must determine the partition (true for trip_id and the pickup month,
-    since the key contains the pickup time).  The batch is checkpointed once,
-    then only the partitions it touches are read and rewritten; new batch
-    columns are added to the table and are null for old rows.
+    since the key contains the pickup time).  The batch is checkpointed once.
+    Partitions new to the table are written directly; only partitions that
+    already hold rows are read, merged and swapped in through a staging table.
+    New batch columns are added to the table and are null for old rows.
     """
     spark = batch.sparkSession
     if not table_exists(spark, table):
@@ -170,10 +192,15 @@ def merge_into(batch: DataFrame, table: str, key: str, partition_by: Sequence[st
     touched = [tuple(r) for r in batch.select(*partition_by).distinct().collect()]
     if not touched:
         return
-    old = spark.table(table).where(partition_filter(partition_by, touched))
-    kept = old.join(batch.select(key), key, "left_anti")
-    new_content = kept.unionByName(batch, allowMissingColumns=True)
-    drop_table(spark, _swap_in(new_content, table))
+    existing = existing_partitions(spark, table, partition_by, touched)
+    fresh = [p for p in touched if p not in existing]
+    if fresh:
+        overwrite_partitions(align_to(batch.where(partition_filter(partition_by, fresh)), table), table)
+    if existing:
+        merging = batch.where(partition_filter(partition_by, sorted(existing)))
+        old = spark.table(table).where(partition_filter(partition_by, sorted(existing)))
+        kept = old.join(merging.select(key), key, "left_anti")
+        drop_table(spark, _swap_in(kept.unionByName(align_to(merging, table)), table))
 
 
 def replace_range(new_rows: DataFrame, table: str, ts: str, start: Column, end: Column,
