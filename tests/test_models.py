@@ -142,3 +142,13 @@ def test_green_strict_cast_rejects_fractional_passengers(spark):
     with pytest.raises(Exception, match="does not fit"):
         stage_green(raw).collect()
     assert stage_green(raw.withColumn("passenger_count", F.lit(2.0))).first()["passenger_count"] == 2
+
+
+def test_hot_repeated_trip_collapses(spark):
+    # One trip repeated across a third of the rows, beside many distinct trips.
+    hot = [{"dropoff_datetime": ts("2024-01-01 10:30:00")}] * 40
+    cold = [{"vendor_id": 2, "pickup_datetime": ts("2024-01-01 10:00:00") + dt.timedelta(minutes=i)}
+            for i in range(80)]
+    out = warehouse.clean_trips(unioned_rows(spark, hot + cold), payment_types(spark))
+    assert out.count() == 81
+    assert out.where("vendor_id = 1").count() == 1

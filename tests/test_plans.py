@@ -29,7 +29,9 @@ def test_revenue_report_shuffles_twice(spark):
     text = plan(warehouse.monthly_zone_revenue_query(spark, tables()))
     shuffles = [line for line in tree(text) if "Exchange (" in line and "BroadcastExchange" not in line]
     assert len(shuffles) == 2
-    assert "WindowGroupLimit" in text
+    # The keep-first limit runs once inside each task before the shuffle and once after it.
+    limits = [line for line in tree(text) if "WindowGroupLimit" in line]
+    assert len(limits) == 2
 
 
 def test_projection_reads_only_its_column(spark):
