@@ -62,8 +62,11 @@ def read_csv_tolerant(spark: SparkSession, paths: str | Sequence[str], schema: T
 
 
 def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A small lookup CSV with header and declared types; texts such as 'NA' stay text."""
-    return spark.read.schema(schema).option("header", True).option("nullValue", None).csv(path)
+    """A small lookup CSV with header and declared types.
+
+    Only an empty field is null; texts such as 'NA', 'N/A' and 'NV' stay text.
+    """
+    return spark.read.schema(schema).option("header", True).csv(path)
 
 
 def list_files(spark: SparkSession, root: str, glob: str = "*.parquet") -> DataFrame:
