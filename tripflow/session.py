@@ -16,6 +16,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Large inputs: 256 MB scan splits and shuffle partitions sized by AQE
+    # towards 256 MB keep task counts manageable on tens of terabytes.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
 }
 
 
@@ -23,7 +27,9 @@ def build_session(master: str | None = None, app_name: str = "tripflow",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
-    On a cluster, pass no master and let spark-submit decide; locally, pass e.g. "local[8]".
+    On a cluster, pass no master and let spark-submit decide, and set
+    ``spark.sql.shuffle.partitions`` high (AQE merges small partitions);
+    locally, pass e.g. "local[8]".
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
