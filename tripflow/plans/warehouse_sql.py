@@ -8,7 +8,7 @@ _MONEY_CAST = ", ".join(
     f"CAST({c} AS DECIMAL(18,3)) AS {c}"
     for c in ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount"))
 
-def stage_yellow_sql(carry: str = "") -> str:
+def stage_yellow_sql(carry: str = "", where: str = "") -> str:
     return f"""
 SELECT {carry}CAST(VendorID AS INTEGER) AS vendor_id, CAST(RatecodeID AS INTEGER) AS rate_code_id,
        CAST(PULocationID AS INTEGER) AS pickup_location_id, CAST(DOLocationID AS INTEGER) AS dropoff_location_id,
@@ -17,7 +17,7 @@ SELECT {carry}CAST(VendorID AS INTEGER) AS vendor_id, CAST(RatecodeID AS INTEGER
        CAST(trip_distance AS DECIMAL(18,3)) AS trip_distance, {_MONEY_CAST},
        CAST(improvement_surcharge AS DECIMAL(18,3)) AS improvement_surcharge,
        CAST(total_amount AS DECIMAL(18,3)) AS total_amount, CAST(payment_type AS INTEGER) AS payment_type
-FROM yellow_trips WHERE VendorID IS NOT NULL
+FROM yellow_trips WHERE VendorID IS NOT NULL {("AND " + where) if where else ""}
 """
 
 
@@ -29,7 +29,7 @@ def _safe_int(c: str) -> str:
             f"THEN CAST({c} AS INTEGER) END")
 
 
-def stage_green_sql(carry: str = "") -> str:
+def stage_green_sql(carry: str = "", where: str = "") -> str:
     return f"""
 SELECT {carry}CAST(VendorID AS INTEGER) AS vendor_id, {_safe_int('RatecodeID')} AS rate_code_id,
        CAST(PULocationID AS INTEGER) AS pickup_location_id, CAST(DOLocationID AS INTEGER) AS dropoff_location_id,
@@ -39,7 +39,7 @@ SELECT {carry}CAST(VendorID AS INTEGER) AS vendor_id, {_safe_int('RatecodeID')}
        {_MONEY_CAST}, CAST(ehail_fee AS DECIMAL(18,3)) AS ehail_fee,
        CAST(improvement_surcharge AS DECIMAL(18,3)) AS improvement_surcharge,
        CAST(total_amount AS DECIMAL(18,3)) AS total_amount, {_safe_int('payment_type')} AS payment_type
-FROM green_trips WHERE VendorID IS NOT NULL
+FROM green_trips WHERE VendorID IS NOT NULL {("AND " + where) if where else ""}
 """
 
 
@@ -57,11 +57,11 @@ _UNION_COLUMNS = ("vendor_id, rate_code_id, pickup_location_id, dropoff_location
                   "fare_amount, extra, mta_tax, tip_amount, tolls_amount, ehail_fee, "
                   "improvement_surcharge, total_amount, payment_type")
 
-def union_trips_sql(carry: str = "") -> str:
+def union_trips_sql(carry: str = "", where: str = "") -> str:
     c = f"{carry}, " if carry else ""
     src = f"source_file AS {carry}, " if carry else ""
     return f"""
-WITH g AS ({stage_green_sql(src)}), y AS ({stage_yellow_sql(src)})
+WITH g AS ({stage_green_sql(src, where)}), y AS ({stage_yellow_sql(src, where)})
 SELECT {c}{_UNION_COLUMNS}, 'Green' AS service_type FROM g
 UNION ALL
 SELECT {c}vendor_id, rate_code_id, pickup_location_id, dropoff_location_id, pickup_datetime,
@@ -74,7 +74,7 @@ SELECT {c}vendor_id, rate_code_id, pickup_location_id, dropoff_location_id, pick
 UNION_TRIPS_SQL = union_trips_sql()
 
 
-def keyed_trips_sql(carry: str = "") -> str:
+def keyed_trips_sql(carry: str = "", where: str = "") -> str:
     c = f"{carry}, " if carry else ""
     return f"""
 SELECT {c}md5(concat_ws('-', CAST(vendor_id AS VARCHAR), strftime(pickup_datetime, '%Y-%m-%d %H:%M:%S'),
@@ -83,7 +83,7 @@ SELECT {c}md5(concat_ws('-', CAST(vendor_id AS VARCHAR), strftime(pickup_datetim
        dropoff_datetime, store_and_fwd_flag, passenger_count, trip_distance, trip_type, fare_amount, extra,
        mta_tax, tip_amount, tolls_amount, ehail_fee, improvement_surcharge, total_amount,
        coalesce(payment_type, 0) AS payment_type
-FROM ({union_trips_sql(carry)}) u
+FROM ({union_trips_sql(carry, where)}) u
 """
 
 
@@ -94,11 +94,11 @@ _ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in (
     "trip_distance", "trip_type", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
     "ehail_fee", "improvement_surcharge", "total_amount", "payment_type"))
 
-def clean_trips_sql(carry: str = "") -> str:
+def clean_trips_sql(carry: str = "", where: str = "") -> str:
     c = f"r.{carry}, " if carry else ""
     p = f", {carry}" if carry else ""
     return f"""
-WITH k AS ({keyed_trips_sql(carry)}),
+WITH k AS ({keyed_trips_sql(carry, where)}),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY vendor_id, pickup_datetime, pickup_location_id, service_type{p}
                                ORDER BY {_ORDER}) AS rn
