@@ -46,6 +46,7 @@ CASES = {
                                      wq_sql.CHECK_ACCEPTED_SERVICE_TYPES_SQL),
     "check_zone_relationships": (wq.check_zone_relationships_query, wq_sql.CHECK_ZONE_RELATIONSHIPS_SQL),
     "check_source_freshness": (wq.check_source_freshness_query, wq_sql.CHECK_SOURCE_FRESHNESS_SQL),
+    "trip_anomaly_counts": (wq.trip_anomaly_counts_query, wq_sql.TRIP_ANOMALY_COUNTS_SQL),
     "interval_trips": (backfill.interval_trips_query, backfill_sql.INTERVAL_TRIPS_SQL),
     "daily_payment_report": (backfill.daily_payment_report_query, backfill_sql.DAILY_PAYMENT_REPORT_SQL),
     "check_staging_not_empty": (backfill.check_staging_not_empty_query, backfill_sql.CHECK_STAGING_NOT_EMPTY_SQL),
@@ -84,7 +85,8 @@ def test_matches_reference_sql(spark, name):
 ODD_CASES = ["stage_yellow_trips", "stage_green_trips", "stage_fhv_trips", "clean_trips", "trip_facts",
              "monthly_zone_revenue", "interval_trips", "daily_payment_report", "check_zone_relationships",
              "decode_ride_messages", "stream_events_to_table", "quarantined_ride_messages", "feed_pages_read", "load_paged_api", "top_pickup_zones",
-             "monthly_file_row_counts", "check_unique_trip_id", "fhv_monthly_trips"]
+             "monthly_file_row_counts", "check_unique_trip_id", "fhv_monthly_trips",
+             "trip_anomaly_counts"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)

@@ -51,6 +51,7 @@ JOBS = {
     "check_accepted_service_types": checks.check_accepted_service_types_query,
     "check_zone_relationships": checks.check_zone_relationships_query,
     "check_source_freshness": checks.check_source_freshness_query,
+    "trip_anomaly_counts": checks.trip_anomaly_counts_query,
     "interval_trips": backfill.interval_trips_query,
     "daily_payment_report": backfill.daily_payment_report_query,
     "backfill_trip_interval": backfill.backfill_trip_interval_query,

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripflow.functions.columns import epoch_seconds
+from tripflow.operators.joins import broadcast_if_small
 from tripflow.plans.warehouse import facts_from_tables, keyed_trips, monthly_zone_revenue, unioned_from_tables
 from tripflow.quality.checks import (Check, check_accepted_values, check_not_null, check_relationships,
                                      check_unique, check_unique_combination, freshness, run_checks)
@@ -75,6 +78,34 @@ def missing_vendor_rows(yellow: DataFrame) -> DataFrame:
     return check_not_null(yellow, "VendorID")
 
 
+def trip_anomaly_counts(trips: DataFrame, zones: DataFrame, service: str, pickup: str, dropoff: str) -> DataFrame:
+    """Counts of suspicious raw rows per monthly file of one service, in one pass.
+
+    Per file: rows, dropoffs at or before the pickup, trips over 24 hours,
+    zero and over-100-mile distances, zero fares, negative totals (refunds),
+    pickup or dropoff ids without a zone, and pickups outside the file's
+    month (late or odd rows).  The zone ids are a broadcast lookup and the
+    aggregate combines map-side, so a hot file or zone is no hot spot.
+    """
+    ids = broadcast_if_small(zones.select(F.col("locationid").alias("_zone")).distinct())
+    flagged = (trips.join(ids.withColumnRenamed("_zone", "_pu"), F.col("PULocationID") == F.col("_pu"), "left")
+               .join(ids.withColumnRenamed("_zone", "_do"), F.col("DOLocationID") == F.col("_do"), "left"))
+    seconds = epoch_seconds(dropoff) - epoch_seconds(pickup)
+    file_month = F.regexp_extract("source_file", r"_tripdata_(\d{4}-\d{2})", 1)
+    return (flagged.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(seconds <= 0).alias("non_positive_duration"),
+        F.count_if(seconds > 86400).alias("over_a_day"),
+        F.count_if(F.col("trip_distance") == 0).alias("zero_distance"),
+        F.count_if(F.col("trip_distance") > 100).alias("over_100_miles"),
+        F.count_if(F.col("fare_amount") == 0).alias("zero_fare"),
+        F.count_if(F.col("total_amount") < 0).alias("negative_total"),
+        F.count_if(F.col("PULocationID").isNotNull() & F.col("_pu").isNull()).alias("unknown_pickup_zone"),
+        F.count_if(F.col("DOLocationID").isNotNull() & F.col("_do").isNull()).alias("unknown_dropoff_zone"),
+        F.count_if(F.date_format(F.col(pickup).cast("date"), "yyyy-MM") != file_month).alias("pickup_outside_file_month"),
+    ).select(F.lit(service).alias("service"), "*"))
+
+
 # ------------------------------------------------------------- table jobs
 
 def check_not_null_vendor_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,6 +128,15 @@ def check_zone_relationships_query(spark: SparkSession, tables_dir: str) -> Data
     return orphan_zone_ids(facts_from_tables(spark, tables_dir), read_table(spark, tables_dir, "taxi_zones"))
 
 
+def trip_anomaly_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    zones = read_table(spark, tables_dir, "taxi_zones")
+    yellow = trip_anomaly_counts(read_table(spark, tables_dir, "yellow_trips"), zones, "yellow",
+                                 "tpep_pickup_datetime", "tpep_dropoff_datetime")
+    green = trip_anomaly_counts(read_table(spark, tables_dir, "green_trips"), zones, "green",
+                                "lpep_pickup_datetime", "lpep_dropoff_datetime")
+    return yellow.unionByName(green)
+
+
 def check_source_freshness_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return source_freshness(read_table(spark, tables_dir, "yellow_trips"),
                             read_table(spark, tables_dir, "green_trips"),

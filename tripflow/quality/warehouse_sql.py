@@ -40,3 +40,29 @@ SELECT source_name, max_loaded_at,
             ELSE 'pass' END AS status
 FROM m
 """
+
+
+def _anomalies(table: str, service: str, pickup: str, dropoff: str) -> str:
+    seconds = f"(epoch({dropoff}) - epoch({pickup}))"
+    return f"""
+SELECT '{service}' AS service, t.source_file, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count(*) FILTER (WHERE {seconds} <= 0) AS BIGINT) AS non_positive_duration,
+       CAST(count(*) FILTER (WHERE {seconds} > 86400) AS BIGINT) AS over_a_day,
+       CAST(count(*) FILTER (WHERE trip_distance = 0) AS BIGINT) AS zero_distance,
+       CAST(count(*) FILTER (WHERE trip_distance > 100) AS BIGINT) AS over_100_miles,
+       CAST(count(*) FILTER (WHERE fare_amount = 0) AS BIGINT) AS zero_fare,
+       CAST(count(*) FILTER (WHERE total_amount < 0) AS BIGINT) AS negative_total,
+       CAST(count(*) FILTER (WHERE PULocationID IS NOT NULL AND pz.locationid IS NULL) AS BIGINT) AS unknown_pickup_zone,
+       CAST(count(*) FILTER (WHERE DOLocationID IS NOT NULL AND dz.locationid IS NULL) AS BIGINT) AS unknown_dropoff_zone,
+       CAST(count(*) FILTER (WHERE strftime(CAST({pickup} AS DATE), '%Y-%m')
+                                   <> regexp_extract(t.source_file, '_tripdata_(\\d{{4}}-\\d{{2}})', 1)) AS BIGINT)
+         AS pickup_outside_file_month
+FROM {table} t
+LEFT JOIN taxi_zones pz ON t.PULocationID = pz.locationid
+LEFT JOIN taxi_zones dz ON t.DOLocationID = dz.locationid
+GROUP BY t.source_file"""
+
+
+TRIP_ANOMALY_COUNTS_SQL = (_anomalies("yellow_trips", "yellow", "tpep_pickup_datetime", "tpep_dropoff_datetime")
+                           + "\nUNION ALL\n"
+                           + _anomalies("green_trips", "green", "lpep_pickup_datetime", "lpep_dropoff_datetime"))
