@@ -121,3 +121,20 @@ def test_in_order_monthly_loads_equal_a_full_build(spark, scratch_dir):
         warehouse.union_trips(build.stage_green(in_order["green"]), build.stage_yellow(in_order["yellow"])), p), z)
     assert looped.count() == full.count() > 0
     assert looped.exceptAll(full).count() == 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from tripflow.plans import reports
+    from tripflow.quality import warehouse as wq
+    t = tables()
+    jobs = [warehouse.trip_facts_query, warehouse.monthly_zone_revenue_query, reports.trips_on_day_query,
+            reports.longest_trip_hours_query, wq.check_source_freshness_query, backfill.daily_payment_report_query]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    results = {}
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results[zone] = [sorted(map(tuple, job(spark, t).collect()), key=str) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert results["UTC"] == results["America/New_York"]
