@@ -21,7 +21,7 @@ from tripflow.plans.warehouse import (clean_trips, monthly_zone_revenue, trip_fa
 from tripflow.quality.checks import enforce_contract
 from tripflow.quality.warehouse import run_warehouse_tests
 from tripflow.schemas import TRIP_FACTS
-from tripflow.session import fresh_namespace
+from tripflow.session import checkpointed, fresh_namespace
 from tripflow.sinks.writers import create_table_as, ensure_namespace, merge_into, table_exists
 from tripflow.sources.monthly import month_range
 from tripflow.sources.tables import read_table
@@ -108,18 +108,25 @@ def high_water_mark(spark: SparkSession, table: str):
     return facts.where(F.col(FACT_PARTITION) == F.lit(top)).agg(F.max("pickup_datetime")).first()[0]
 
 
-def load_facts_incremental(new_facts: DataFrame, table: str, mark=None, mark_known: bool = False) -> None:
-    """Add the trips newer than the table's latest pickup, merged on trip_id.
+def load_facts_incremental(new_facts: DataFrame, table: str, mark=None, mark_known: bool = False):
+    """Add the trips newer than the table's latest pickup, merged on trip_id; return the new mark.
 
     Trips at or before the mark are never added, even when missing (late
     trips stay out).  An empty or missing table loads everything.  Only the
-    pickup months present in the new trips are rewritten.
+    pickup months present in the new trips are rewritten.  A caller that
+    knows the mark (such as a loop over months) passes it with ``mark_known``.
     """
     contract_subset(new_facts)
     spark = new_facts.sparkSession
-    mark = high_water_mark(spark, table)
+    if not mark_known:
+        mark = high_water_mark(spark, table)
     delta = new_facts if mark is None else new_facts.where(F.col("pickup_datetime") > F.lit(mark))
-    merge_into(with_fact_partition(delta), table, "trip_id", [FACT_PARTITION])
+    delta = checkpointed(with_fact_partition(delta))
+    latest = delta.agg(F.max("pickup_datetime")).first()[0]
+    merge_into(delta, table, "trip_id", [FACT_PARTITION], materialised=True)
+    if latest is None:
+        return mark
+    return latest if mark is None else max(mark, latest)
 
 
 def facts_of_files(raw: Mapping[str, DataFrame], zones: DataFrame, payment_types: DataFrame,
@@ -145,12 +152,13 @@ def backfill_facts_by_month(raw: Mapping[str, DataFrame], zones: DataFrame, paym
     spark = zones.sparkSession
     months = month_range(first, last)
     by_batch = facts_by_file_month(raw, zones, payment_types, months)
+    mark = high_water_mark(spark, table)
     for y, m in months:
-        mark = high_water_mark(spark, table)
         if mark is not None and not _has_pickup_after(raw, [(y, m)], mark):
             continue  # nothing in this batch can pass the mark
         batch = by_batch.where(F.col("_batch") == f"{y:04d}-{m:02d}").drop("_batch")
-        load_facts_incremental(batch, table, mark, mark_known=True)
+        # Each load returns the raised mark, so the table is not re-read for it.
+        mark = load_facts_incremental(batch, table, mark, mark_known=True)
     return spark.table(table).select(*FACT_COLUMNS)
 
 

@@ -173,11 +173,13 @@ def existing_partitions(spark: SparkSession, table: str, columns: Sequence[str],
     return {tuple(r) for r in rows}
 
 
-def merge_into(batch: DataFrame, table: str, key: str, partition_by: Sequence[str]) -> None:
+def merge_into(batch: DataFrame, table: str, key: str, partition_by: Sequence[str],
+               materialised: bool = False) -> None:
     """Upsert ``batch`` into ``table`` on ``key``; the first run creates the table.
 
     ``key`` must determine the partition (true for trip_id and the pickup month,
-    since the key contains the pickup time).  The batch is checkpointed once.
+    since the key contains the pickup time).  The batch is checkpointed once
+    (unless the caller passes one already ``materialised``).
     Partitions new to the table are written directly; only partitions that
     already hold rows are read, merged and swapped in through a staging table.
     New batch columns are added to the table and are null for old rows.
@@ -187,7 +189,8 @@ def merge_into(batch: DataFrame, table: str, key: str, partition_by: Sequence[st
         create_table_as(batch, table, partition_by=partition_by)
         return
     add_new_columns(spark, table, batch)
-    batch = checkpointed(batch)
+    if not materialised:
+        batch = checkpointed(batch)
     # Partition values only: bounded by the number of partitions the batch touches.
     touched = [tuple(r) for r in batch.select(*partition_by).distinct().collect()]
     if not touched:
