@@ -46,9 +46,12 @@ def test_high_water_mark_adds_only_later_trips(spark, scratch_dir):
                  "vendor_id": h} for h in hours]
         return warehouse.trip_facts(warehouse.clean_trips(unioned_rows(spark, rows), payment_types(spark)),
                                     zones(spark))
-    build.load_facts_incremental(facts([8, 10]), table)
-    build.load_facts_incremental(facts([9, 10, 11]), table)
+    first = build.load_facts_incremental(facts([8, 10]), table)
+    second = build.load_facts_incremental(facts([9, 10, 11]), table)
     assert sorted(r["pickup_datetime"].hour for r in spark.table(table).collect()) == [8, 10, 11]
+    assert (first.hour, second.hour) == (10, 11)
+    assert build.high_water_mark(spark, table) == second
+    assert build.load_facts_incremental(facts([7]), table) == second
 
 
 def test_backfill_rerun_keeps_staged_and_report(spark, scratch_dir):
