@@ -161,3 +161,16 @@ def test_parquet_by_name_reads_footers_on_executors(spark, scratch_dir):
     here = read_parquet_by_name(spark, files, order=["x", "y"], distributed_from=1000)
     there = read_parquet_by_name(spark, files, order=["x", "y"], distributed_from=0)
     assert sorted(map(tuple, here.collect())) == sorted(map(tuple, there.collect())) == [(1.0, 5), (2.5, None), (3.0, 4)]
+
+
+def test_replace_range_fills_a_new_partition_directly(spark, namespace):
+    table = f"{namespace}.staged"
+    def trips(times):
+        return (spark.createDataFrame([(dt.datetime.fromisoformat(t), 1) for t in times], "ts timestamp_ntz, v int")
+                .withColumn("day", F.to_date("ts")))
+    W.create_table_as(trips(["2024-03-10 05:00:00"]), table, partition_by=["day"])
+    W.replace_range(trips(["2024-03-11 07:00:00", "2024-03-11 08:00:00", "2024-03-12 01:00:00"]), table, "ts",
+                    ntz_literal("2024-03-11 00:00:00"), ntz_literal("2024-03-12 00:00:00"), "day",
+                    [dt.date(2024, 3, 11)])
+    got = sorted(r[0].isoformat() for r in spark.table(table).select("ts").collect())
+    assert got == ["2024-03-10T05:00:00", "2024-03-11T07:00:00", "2024-03-11T08:00:00"]

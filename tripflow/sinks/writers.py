@@ -212,8 +212,9 @@ def replace_range(new_rows: DataFrame, table: str, ts: str, start: Column, end:
 
     ``start`` and ``end`` are literal columns of the grain of ``ts`` (timestamp
     or date).  ``partition_values`` lists the partitions that the range
-    overlaps.  Rows of those partitions outside the range are carried over, the
-    new rows are added, and partitions left with no rows are emptied.
+    overlaps.  Partitions without files take the new rows directly; in the
+    others, rows outside the range are carried over, the new rows are added
+    through a staging table, and partitions left with no rows are emptied.
     """
     spark = new_rows.sparkSession
     in_range = (F.col(ts) >= start) & (F.col(ts) < end)
@@ -222,13 +223,21 @@ def replace_range(new_rows: DataFrame, table: str, ts: str, start: Column, end:
         create_table_as(fresh, table, partition_by=[partition_col])
         return
     touched = list(partition_values)
-    old = spark.table(table).where(F.col(partition_col).isin(touched))
+    existing = {v[0] for v in existing_partitions(spark, table, [partition_col], [(v,) for v in touched])}
+    new_parts = [v for v in touched if v not in existing]
+    if new_parts:
+        # Partitions without files take the new rows directly: nothing to carry over or clear.
+        overwrite_partitions(align_to(fresh.where(F.col(partition_col).isin(new_parts)), table), table)
+    if not existing:
+        return
+    kept_parts = sorted(existing)
+    old = spark.table(table).where(F.col(partition_col).isin(kept_parts))
     carried = old.where(~in_range | F.col(ts).isNull())
-    new_content = carried.unionByName(fresh.select(*spark.table(table).columns))
-    staging = _swap_in(new_content, table)
+    incoming = align_to(fresh.where(F.col(partition_col).isin(kept_parts)), table)
+    staging = _swap_in(carried.unionByName(incoming), table)
     # Partition values only: bounded by the number of partitions the range overlaps.
     written = {r[0] for r in spark.table(staging).select(partition_col).distinct().collect()}
-    clear_partitions(spark, table, partition_col, [v for v in touched if v not in written])
+    clear_partitions(spark, table, partition_col, [v for v in kept_parts if v not in written])
     drop_table(spark, staging)
 
 
