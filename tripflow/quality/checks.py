@@ -169,8 +169,9 @@ def run_checks(spark: SparkSession, tables: dict[str, DataFrame], checks: Sequen
                column_col: str = "column_name") -> DataFrame:
     """Run checks and report (table, check, column, failures, status), one row per check.
 
-    Row-level checks on the same table share one aggregate pass; uniqueness,
-    accepted-values and relationship checks each add one grouped or joined pass.
+    Row-level and relationship checks on the same table share one aggregate
+    pass (parents' keys are joined by broadcast); uniqueness and
+    accepted-values checks each add one grouped pass.
     Callers should pass materialised tables (written or checkpointed) when a
     table feeds several checks.
     """
@@ -181,8 +182,16 @@ def run_checks(spark: SparkSession, tables: dict[str, DataFrame], checks: Sequen
     for table, group in by_table.items():
         df = tables[table]
         row_level = [(chk, _row_level_condition(chk)) for chk in group if _row_level_condition(chk) is not None]
+        # Relationship checks join the parent's distinct keys (broadcast when small) and count
+        # orphans in the same pass as the row-level checks.
+        joined = df
+        for i, chk in enumerate([c for c in group if c.kind == "relationships"]):
+            keys = broadcast_if_small(chk.params["parent"].select(F.col(chk.params["field"]).alias(f"_rk{i}"))
+                                      .distinct())
+            joined = joined.join(keys, joined[chk.column] == keys[f"_rk{i}"], "left")
+            row_level.append((chk, F.col(chk.column).isNotNull() & F.col(f"_rk{i}").isNull()))
         if row_level:
-            wide = df.agg(*[F.count_if(cond).alias(f"_c{i}") for i, (chk, cond) in enumerate(row_level)])
+            wide = joined.agg(*[F.count_if(cond).alias(f"_c{i}") for i, (chk, cond) in enumerate(row_level)])
             for i, (chk, _) in enumerate(row_level):
                 parts.append(wide.select(F.lit(table).alias(table_col), F.lit(chk.name).alias(check_col),
                                          F.lit(chk.column).cast("string").alias(column_col),
@@ -194,10 +203,6 @@ def run_checks(spark: SparkSession, tables: dict[str, DataFrame], checks: Sequen
                 bad = check_unique_combination(df, chk.params["columns"])
             elif chk.kind == "accepted_values":
                 bad = check_accepted_values(df, chk.column, chk.params["values"])
-            elif chk.kind == "relationships":
-                bad = df.where(F.col(chk.column).isNotNull()).join(
-                    broadcast_if_small(chk.params["parent"].select(F.col(chk.params["field"]).alias("_pk"))),
-                    F.col(chk.column) == F.col("_pk"), "left_anti")
             elif chk.kind == "not_empty":
                 parts.append(has_rows(df).select(
                     F.lit(table).alias(table_col), F.lit("row_count_greater_than_zero").alias(check_col),
