@@ -20,8 +20,10 @@ def pages_before_first_empty(pages: DataFrame, endpoint: str = "endpoint", page:
                              body: str = "body") -> DataFrame:
     """Pages that precede the first empty page of their endpoint; later pages are stale and ignored.
 
-    The first empty page per endpoint is a grouped minimum (combined map-side,
-    so a large endpoint is no hot spot), joined back on the endpoint.
+    A page counts as empty when its body holds no JSON array element (an
+    empty array, or text that is not a JSON array).  The first empty page per
+    endpoint is a grouped minimum (combined map-side, so a large endpoint is
+    no hot spot), joined back on the endpoint.
     """
     is_empty = F.coalesce(F.array_size(F.try_variant_get(F.try_parse_json(F.col(body)), "$", "array<variant>")),
                           F.lit(0)) == 0
