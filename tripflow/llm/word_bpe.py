@@ -52,7 +52,8 @@ class WordEncoder:
         for kind in "LN":
             pattern = pattern.replace(f"\\p{{{kind}}}", "".join(
                 c for c in map(chr, range(0x250)) if unicodedata.category(c)[0] == kind))
-        self.pattern = re.compile(pattern)
+        # Python's own \s also holds four separators that are no white space in Unicode.
+        self.pattern = re.compile(pattern.replace(r"\s", "\t-\r \x85\xa0"))
         self.library = Tokenizer.from_file(file)
         self.ids: dict[str, int] = model["vocab"]
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
