@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from tripflow.plans.api import feed_trips
 from tripflow.sources.paged_http import read_feed_pages
 
@@ -23,9 +25,17 @@ def row(n):
 
 def test_reads_until_first_empty_page(spark, scratch_dir):
     a = write_pages(scratch_dir, "a", [f"[{row(1)}]", f"[{row(2)}]", "[]", f"[{row(4)}]"])
-    b = write_pages(scratch_dir, "b", [f"[{row(5)},{row(6)}]"] + [f"[{row(7)}]"] * 9)
+    b = write_pages(scratch_dir, "b", [f"[{row(5)},{row(6)}]"] + [f"[{row(7)}]"] * 9 + ["[]"])
     pages = read_feed_pages(spark, [a, b], url="{endpoint}/{page}.json", wave=4, chunk=2)
     fetched = sorted((r["endpoint"][-1], r["page"]) for r in pages.collect())
     assert ("a", 4) not in fetched and ("a", 3) in fetched and ("b", 11) in fetched
     trips = feed_trips(pages)
     assert trips.count() == 2 + 2 + 9
+
+
+@pytest.mark.parametrize("bodies", [[f"[{row(1)}]", None, "[]"], [f"[{row(1)}]", "{broken", "[]"], [f"[{row(1)}]"] * 6],
+                         ids=["missing page", "broken page", "no end"])
+def test_incomplete_feeds_stop_the_job(spark, scratch_dir, bodies):
+    feed = write_pages(scratch_dir, "a", bodies)
+    with pytest.raises(ValueError):
+        read_feed_pages(spark, [feed], url="{endpoint}/{page}.json", wave=4, chunk=2, max_page=6 if len(bodies) == 6 else 99)

@@ -6,11 +6,13 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow.functions.columns import ntz_literal
 from tripflow.sinks import writers as W
 from tripflow.sinks.layouts import csv_to_parquet, land_raw, write_n_files
-from tripflow.sources.files import read_parquet_by_name, uncompressed_sizes
+from tripflow.sources.files import read_csv_tolerant, read_csv_typed, read_parquet_by_name, uncompressed_sizes
+from tripflow.sources.monthly import read_monthly_files
 
 
 @pytest.fixture()
@@ -153,16 +155,6 @@ def test_typed_csv_binds_by_name(spark, scratch_dir):
     assert tuple(rows[0]) == (7, 2.5, dt.datetime(2024, 3, 10, 2, 30)) and tuple(rows[1]) == (None, None, None)
 
 
-def test_parquet_by_name_reads_footers_on_executors(spark, scratch_dir):
-    a, b = os.path.join(scratch_dir, "a"), os.path.join(scratch_dir, "b")
-    spark.createDataFrame([(1, 5), (3, 4)], "x bigint, y bigint").repartition(3).write.parquet(a)
-    spark.createDataFrame([(2.5,)], "x double").write.parquet(b)
-    files = [os.path.join(d, f) for d in (a, b) for f in os.listdir(d) if f.endswith(".parquet")]
-    here = read_parquet_by_name(spark, files, order=["x", "y"], distributed_from=1000)
-    there = read_parquet_by_name(spark, files, order=["x", "y"], distributed_from=0)
-    assert sorted(map(tuple, here.collect())) == sorted(map(tuple, there.collect())) == [(1.0, 5), (2.5, None), (3.0, 4)]
-
-
 def test_replace_range_fills_a_new_partition_directly(spark, namespace):
     table = f"{namespace}.staged"
     def trips(times):
@@ -174,3 +166,61 @@ def test_replace_range_fills_a_new_partition_directly(spark, namespace):
                     [dt.date(2024, 3, 11)])
     got = sorted(r[0].isoformat() for r in spark.table(table).select("ts").collect())
     assert got == ["2024-03-10T05:00:00", "2024-03-11T07:00:00", "2024-03-11T08:00:00"]
+
+
+def test_appends_keep_columns_in_either_order(spark, namespace):
+    one = spark.createDataFrame([(1, "a")], "n bigint, x string")
+    two = spark.createDataFrame([(2, 0.5)], "n bigint, y double")
+    rows = []
+    for order in ((one, two), (two, one)):
+        table = f"{namespace}.appended_{len(rows)}"
+        for df in order:
+            W.append_table(df, table)
+        rows.append(sorted(spark.table(table).select("n", "x", "y").collect()))
+    assert rows[0] == rows[1] == [(1, "a", None), (2, None, 0.5)]
+    with pytest.raises(TypeError):
+        W.append_table(spark.createDataFrame([(1.5,)], "n double"), table)
+
+
+def test_replace_by_key_refuses_other_layouts(spark, namespace):
+    W.create_table_as(spark.createDataFrame([(1, "f1"), (2, "f2")], "v int, f string"), f"{namespace}.flat")
+    with pytest.raises(ValueError):
+        W.replace_by_key(spark.createDataFrame([(7, "f1")], "v int, f string"), f"{namespace}.flat", "f")
+
+
+def test_files_do_not_multiply_with_tasks(spark, namespace):
+    rows = spark.range(20_000).selectExpr("id", "cast(id % 5 as int) as part")
+    W.create_table_as(rows.repartition(32), f"{namespace}.few_files", partition_by=["part"])
+    assert len(spark.table(f"{namespace}.few_files").inputFiles()) <= 10
+
+
+def test_landed_rows_read_back_unchanged(spark, scratch_dir):
+    name = "fhv_tripdata_2024-01.parquet"
+    raw = spark.createDataFrame([(" B1 ", name), ("", name), (None, name), ("x,y", name)], "base string, source_file string")
+    counts = land_raw(raw, f"{scratch_dir}/landed")
+    # Spark's reader takes an empty text for a null unless it is given another name.
+    back = (spark.read.option("header", True).option("emptyValue", "<empty>").csv(f"{scratch_dir}/landed")
+            .replace("<empty>", "").select("base", "source_file"))
+    assert counts.first()["row_count"] == 4
+    assert sorted(map(str, back.collect())) == sorted(map(str, raw.collect()))
+
+
+def test_csv_columns_are_bound_by_name(spark, scratch_dir):
+    for i, text in enumerate(("a,b\n1,x\n2,y,z\nq,w\n", "b,a\nx,3\n")):
+        with open(f"{scratch_dir}/{i}.csv", "w") as file:
+            file.write(text)
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType())])
+    rows = read_csv_tolerant(spark, [f"{scratch_dir}/{i}.csv" for i in range(2)], schema).select("a", "b").collect()
+    assert sorted(map(tuple, rows)) == [(1, "x"), (3, "x")]
+    with open(f"{scratch_dir}/2.csv", "w") as file:
+        file.write("a,b\n1.5,x\n")
+    with pytest.raises(Exception, match="no whole number"):
+        read_csv_typed(spark, f"{scratch_dir}/2.csv", schema).collect()
+
+
+def test_monthly_files_with_drifting_types(spark, scratch_dir):
+    for month, kind in ((1, "bigint"), (2, "double")):
+        (spark.sql(f"select cast({month} as {kind}) as passenger_count, 1L as VendorID").coalesce(1).write
+         .parquet(f"{scratch_dir}/yellow_tripdata_2024-0{month}.parquet"))
+    rows = read_monthly_files(spark, scratch_dir, "2024-01-01", "2024-02-01")
+    assert dict(rows.dtypes)["passenger_count"] == "double" and rows.count() == 2

@@ -21,7 +21,7 @@ from tripflow.quality.checks import (Check, assert_checks_pass, check_non_negati
                                      check_positive, run_checks)
 from tripflow.session import checkpointed, fresh_namespace
 from tripflow.sinks.writers import append_table, create_table_as, ensure_namespace, replace_range
-from tripflow.sources.monthly import select_monthly
+from tripflow.sources.monthly import select_monthly, raw_trip_table
 from tripflow.sources.tables import read_table
 
 INTERVAL_KEY = ("pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id",
@@ -144,11 +144,13 @@ def run_backfill(raw_by_service: Mapping[str, DataFrame], payment_lookup: DataFr
     """Run one backfill of ``[start, end)`` and return the daily report's rows afterwards."""
     spark = payment_lookup.sparkSession
     ensure_namespace(spark, tables.namespace, location)
-    append_table(with_raw_partition(select_monthly(raw_by_service, start, end, services)), tables.raw,
+    append_table(with_raw_partition(raw_trip_table(select_monthly(raw_by_service, start, end, services))), tables.raw,
                  partition_by=[RAW_PARTITION])
     create_table_as(payment_lookup, tables.lookup)
     lookup = spark.table(tables.lookup)
-    staged_new = interval_trips(spark.table(tables.raw), lookup, start, end)
+    staged_new = checkpointed(interval_trips(spark.table(tables.raw), lookup, start, end))
+    # The new rows are checked before they replace any others.
+    assert_checks_pass(backfill_checks(lookup, staged_new, daily_payment_report(staged_new, start, end)))
     days = days_between(start, end)
     replace_range(staged_new.withColumn("pickup_date", F.to_date("pickup_datetime")), tables.staged,
                   "pickup_datetime", ntz_literal(_as_datetime(start)), ntz_literal(_as_datetime(end)),
@@ -157,10 +159,7 @@ def run_backfill(raw_by_service: Mapping[str, DataFrame], payment_lookup: DataFr
     lo, hi = whole_days(start, end)
     replace_range(report_new, tables.report, "trip_date", F.lit(lo.date()), F.lit(hi.date()),
                   "trip_date", days)
-    staged = spark.table(tables.staged).select(*STAGED_COLUMNS)
-    report = spark.table(tables.report).select(*REPORT_COLUMNS)
-    assert_checks_pass(backfill_checks(lookup, staged, report))
-    return report
+    return spark.table(tables.report).select(*REPORT_COLUMNS)
 
 
 # ------------------------------------------------------------- table jobs

@@ -105,7 +105,9 @@ def high_water_mark(spark: SparkSession, table: str):
         spark.conf.set("spark.sql.optimizer.metadataOnly", previous)
     if top is None:
         return None
-    return facts.where(F.col(FACT_PARTITION) == F.lit(top)).agg(F.max("pickup_datetime")).first()[0]
+    latest = facts.where(F.col(FACT_PARTITION) == F.lit(top)).agg(F.max("pickup_datetime")).first()[0]
+    # The newest month may exist without rows; then the others decide.
+    return latest or facts.agg(F.max("pickup_datetime")).first()[0]
 
 
 def load_facts_incremental(new_facts: DataFrame, table: str, mark=None, mark_known: bool = False):
@@ -145,18 +147,16 @@ def backfill_facts_by_month(raw: Mapping[str, DataFrame], zones: DataFrame, paym
     """Load the fact table file month by file month, in order, with the incremental rule.
 
     Each month's batch is staged, keyed, deduplicated and enriched on its own
-    and merged before the next one is read.  The batch plan is built once with
-    the file month as an extra grouping column; each month selects its slice,
-    and the filter is pushed below the deduplication to the scan.
+    and merged before the next one is read.  Each load's scan is filtered to
+    that month's files.
     """
     spark = zones.sparkSession
     months = month_range(first, last)
-    by_batch = facts_by_file_month(raw, zones, payment_types, months)
     mark = high_water_mark(spark, table)
     for y, m in months:
         if mark is not None and not _has_pickup_after(raw, [(y, m)], mark):
             continue  # nothing in this batch can pass the mark
-        batch = by_batch.where(F.col("_batch") == f"{y:04d}-{m:02d}").drop("_batch")
+        batch = facts_of_files(raw, zones, payment_types, [(y, m)])
         # Each load returns the raised mark, so the table is not re-read for it.
         mark = load_facts_incremental(batch, table, mark, mark_known=True)
     return spark.table(table).select(*FACT_COLUMNS)

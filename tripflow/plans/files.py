@@ -57,8 +57,6 @@ def rewrite_as_n_files_query(spark: SparkSession, tables_dir: str, n: int = 4) -
 def land_raw_trip_files_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the three services' raw rows under service/year/month folders; rows per file month."""
     root = work_dir(spark, "landing")
-    counts = [land_raw(read_table(spark, tables_dir, f"{s}_trips"), root) for s in ("yellow", "green", "fhv")]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.select("service", F.col("year").cast("int"), F.col("month").cast("int"), "row_count")
+    for service in ("yellow", "green", "fhv"):
+        landed = land_raw(read_table(spark, tables_dir, f"{service}_trips"), root)
+    return landed.select("service", F.col("year").cast("int"), F.col("month").cast("int"), "row_count")

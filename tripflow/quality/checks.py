@@ -175,28 +175,38 @@ def run_checks(spark: SparkSession, tables: dict[str, DataFrame], checks: Sequen
     Callers should pass materialised tables (written or checkpointed) when a
     table feeds several checks.
     """
-    parts: list[DataFrame] = []
-    by_table: dict[str, list[Check]] = {}
+    # Tables given as one DataFrame are checked together; a check declared for several of them runs once.
+    groups: dict[int, dict[tuple, tuple[Check, list[str]]]] = {}
     for check in checks:
-        by_table.setdefault(check.table, []).append(check)
-    for table, group in by_table.items():
-        df = tables[table]
-        row_level = [(chk, _row_level_condition(chk)) for chk in group if _row_level_condition(chk) is not None]
+        same = (check.kind, check.column, *(id(v) if isinstance(v, DataFrame) else str(v) for v in check.params.values()))
+        groups.setdefault(id(tables[check.table]), {}).setdefault(same, (check, []))[1].append(check.table)
+
+    def report(counts: DataFrame, columns: Sequence[tuple[str, Check, list[str]]]) -> DataFrame:
+        """Turn one row of counts into a row for each check, so that one scan serves all of them."""
+        return counts.select(F.inline(F.array(*[
+            F.struct(F.lit(table).alias(table_col), F.lit(label).alias(check_col),
+                     F.lit(chk.column).cast("string").alias(column_col), F.col(count).cast("bigint").alias("failures"))
+            for count, chk, names in columns for table in names
+            for label in ["row_count_greater_than_zero" if chk.kind == "not_empty" else chk.name]])))
+
+    parts: list[DataFrame] = []
+    for group in groups.values():
+        declared = list(group.values())
+        df = tables[declared[0][1][0]]
+        row_level = [(chk, names, _row_level_condition(chk)) for chk, names in declared
+                     if _row_level_condition(chk) is not None]
         # Relationship checks join the parent's distinct keys (broadcast when small) and count
         # orphans in the same pass as the row-level checks.
         joined = df
-        for i, chk in enumerate([c for c in group if c.kind == "relationships"]):
+        for i, (chk, names) in enumerate([x for x in declared if x[0].kind == "relationships"]):
             keys = broadcast_if_small(chk.params["parent"].select(F.col(chk.params["field"]).alias(f"_rk{i}"))
                                       .distinct())
             joined = joined.join(keys, joined[chk.column] == keys[f"_rk{i}"], "left")
-            row_level.append((chk, F.col(chk.column).isNotNull() & F.col(f"_rk{i}").isNull()))
+            row_level.append((chk, names, F.col(chk.column).isNotNull() & F.col(f"_rk{i}").isNull()))
         if row_level:
-            wide = joined.agg(*[F.count_if(cond).alias(f"_c{i}") for i, (chk, cond) in enumerate(row_level)])
-            for i, (chk, _) in enumerate(row_level):
-                parts.append(wide.select(F.lit(table).alias(table_col), F.lit(chk.name).alias(check_col),
-                                         F.lit(chk.column).cast("string").alias(column_col),
-                                         F.col(f"_c{i}").cast("bigint").alias("failures")))
-        for chk in group:
+            wide = joined.agg(*[F.count_if(cond).alias(f"_c{i}") for i, (_, _, cond) in enumerate(row_level)])
+            parts.append(report(wide, [(f"_c{i}", chk, names) for i, (chk, names, _) in enumerate(row_level)]))
+        for chk, names in declared:
             if chk.kind == "unique":
                 bad = check_unique(df, chk.column)
             elif chk.kind == "unique_combination":
@@ -204,16 +214,11 @@ def run_checks(spark: SparkSession, tables: dict[str, DataFrame], checks: Sequen
             elif chk.kind == "accepted_values":
                 bad = check_accepted_values(df, chk.column, chk.params["values"])
             elif chk.kind == "not_empty":
-                parts.append(has_rows(df).select(
-                    F.lit(table).alias(table_col), F.lit("row_count_greater_than_zero").alias(check_col),
-                    F.lit(None).cast("string").alias(column_col),
-                    (F.lit(1) - F.col("value")).cast("bigint").alias("failures")))
+                parts.append(report(has_rows(df).select((F.lit(1) - F.col("value")).alias("_n")), [("_n", chk, names)]))
                 continue
             else:
                 continue
-            parts.append(bad.agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(table).alias(table_col), F.lit(chk.name).alias(check_col),
-                F.lit(chk.column).cast("string").alias(column_col), F.col("failures").cast("bigint")))
+            parts.append(report(bad.agg(F.count(F.lit(1)).alias("_n")), [("_n", chk, names)]))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)

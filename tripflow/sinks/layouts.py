@@ -23,13 +23,15 @@ def land_raw(raw: DataFrame, root: str, file_col: str = "source_file", compressi
     """Write raw rows unchanged as CSV under ``root/service=/year=/month=`` of the file that delivered them.
 
     Service, year and month come from the file name, so late rows stay with
-    their file.  Files get the codec's extension (``.csv.gz``).  Returns rows
-    landed per (service, year, month), counted from the file-name column alone.
+    their file.  Files get the codec's extension (``.csv.gz``).  Returns the rows
+    of each (service, year, month) below ``root``, counted from the landed files.
     """
     tagged = with_file_month(raw, F.col(file_col))
     (tagged.write.mode("append").option("header", True).option("compression", compression)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .partitionBy("service", "year", "month").csv(root))
-    return (tagged.groupBy("service", "year", "month").agg(F.count(F.lit(1)).alias("row_count")))
+    return (raw.sparkSession.read.option("header", True).csv(root)
+            .groupBy("service", "year", "month").agg(F.count(F.lit(1)).alias("row_count")))
 
 
 def converted_months(spark: SparkSession, root: str) -> DataFrame:
@@ -53,9 +55,12 @@ def csv_to_parquet(spark: SparkSession, sources: Mapping[str, Sequence[str]], sc
     done_rows = [tuple(r) for r in converted_months(spark, root).collect()]
     done = spark.createDataFrame(done_rows, "service string, year int, month int")
     for service, paths in sources.items():
+        # Files of finished months are not opened.
+        paths = [p for p in paths if not any(f"{s}_tripdata_{y:04d}-{m:02d}" in p for s, y, m in done_rows)]
+        if not paths:
+            continue
         rows = read_csv_tolerant(spark, paths, schemas[service])
-        rows = with_file_month(rows, F.regexp_extract(F.col("_metadata.file_path"), FILE_NAME_PATTERN, 0))
-        new = rows.join(F.broadcast(done), ["service", "year", "month"], "left_anti")
+        new = with_file_month(rows, F.regexp_extract(F.col("_file"), FILE_NAME_PATTERN, 0)).drop("_file")
         new.write.mode("append").partitionBy("service", "year", "month").parquet(root)
     if list_files(spark, root).limit(1).count() == 0:
         return spark.createDataFrame([], "service string, year int, month int, row_count bigint")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.session import checkpointed
+from tripflow.sources.monthly import wider_type
 
 
 def quote(name: str) -> str:
@@ -41,6 +42,10 @@ def create_table_as(df: DataFrame, table: str, partition_by: Sequence[str] = (),
     ``cluster_by`` sorts rows within each written file so Parquet row-group
     statistics can skip data on those columns.
     """
+    if partition_by:
+        # Gathers each partition's rows in few tasks and splits large partitions, so
+        # the number of files follows the data and not the number of tasks.
+        df = df.hint("rebalance", *partition_by)
     if cluster_by:
         df = df.sortWithinPartitions(*partition_by, *cluster_by)
     # saveAsTable in overwrite mode drops and recreates the table, so every
@@ -65,10 +70,20 @@ def create_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def append_table(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
-    """Add rows; the first write creates the table.  A rerun adds the rows again."""
+    """Add rows; the first write creates the table.  A rerun adds the rows again.
+
+    New columns are added to the table, absent ones are null.  A column whose
+    type is wider than the table's raises TypeError, as its values might not fit.
+    """
     spark = df.sparkSession
     if table_exists(spark, table):
-        df.select(*spark.table(table).columns).write.insertInto(table)
+        held = {f.name.lower(): f.dataType for f in spark.table(table).schema.fields}
+        for f in df.schema.fields:
+            kind = held.get(f.name.lower(), f.dataType)
+            if kind != f.dataType and wider_type(kind, f.dataType) != kind:
+                raise TypeError(f"{f.name} is {f.dataType.simpleString()}, but {kind.simpleString()} in {table}")
+        add_new_columns(spark, table, df)
+        align_to(df, table).write.insertInto(table)
     else:
         writer = df.write.format("parquet").mode("append")
         if partition_by:
@@ -245,8 +260,11 @@ def replace_by_key(batch: DataFrame, table: str, key: str) -> None:
     """Delete every row whose ``key`` occurs in the batch, then insert the batch.
 
     The table must be partitioned by ``key`` so that the delete is a partition
-    overwrite; repeated keys in the target are all removed.
+    overwrite; repeated keys in the target are all removed.  Raises ValueError
+    for any other layout, where an overwrite would take rows of other keys.
     """
+    if partition_columns(batch.sparkSession, table) != [key]:
+        raise ValueError(f"{table} is not partitioned by {key} alone")
     overwrite_partitions(batch, table)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from tripflow.sources.monthly import concat_by_name
+from tripflow.sources.monthly import concat_by_name, scans_by_schema
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -38,7 +38,9 @@ def read_csv_typed(spark: SparkSession, paths: str | Sequence[str], schema: T.St
         if isinstance(f.dataType, T.TimestampNTZType):
             value = F.to_timestamp_ntz(text, F.lit(timestamp_format))
         elif isinstance(f.dataType, (T.LongType, T.IntegerType)):
-            value = text.cast(T.DecimalType(38, 0)).cast(f.dataType)
+            number = text.cast(T.DecimalType(38, 10))
+            value = F.when(text.isNull() | (number == F.floor(number)), number.cast(f.dataType)).otherwise(
+                F.raise_error(F.concat(F.lit(f"{f.name} is no whole number: "), text)).cast(f.dataType))
         else:
             value = text.cast(f.dataType)
         out.append(value.alias(f.name))
@@ -52,13 +54,34 @@ def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str], sampling_
 
 
 def read_csv_tolerant(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> DataFrame:
-    """CSV with a header and declared types; lines that do not parse are dropped.
+    """CSV bound to the declared columns by header name; lines that do not parse are dropped.
 
-    Count the rows only after writing them out: with dropped lines a direct
-    ``count()`` can include lines that a full read would drop.
+    Files may order their columns differently: files with equal headers are one
+    scan.  A line is dropped if it has more or fewer fields than the header or
+    a value that does not fit its type.  A declared column that a file lacks is null.
     """
-    return (spark.read.schema(schema).option("header", True).option("mode", "DROPMALFORMED")
-            .option("timestampNTZFormat", TIMESTAMP_FORMAT).csv(_paths(paths)))
+    groups: dict[str, list[str]] = {}
+    for path in _paths(paths):
+        header = spark.read.text(path).first()  # one line of each file
+        groups.setdefault(header[0] if header else "", []).append(path)
+    frames = []
+    for group in groups.values():
+        raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(group)
+        names = {c.lower(): c for c in raw.columns}
+        # One more column than the header keeps the text of a line with another number of fields.
+        text = T.StructType([T.StructField(c, T.StringType()) for c in (*raw.columns, "_broken")])
+        lines = (spark.read.schema(text).option("header", True).option("enforceSchema", True)
+                 .option("columnNameOfCorruptRecord", "_broken").csv(group))
+        fields = {f.name: F.nullif(F.col(f"`{names[f.name.lower()]}`"), F.lit("")) if f.name.lower() in names
+                  else F.lit(None).cast("string") for f in schema.fields}
+        values = {f.name: F.try_to_timestamp(fields[f.name], F.lit(TIMESTAMP_FORMAT)).cast(f.dataType)
+                  if isinstance(f.dataType, T.TimestampType) else fields[f.name].try_cast(f.dataType) for f in schema.fields}
+        sound = F.col("_broken").isNull()
+        for name, value in values.items():
+            sound = sound & (fields[name].isNull() | value.isNotNull())
+        frames.append(lines.where(sound).select(*[v.alias(n) for n, v in values.items()],
+                                                F.col("_metadata.file_path").alias("_file")))
+    return concat_by_name(frames)
 
 
 def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -102,57 +125,15 @@ def uncompressed_sizes(spark: SparkSession, paths: str | Sequence[str]) -> DataF
                     "uncompressed_bytes"))
 
 
-def _footer_schemas(batches):
-    """mapInPandas body: the Arrow schema text of each Parquet file's footer (executor side)."""
-    import pandas as pd
-    import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
-
-    def open_schema(path: str) -> str:
-        if path.startswith("file:"):
-            fs, rel = pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
-        elif "://" in path:
-            fs, rel = pafs.FileSystem.from_uri(path)
-        else:
-            fs, rel = pafs.LocalFileSystem(), path
-        with fs.open_input_file(rel) as handle:
-            return pq.read_schema(handle).remove_metadata().to_string(show_field_metadata=False)
-
-    for batch in batches:
-        yield pd.DataFrame({"path": batch["path"], "schema": [open_schema(p) for p in batch["path"]]})
-
-
-def group_by_footer(spark: SparkSession, files: Sequence[str], distributed_from: int = 64) -> list[list[str]]:
-    """Files grouped by their Parquet footer schema.
-
-    Up to ``distributed_from`` files the footers are read on the driver; above
-    it the executors read them in parallel and only (path, schema text) pairs
-    come back, one short row per file.
-    """
-    if len(files) <= distributed_from:
-        groups: dict[str, list[str]] = {}
-        for path in files:
-            groups.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
-        return list(groups.values())
-    listing = spark.createDataFrame([(p,) for p in files], "path string")
-    tasks = max(1, min(len(files) // 16, spark.sparkContext.defaultParallelism * 4))
-    rows = (listing.repartition(tasks).mapInPandas(_footer_schemas, "path string, schema string")
-            .groupBy("schema").agg(F.collect_list("path").alias("paths")).collect())
-    return [sorted(r["paths"]) for r in rows]
-
-
 def read_parquet_by_name(spark: SparkSession, paths: str | Sequence[str],
-                         order: Sequence[str] | None = None, distributed_from: int = 64) -> DataFrame:
-    """Read Parquet files whose columns drift, binding columns by name.
+                         order: Sequence[str] | None = None) -> DataFrame:
+    """Read Parquet files or folders whose columns drift, binding columns by name.
 
-    Files are grouped by their footer schema (metadata only, read once per
-    file); each group is one multi-path scan; the groups are then unioned by
-    name.  A column missing from a file is null there and integer columns
-    stored as double in other files widen to double.
+    Paths are grouped by their schema; each group is one scan; the groups are
+    then unioned by name.  A column missing from a file is null there and
+    integer columns stored as double in other files widen to double.
     """
-    groups = group_by_footer(spark, _paths(paths), distributed_from)
-    frames = [spark.read.parquet(*group) for group in groups]
-    return concat_by_name(frames, order)
+    return concat_by_name(scans_by_schema(spark, _paths(paths)), order)
 
 
 def parquet_files(spark: SparkSession, root: str) -> list[str]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +17,29 @@ RAW_TRIP_COLUMNS = (
     "tolls_amount", "ehail_fee", "improvement_surcharge", "total_amount", "congestion_surcharge",
     "trip_type", "source_file")
 
+_TEXTS = ("taxi_type", "store_and_fwd_flag", "source_file")
+
+
+def raw_trip_table(trips: DataFrame) -> DataFrame:
+    """Trips with every column of the raw trip table, in types that suit all services.
+
+    Whichever service is loaded first, the table gets the same columns.
+    """
+    have = {c.lower() for c in trips.columns}
+
+    def column(name: str) -> Column:
+        if name in _TEXTS:
+            kind = "string"
+        elif name.endswith("datetime"):
+            kind = "timestamp_ntz"
+        elif name in ("VendorID", "PULocationID", "DOLocationID"):
+            kind = "bigint"
+        else:
+            kind = "double"
+        return (F.col(name) if name.lower() in have else F.lit(None)).cast(kind).alias(name)
+
+    return trips.select(*map(column, RAW_TRIP_COLUMNS))
+
 
 def _month_start(value: str | dt.date | dt.datetime) -> dt.date:
     if isinstance(value, str):
@@ -47,7 +70,8 @@ def monthly_file_names(service: str, start, end, suffix: str = ".parquet") -> li
 _NUMERIC_RANK = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 3, T.LongType: 4, T.FloatType: 5, T.DoubleType: 6}
 
 
-def _wider(a: T.DataType, b: T.DataType) -> T.DataType:
+def wider_type(a: T.DataType, b: T.DataType) -> T.DataType:
+    """The type that holds the values of both; TypeError if there is none."""
     if a == b:
         return a
     ra, rb = _NUMERIC_RANK.get(type(a)), _NUMERIC_RANK.get(type(b))
@@ -65,7 +89,7 @@ def common_schema(frames: Sequence[DataFrame]) -> dict[str, T.DataType]:
     out: dict[str, T.DataType] = {}
     for df in frames:
         for f in df.schema.fields:
-            out[f.name] = _wider(out[f.name], f.dataType) if f.name in out else f.dataType
+            out[f.name] = wider_type(out[f.name], f.dataType) if f.name in out else f.dataType
     return out
 
 
@@ -100,17 +124,26 @@ def select_monthly(raw_by_service: Mapping[str, DataFrame], start, end,
     return concat_by_name(frames, order)
 
 
+def scans_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    """One scan for each distinct schema of the given Parquet files or folders, read by Spark at any address."""
+    groups: dict[str, list[str]] = {}
+    for path in paths:
+        groups.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+    return [spark.read.parquet(*group) for group in groups.values()]
+
+
 def read_monthly_files(spark: SparkSession, root: str, start, end, services: Sequence[str] = ("yellow",),
                        suffix: str = ".parquet") -> DataFrame:
     """Read the monthly Parquet files ``{root}/{service}_tripdata_{yyyy}-{mm}.parquet`` of a range.
 
-    One multi-path read per service; the file name becomes ``source_file``.
+    Column types may differ between files: each file's schema is read, files with
+    equal schemas are one scan, and the scans are combined by name.  The file name
+    becomes ``source_file``.
     """
     frames = []
     for service in services:
         paths = [f"{root.rstrip('/')}/{name}" for name in monthly_file_names(service, start, end, suffix)]
-        df = spark.read.parquet(*paths)
-        frames.append(df.withColumn("source_file", F.col("_metadata.file_name"))
-                      .withColumn("taxi_type", F.lit(service)))
+        frames += [df.withColumn("source_file", F.col("_metadata.file_name")).withColumn("taxi_type", F.lit(service))
+                   for df in scans_by_schema(spark, paths)]
     order = [c for c in RAW_TRIP_COLUMNS if c in common_schema(frames)]
     return concat_by_name(frames, order)

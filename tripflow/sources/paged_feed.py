@@ -10,28 +10,43 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.operators.joins import broadcast_if_small
+from tripflow.session import checkpointed
+
+# Whole numbers by meaning; every other number of the feed is a double, even if all its values are whole.
+WHOLE_NUMBERS = ("passenger_count",)
+
+
+def _elements(body: str) -> Column:
+    """Number of elements of a page's JSON array; null if the page is missing or no array."""
+    return F.array_size(F.try_variant_get(F.try_parse_json(F.col(body)), "$", "array<variant>"))
+
+
+def first_ends(pages: DataFrame, endpoint: str = "endpoint", page: str = "page", body: str = "body") -> DataFrame:
+    """Per endpoint its first empty page and its first broken one (missing or no JSON array), null if none."""
+    sized = pages.select(endpoint, page, _elements(body).alias("_size"))
+    return sized.groupBy(endpoint).agg(F.min(F.when(F.col("_size") == 0, F.col(page))).alias("empty"),
+                                       F.min(F.when(F.col("_size").isNull(), F.col(page))).alias("broken"))
 
 
 def pages_before_first_empty(pages: DataFrame, endpoint: str = "endpoint", page: str = "page",
                              body: str = "body") -> DataFrame:
     """Pages that precede the first empty page of their endpoint; later pages are stale and ignored.
 
-    A page counts as empty when its body holds no JSON array element (an
-    empty array, or text that is not a JSON array).  The first empty page per
-    endpoint is a grouped minimum (combined map-side, so a large endpoint is
-    no hot spot), joined back on the endpoint.
+    Only an empty JSON array ends an endpoint.  A page before it that is no
+    array stops the job.  The first empty page per endpoint is a grouped
+    minimum (combined map-side, so a large endpoint is no hot spot), joined
+    back on the endpoint.
     """
-    is_empty = F.coalesce(F.array_size(F.try_variant_get(F.try_parse_json(F.col(body)), "$", "array<variant>")),
-                          F.lit(0)) == 0
-    flagged = pages.withColumn("_empty", is_empty)
-    first_empty = (flagged.where("_empty").groupBy(endpoint).agg(F.min(page).alias("_first_empty")))
-    joined = flagged.join(broadcast_if_small(first_empty), endpoint, "left")
-    return (joined.where(F.col("_first_empty").isNull() | (F.col(page) < F.col("_first_empty")))
-            .select(*pages.columns))
+    ends = first_ends(pages, endpoint, page, body).select(endpoint, "empty", "broken")
+    joined = pages.join(broadcast_if_small(ends), endpoint, "left")
+    sound = F.when(F.col("broken").isNull() | (F.col("broken") > F.col("empty")), F.lit(True)).otherwise(F.raise_error(
+        F.concat(F.lit("page is no JSON array: "), F.col(endpoint), F.lit(" "), F.col("broken").cast("string"))).cast("boolean"))
+    before = F.col("empty").isNull() | (F.col(page) < F.col("empty"))
+    return joined.where(before & sound).select(*pages.columns)
 
 
 def snake_case(name: str) -> str:
@@ -76,7 +91,7 @@ def _target_type(name: str, kind: str) -> str | None:
     if kind == "VOID":
         return None
     if kind in ("BIGINT", "INT", "SMALLINT", "TINYINT"):
-        return "bigint"
+        return "bigint" if snake_case(name) in WHOLE_NUMBERS else "double"
     if kind in ("DOUBLE", "FLOAT") or kind.startswith("DECIMAL"):
         return "double"
     if kind == "BOOLEAN":
@@ -91,13 +106,14 @@ def feed_objects(pages: DataFrame, body: str = "body") -> DataFrame:
     distributed aggregate; only that schema text reaches the driver.  Text
     fields named like date-times are parsed as wall-clock timestamps.
     """
+    # Parsed once; the schema, the field order and the rows come from the checkpoint.
     texts = pages.select(F.explode(F.from_json(F.col(body), "array<string>")).alias("_text"))
-    objects = texts.select(F.parse_json("_text").alias("_obj"))
+    objects = checkpointed(texts.select(F.parse_json("_text").alias("_obj"), F.json_object_keys("_text").alias("_keys")))
     schema_text = objects.agg(F.schema_of_variant_agg("_obj")).first()[0]
     if not schema_text or not schema_text.startswith("OBJECT"):
         return objects.select()
     # Field order: where each field first appears within an object (one small grouped result).
-    positions = (texts.select(F.posexplode(F.json_object_keys("_text")).alias("pos", "key"))
+    positions = (objects.select(F.posexplode("_keys").alias("pos", "key"))
                  .groupBy("key").agg(F.min("pos").alias("pos")).collect())
     order = {r["key"]: (r["pos"], r["key"]) for r in positions}
     fields = [(n, k) for n, k in _object_fields(schema_text) if _target_type(n, k)]

@@ -6,12 +6,12 @@ Spark read whose partitions are (endpoint, page range) chunks fetched by the
 executors; a chunk stops at its first empty page.  After each wave the driver
 learns only which endpoints met an empty page (one small grouped result) and
 plans the next wave for the others.  Pages after an endpoint's first empty
-page are discarded downstream by ``pages_before_first_empty``.
+page are discarded downstream by ``pages_before_first_empty``.  A page that is
+missing or broken before that page, or an endpoint that never ends, is an error.
 """
 
 from __future__ import annotations
 
-import json
 import urllib.error
 import urllib.request
 from collections.abc import Iterator, Sequence
@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from tripflow.session import checkpointed
+from tripflow.session import work_dir
+from tripflow.sources.paged_feed import first_ends
 
 PAGE_SCHEMA = "endpoint string, page int, body string"
 DEFAULT_URL = "{endpoint}?page={page}"
@@ -32,26 +33,21 @@ class PageChunk(InputPartition):
         self.endpoint, self.first, self.last = endpoint, first, last
 
 
-def fetch(url: str, timeout: float = 60.0) -> str:
-    """The page body, or '[]' when the page does not exist."""
+def fetch(url: str, timeout: float = 60.0) -> str | None:
+    """The page body, or None when the page does not exist."""
     try:
         with urllib.request.urlopen(url, timeout=timeout) as response:
             return response.read().decode("utf-8")
-    except urllib.error.HTTPError as err:
-        if err.code == 404:
-            return "[]"
-        raise
     except (FileNotFoundError, urllib.error.URLError) as err:
-        if isinstance(err, FileNotFoundError) or isinstance(getattr(err, "reason", None), FileNotFoundError):
-            return "[]"
+        missing = isinstance(err, FileNotFoundError) or isinstance(getattr(err, "reason", None), FileNotFoundError)
+        if missing or getattr(err, "code", None) == 404:
+            return None
         raise
 
 
-def is_empty_page(body: str) -> bool:
-    try:
-        return len(json.loads(body)) == 0
-    except ValueError:
-        return False
+def ends_chunk(body: str | None) -> bool:
+    """Whether later pages of a chunk needn't be fetched: this one is missing or an empty array."""
+    return body is None or body.strip().replace(" ", "") == "[]"
 
 
 class PagedFeedReader(DataSourceReader):
@@ -70,7 +66,7 @@ class PagedFeedReader(DataSourceReader):
         for page in range(partition.first, partition.last + 1):
             body = fetch(self.url.format(endpoint=partition.endpoint, page=page))
             yield (partition.endpoint, page, body)
-            if is_empty_page(body):
+            if ends_chunk(body):
                 return
 
 
@@ -92,24 +88,28 @@ def read_feed_pages(spark: SparkSession, endpoints: Sequence[str], url: str = DE
                     chunk: int = 8, max_page: int = 100_000) -> DataFrame:
     """Fetch every endpoint's pages up to and including its first empty page.
 
-    Each wave's pages are checkpointed, so pages are fetched once even though
-    later steps read them again.
+    Each wave is appended to one table in the shared folder, so pages are
+    fetched once even though later steps read them again.  Raises ValueError
+    if a page before the first empty one is missing or no JSON array, or if an
+    endpoint is still active at ``max_page``.
     """
     spark.dataSource.register(PagedFeedSource)
-    active, first, waves = list(endpoints), 1, []
-    while active and first <= max_page:
+    active, first, table = list(endpoints), 1, work_dir(spark, "feed-pages")
+    spark.createDataFrame([], PAGE_SCHEMA).write.parquet(table)
+    while active:
+        if first > max_page:
+            raise ValueError(f"no empty page among the first {max_page} of: {active[:5]}")
         last = min(first + wave - 1, max_page)
-        pages = (spark.read.format("paged_json").option("endpoints", "\n".join(active))
-                 .option("first", str(first)).option("last", str(last)).option("chunk", str(chunk))
-                 .option("url", url).load())
-        pages = checkpointed(pages)
-        empty = F.coalesce(F.array_size(F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")),
-                           F.lit(0)) == 0
-        finished = {r[0] for r in pages.where(empty).select("endpoint").distinct().collect()}
-        waves.append(pages)
+        (spark.read.format("paged_json").option("endpoints", "\n".join(active))
+         .option("first", str(first)).option("last", str(last)).option("chunk", str(chunk))
+         .option("url", url).load().write.mode("append").parquet(table))
+        # One small row for each endpoint.
+        ends = first_ends(spark.read.schema(PAGE_SCHEMA).parquet(table).where(F.col("page") >= first)).collect()
+        broken = [(r["endpoint"], r["broken"]) for r in ends
+                  if r["broken"] is not None and (r["empty"] is None or r["broken"] < r["empty"])]
+        if broken:
+            raise ValueError(f"pages missing or not a JSON array: {broken[:5]}")
+        finished = {r["endpoint"] for r in ends if r["empty"] is not None}
         active = [e for e in active if e not in finished]
         first = last + 1
-    result = waves[0]
-    for w in waves[1:]:
-        result = result.unionByName(w)
-    return result
+    return spark.read.schema(PAGE_SCHEMA).parquet(table)

@@ -34,7 +34,7 @@ def decode_fields(value: Column) -> dict[str, Column]:
     ts_kind = _kind(F.variant_get(v, "$.event_timestamp", "variant"))
     ts_is_number = ts_kind.isin(*_NUMBER_KINDS) | ts_kind.startswith("DECIMAL")
     ts_ms = F.when(parsed & ts_is_number,
-                   F.try_variant_get(v, "$.event_timestamp", "decimal(38,6)").try_cast("bigint"))
+                   F.try_variant_get(v, "$.event_timestamp", "decimal(38,18)").try_cast("bigint"))
     td_kind = _kind(F.variant_get(v, "$.test_data", "variant"))
     td_long = F.try_variant_get(v, "$.test_data", "bigint")
     td_ok = td_kind.isin(*_INTEGER_KINDS) & td_long.between(INT_MIN, INT_MAX)
@@ -147,6 +147,10 @@ def stream_events(messages: DataFrame, sink: Callable[[DataFrame], None], checkp
     return writer.start()
 
 
+# Times with all their microseconds; Spark's default formats stop at milliseconds.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def to_messages(df: DataFrame) -> DataFrame:
     """Rows as keyless UTF-8 JSON messages: (key binary null, value string).
 
@@ -154,7 +158,7 @@ def to_messages(df: DataFrame) -> DataFrame:
     timestamps become text that parses back to the same wall-clock value.
     """
     return df.select(F.lit(None).cast("binary").alias("key"),
-                     F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("value"))
+                     F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), EXACT_TIMES).alias("value"))
 
 
 def publish_json(df: DataFrame, topic: str | None = None, servers: str | None = None,
