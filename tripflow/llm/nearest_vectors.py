@@ -78,13 +78,20 @@ class CodeIndex:
             while ranked < reach:
                 needed = self._radius(scores, length)
                 if needed <= ranked:
-                    return at, scores
+                    return self._exact(at, scores, vector)
                 # A first look at few codes may show that a small radius will do.
                 radius = min(reach, needed, ranked + 4 if len(scores) > self.most else reach)
                 near = np.flatnonzero((away > ranked) & (away <= radius))
                 at, ranked = np.r_[at, near], radius
-                scores = np.r_[scores, (self.vectors[near] * vector).sum(axis=1)]
-        return at, scores
+                scores = np.r_[scores, self.vectors[near] @ vector]
+        return self._exact(at, scores, vector)
+
+    def _exact(self, at: np.ndarray, scores: np.ndarray, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The best candidates with scores that are equal for equal vectors, which matrix products don't ensure."""
+        if len(scores) > self.most:
+            last = np.partition(scores, -self.most - 1)[-self.most - 1]
+            at = at[scores >= last - 1e-9 * max(1.0, np.abs(scores).max())]
+        return at, (self.vectors[at] * vector).sum(axis=1)
 
     def _radius(self, scores: np.ndarray, length: float) -> int:
         """Distance within which the codes of closer neighbours than the last one found are expected."""
