@@ -23,7 +23,7 @@ from tripflow.llm.merging import NEVER, PairTable, merge_rows
 from tripflow.llm.token_counts import model_path
 
 # Words remembered by a task before it starts afresh; bounds memory, not results.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 # Follows the last byte of a word.
 END = 256
 # A character outside the range for which letters and numbers are listed in the split pattern.
