@@ -68,19 +68,21 @@ def pack_sequences(counts: DataFrame, lengths: tuple[int, ...] = LENGTHS) -> Dat
     Returns ``doc_id, start, n_tokens, sequence_id, sequence_length``, a row for each piece: a text longer than
     the longest sequence is cut to pieces of that length and a rest, starting at token ``start``.  Every
     token is in one piece.  Texts without tokens (or null counts) have a row with no sequence.  Repeated
-    rows are packed each; null ids stay null.  Texts are dealt to tasks evenly, at random by id, and each
-    task packs its own.
+    rows are packed each; null ids stay null.  Texts are dealt to tasks evenly, however often an id or a
+    length repeats, and each task packs its own.
     """
-    groups = max(1, -(-counts.count() // GROUP_ROWS))
-    rows = counts.select(F.col("doc_id").cast("long"), F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens"))
-    return (rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "n_tokens"), F.lit(groups))).groupBy("group")
+    # Written first, so that a row keeps its number if a task is run again.
+    rows = checkpointed(counts.select(F.col("doc_id").cast("long"),
+                                      F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens")))
+    groups = max(1, -(-rows.count() // GROUP_ROWS))
+    return (rows.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))).groupBy("group")
             .applyInPandas(lambda own: _pack(own.astype({"doc_id": "Int64"}), lengths),
                            "doc_id long, start long, n_tokens long, sequence_id long, sequence_length long"))
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Count the tokens of texts (``doc_id, text``) and pack them; see ``pack_sequences``."""
-    return pack_sequences(checkpointed(count_tokens(docs)))
+    return pack_sequences(count_tokens(docs))
 
 
 def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
