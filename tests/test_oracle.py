@@ -21,6 +21,11 @@ CASES = {
     "trip_facts": (warehouse.trip_facts_query, warehouse_sql.TRIP_FACTS_SQL),
     "vendor_dimension": (warehouse.vendor_dimension_query, warehouse_sql.VENDOR_DIMENSION_SQL),
     "monthly_zone_revenue": (warehouse.monthly_zone_revenue_query, warehouse_sql.MONTHLY_ZONE_REVENUE_SQL),
+    "monthly_zone_revenue_by_id": (warehouse.monthly_zone_revenue_by_id_query,
+                                   warehouse_sql.MONTHLY_ZONE_REVENUE_BY_ID_SQL),
+    "reconcile_trip_facts": (reports.reconcile_trip_facts_query, reports_sql.RECONCILE_TRIP_FACTS_SQL),
+    "zone_service_mix": (reports.zone_service_mix_query, reports_sql.ZONE_SERVICE_MIX_SQL),
+    "publish_ride_events": (stream_jobs.publish_ride_events_query, messages_sql.PUBLISH_RIDE_EVENTS_SQL),
     "revenue_row_count": (reports.revenue_row_count_query, reports_sql.REVENUE_ROW_COUNT_SQL),
     "zone_revenue_ranking": (reports.zone_revenue_ranking_query, reports_sql.ZONE_REVENUE_RANKING_SQL),
     "service_month_trips": (reports.service_month_trips_query, reports_sql.SERVICE_MONTH_TRIPS_SQL),
@@ -86,7 +91,8 @@ ODD_CASES = ["stage_yellow_trips", "stage_green_trips", "stage_fhv_trips", "clea
              "monthly_zone_revenue", "interval_trips", "daily_payment_report", "check_zone_relationships",
              "decode_ride_messages", "stream_events_to_table", "quarantined_ride_messages", "feed_pages_read", "load_paged_api", "top_pickup_zones",
              "monthly_file_row_counts", "check_unique_trip_id", "fhv_monthly_trips",
-             "trip_anomaly_counts"]
+             "trip_anomaly_counts", "monthly_zone_revenue_by_id", "reconcile_trip_facts", "zone_service_mix",
+             "publish_ride_events"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)

@@ -12,12 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.columns import duration_hours, file_month, file_service, file_year, ntz_literal
+from tripflow.functions.columns import duration_hours, file_month, file_service, file_year, month_start, ntz_literal
 from tripflow.operators.aggregates import exact_sum, non_null_counts
-from tripflow.operators.joins import broadcast_if_small, join_zones, rows_at_max
+from tripflow.operators.joins import broadcast_if_small, join_lookup, join_zones, rows_at_max
 from tripflow.operators.windows import running_total
 from tripflow.plans.staging import stage_fhv
-from tripflow.plans.warehouse import facts_from_tables, monthly_zone_revenue
+from tripflow.plans.warehouse import UNKNOWN_ZONE, facts_from_tables, monthly_zone_revenue
+from tripflow.schemas import MONEY
 from tripflow.sources.tables import read_table
 
 
@@ -175,6 +176,52 @@ def zone_pair_trips(facts: DataFrame) -> DataFrame:
                  .alias("avg_duration_minutes")))
 
 
+def reconcile_trip_facts(yellow: DataFrame, green: DataFrame, facts: DataFrame) -> DataFrame:
+    """Where every raw trip and its money went, per service and pickup month.
+
+    Raw rows either lack a vendor, repeat another trip or are in the facts; the three counts add up to
+    the raw rows.  One map-side combined aggregate over the raw rows and the facts.
+    """
+    def side(rows: DataFrame, service, pickup: str, is_fact: bool, no_vendor) -> DataFrame:
+        amount, none = F.col("total_amount").cast(MONEY), F.lit(None).cast(MONEY)
+        return rows.select(service.alias("service_type"), month_start(pickup).alias("pickup_month"),
+                           F.lit(int(is_fact)).alias("is_fact"), no_vendor.cast("int").alias("no_vendor"),
+                           (none if is_fact else amount).alias("raw"), (amount if is_fact else none).alias("fact"))
+
+    no_vendor = F.col("VendorID").isNull()
+    rows = (side(yellow, F.lit("Yellow"), "tpep_pickup_datetime", False, no_vendor)
+            .unionByName(side(green, F.lit("Green"), "lpep_pickup_datetime", False, no_vendor))
+            .unionByName(side(facts, F.col("service_type"), "pickup_datetime", True, F.lit(False))))
+    counts = rows.groupBy("service_type", "pickup_month").agg(
+        F.sum(1 - F.col("is_fact")).alias("raw_rows"), F.sum("no_vendor").alias("no_vendor_rows"),
+        F.sum("is_fact").alias("fact_rows"), F.sum("raw").alias("raw_amount"), F.sum("fact").alias("fact_amount"))
+    repeats = F.col("raw_rows") - F.col("no_vendor_rows") - F.col("fact_rows")
+    return counts.select("service_type", "pickup_month", "raw_rows", "no_vendor_rows", repeats.alias("duplicate_rows"),
+                         "fact_rows", "raw_amount", "fact_amount")
+
+
+def zone_service_mix(facts: DataFrame, fhv: DataFrame, zones: DataFrame) -> DataFrame:
+    """Pickups per zone name and month of all three services side by side, with the for-hire share.
+
+    ``fhv`` are staged for-hire trips.  They are counted per zone id before the zone names are attached,
+    so the lookup joins few rows.
+    """
+    month = month_start("pickup_datetime").alias("pickup_month")
+    metered = facts.groupBy("pickup_zone", month).agg(
+        F.count_if(F.col("service_type") == "Yellow").alias("yellow"),
+        F.count_if(F.col("service_type") == "Green").alias("green"), F.lit(0).cast("long").alias("fhv"))
+    by_id = fhv.groupBy("pickup_location_id", month).agg(F.count(F.lit(1)).alias("fhv"))
+    names = zones.select("locationid", F.col("zone").alias("pickup_zone"))
+    zero = F.lit(0).cast("long")
+    hired = join_lookup(by_id, names, "pickup_location_id", "locationid").select(
+        "pickup_zone", "pickup_month", zero.alias("yellow"), zero.alias("green"), "fhv")
+    return (metered.unionByName(hired)
+            .groupBy(F.coalesce("pickup_zone", F.lit(UNKNOWN_ZONE)).alias("pickup_zone"), "pickup_month")
+            .agg(F.sum("yellow").alias("yellow_trips"), F.sum("green").alias("green_trips"),
+                 F.sum("fhv").alias("fhv_trips"))
+            .withColumn("fhv_share", F.col("fhv_trips") / (F.col("yellow_trips") + F.col("green_trips") + F.col("fhv_trips"))))
+
+
 # ------------------------------------------------------------- table jobs
 
 def longest_trip_pickups_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,3 +293,13 @@ def zone_pair_trips_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fhv_monthly_trips_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fhv_monthly_trips(stage_fhv(read_table(spark, tables_dir, "fhv_trips")))
+
+
+def reconcile_trip_facts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile_trip_facts(read_table(spark, tables_dir, "yellow_trips"), read_table(spark, tables_dir, "green_trips"),
+                                facts_from_tables(spark, tables_dir))
+
+
+def zone_service_mix_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zone_service_mix(facts_from_tables(spark, tables_dir), stage_fhv(read_table(spark, tables_dir, "fhv_trips")),
+                            read_table(spark, tables_dir, "taxi_zones"))

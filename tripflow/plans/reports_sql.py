@@ -118,3 +118,33 @@ SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone, coalesce(dropoff_zo
        CAST(sum(trip_duration_minutes) AS DOUBLE) / count(trip_duration_minutes) AS avg_duration_minutes
 FROM ({TRIP_FACTS_SQL}) f GROUP BY 1, 2
 """
+
+RECONCILE_TRIP_FACTS_SQL = f"""
+WITH raw AS (
+  SELECT 'Yellow' AS service_type, tpep_pickup_datetime AS pickup, VendorID, total_amount FROM yellow_trips
+  UNION ALL SELECT 'Green', lpep_pickup_datetime, VendorID, total_amount FROM green_trips),
+r AS (
+  SELECT service_type, CAST(date_trunc('month', pickup) AS DATE) AS pickup_month, count(*) AS raw_rows,
+         count(*) - count(VendorID) AS no_vendor_rows, sum(CAST(total_amount AS DECIMAL(18,3))) AS raw_amount
+  FROM raw GROUP BY 1, 2),
+f AS (
+  SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month, count(*) AS fact_rows,
+         sum(total_amount) AS fact_amount
+  FROM ({TRIP_FACTS_SQL}) t GROUP BY 1, 2)
+SELECT r.service_type, r.pickup_month, raw_rows, no_vendor_rows,
+       raw_rows - no_vendor_rows - coalesce(fact_rows, 0) AS duplicate_rows, coalesce(fact_rows, 0) AS fact_rows,
+       CAST(raw_amount AS DECIMAL(28,3)) AS raw_amount, CAST(fact_amount AS DECIMAL(28,3)) AS fact_amount
+FROM r LEFT JOIN f ON r.service_type = f.service_type AND r.pickup_month IS NOT DISTINCT FROM f.pickup_month
+"""
+
+ZONE_SERVICE_MIX_SQL = f"""
+WITH t AS (
+  SELECT pickup_location_id, pickup_datetime, service_type FROM ({TRIP_FACTS_SQL}) f
+  UNION ALL SELECT pickup_location_id, pickup_datetime, 'Fhv' FROM ({STAGE_FHV_SQL}) h)
+SELECT coalesce(z.zone, 'Unknown Zone') AS pickup_zone, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
+       count(*) FILTER (WHERE service_type = 'Yellow') AS yellow_trips,
+       count(*) FILTER (WHERE service_type = 'Green') AS green_trips,
+       count(*) FILTER (WHERE service_type = 'Fhv') AS fhv_trips,
+       count(*) FILTER (WHERE service_type = 'Fhv') / count(*) AS fhv_share
+FROM t LEFT JOIN taxi_zones z ON t.pickup_location_id = z.locationid GROUP BY 1, 2
+"""

@@ -109,9 +109,22 @@ def monthly_zone_revenue(facts: DataFrame) -> DataFrame:
     'Unknown Zone'.  Averages divide exact sums by non-null counts.  The
     aggregate combines map-side, so a hot zone costs no more than a cold one.
     """
+    return _revenue(facts)
+
+
+def monthly_zone_revenue_by_id(facts: DataFrame) -> DataFrame:
+    """The revenue report per pickup zone id, so that zones sharing a name stay apart.
+
+    Ids without a zone keep their own rows under 'Unknown Zone'.
+    """
+    return _revenue(facts, "pickup_location_id")
+
+
+def _revenue(facts: DataFrame, *by: str) -> DataFrame:
+    """Revenue measures per pickup zone name, month and service, and the columns ``by``."""
     sums = [F.sum(c).alias(name) for c, name in REVENUE_SUMS.items()]
     return (facts
-            .groupBy(F.coalesce(F.col("pickup_zone"), F.lit(UNKNOWN_ZONE)).alias("pickup_zone"),
+            .groupBy(*by, F.coalesce(F.col("pickup_zone"), F.lit(UNKNOWN_ZONE)).alias("pickup_zone"),
                      month_start("pickup_datetime").alias("revenue_month"),
                      F.col("service_type"))
             .agg(*sums,
@@ -160,3 +173,7 @@ def vendor_dimension_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_zone_revenue_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_zone_revenue(facts_from_tables(spark, tables_dir))
+
+
+def monthly_zone_revenue_by_id_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly_zone_revenue_by_id(facts_from_tables(spark, tables_dir))

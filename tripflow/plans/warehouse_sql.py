@@ -150,13 +150,23 @@ _SUM_COLUMNS = (("fare_amount", "revenue_monthly_fare"), ("extra", "revenue_mont
                 ("improvement_surcharge", "revenue_monthly_improvement_surcharge"),
                 ("total_amount", "revenue_monthly_total_amount"))
 
-MONTHLY_ZONE_REVENUE_SQL = f"""
-SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone,
-       CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month, service_type,
+_REVENUE_MEASURES = f"""
        {", ".join(f"CAST(sum({c}) AS DECIMAL(28,3)) AS {n}" for c, n in _SUM_COLUMNS)},
        CAST(count(*) AS BIGINT) AS total_monthly_trips,
        CAST(sum(passenger_count) AS DOUBLE) / count(passenger_count) AS avg_monthly_passenger_count,
        CAST(sum(trip_distance) AS DOUBLE) / count(trip_distance) AS avg_monthly_trip_distance
+"""
+
+MONTHLY_ZONE_REVENUE_SQL = f"""
+SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone,
+       CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month, service_type, {_REVENUE_MEASURES}
 FROM ({TRIP_FACTS_SQL}) f
 GROUP BY 1, 2, 3
 """
+
+MONTHLY_ZONE_REVENUE_BY_ID_SQL = f"""
+SELECT pickup_location_id, coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone,
+       CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month, service_type, {_REVENUE_MEASURES}
+FROM ({TRIP_FACTS_SQL}) f
+GROUP BY 1, 2, 3, 4
+"""

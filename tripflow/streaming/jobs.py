@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripflow.functions.columns import to_epoch_millis
 from tripflow.session import fresh_namespace, work_dir
 from tripflow.sources.tables import read_table, table_path
-from tripflow.streaming.messages import (bad_messages, classify_messages, decode_messages, publish_json, read_message_stream, stream_events,
+from tripflow.streaming.messages import (bad_messages, classify_messages, decode_fields, decode_messages, publish_json,
+                                         read_message_stream, stream_events,
                                          table_sink, to_messages)
 
 
@@ -48,3 +51,12 @@ def publish_trips_as_json_query(spark: SparkSession, tables_dir: str) -> DataFra
     fhv = read_table(spark, tables_dir, "fhv_trips")
     publish_json(fhv, path=work_dir(spark, "topic"))
     return to_messages(fhv)
+
+
+def publish_ride_events_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the stored ride events as JSON messages with epoch milliseconds; return the messages read back."""
+    events, topic = stream_events_to_table_query(spark, tables_dir), work_dir(spark, "topic")
+    publish_json(events.select("test_data", to_epoch_millis("event_timestamp").alias("event_timestamp")), path=topic)
+    fields = decode_fields(F.col("value"))
+    return spark.read.text(topic).select(F.lit(None).cast("binary").alias("key"), "value",
+                                         *[fields[name].alias(name) for name in ("test_data", "event_timestamp_ms")])

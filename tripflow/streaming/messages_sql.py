@@ -34,3 +34,11 @@ WHERE m.value IS NOT NULL
   AND NOT (parsed AND event_timestamp_ms IS NOT NULL
            AND NOT (td_type IS NOT NULL AND td_type <> 'NULL' AND NOT td_ok))
 """
+
+PUBLISH_RIDE_EVENTS_SQL = f"""
+SELECT CAST(NULL AS BLOB) AS key,
+       '{{' || coalesce('"test_data":' || test_data || ',', '') || '"event_timestamp":' || epoch_ms(event_timestamp) || '}}'
+         AS value,
+       test_data, epoch_ms(event_timestamp) AS event_timestamp_ms
+FROM ({STREAM_EVENTS_TO_TABLE_SQL}) e
+"""
