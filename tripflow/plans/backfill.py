@@ -21,7 +21,7 @@ from tripflow.quality.checks import (Check, assert_checks_pass, check_non_negati
                                      check_positive, run_checks)
 from tripflow.session import checkpointed, fresh_namespace
 from tripflow.sinks.writers import append_table, create_table_as, ensure_namespace, replace_range
-from tripflow.sources.monthly import select_monthly, raw_trip_table
+from tripflow.sources.monthly import RAW_TRIP_COLUMNS, raw_trip_table, read_monthly_files, select_monthly
 from tripflow.sources.tables import read_table
 
 INTERVAL_KEY = ("pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id",
@@ -68,6 +68,14 @@ def with_raw_partition(raw: DataFrame) -> DataFrame:
     return raw.withColumn(RAW_PARTITION, F.trunc(raw_pickup(raw).cast("date"), "month"))
 
 
+def fetch_monthly_trips(spark: SparkSession, root: str, table: str, start, end,
+                        services: Sequence[str] = ("yellow",)) -> DataFrame:
+    """Append the monthly files of a range below ``root``, whose column types may drift, to the raw table."""
+    rows = raw_trip_table(read_monthly_files(spark, root, start, end, services))
+    append_table(with_raw_partition(rows), table, partition_by=[RAW_PARTITION])
+    return spark.table(table).select(*RAW_TRIP_COLUMNS)
+
+
 def interval_trips(raw: DataFrame, payment_lookup: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
                    taxi_type: str = "yellow") -> DataFrame:
     """Trips of one taxi type picked up in ``[start, end)``, with payment names, deduplicated.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.functions.columns import FILE_NAME_PATTERN, file_month, file_service, file_year
-from tripflow.sources.files import list_files, read_csv_tolerant
+from tripflow.sources.files import list_files, read_csv_by_name, read_csv_tolerant
 
 
 def with_file_month(df: DataFrame, name_col) -> DataFrame:
@@ -42,12 +42,12 @@ def converted_months(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(root).select("service", "year", "month").distinct()
 
 
-def csv_to_parquet(spark: SparkSession, sources: Mapping[str, Sequence[str]], schemas: Mapping[str, T.StructType],
-                   root: str) -> DataFrame:
+def csv_to_parquet(spark: SparkSession, sources: Mapping[str, Sequence[str]],
+                   schemas: Mapping[str, T.StructType] | None, root: str) -> DataFrame:
     """Convert monthly CSV files to Parquet under ``root/service=/year=/month=``.
 
     ``sources`` maps a service to its CSV paths; service, year and month come
-    from each file's path.  Months already converted are skipped, lines that
+    from each file's path.  Without ``schemas``, types are inferred from the data.  Months already converted are skipped, lines that
     do not parse are dropped, and the result lists each converted month with
     the number of Parquet rows written (counted from the written files).
     """
@@ -59,7 +59,7 @@ def csv_to_parquet(spark: SparkSession, sources: Mapping[str, Sequence[str]], sc
         paths = [p for p in paths if not any(f"{s}_tripdata_{y:04d}-{m:02d}" in p for s, y, m in done_rows)]
         if not paths:
             continue
-        rows = read_csv_tolerant(spark, paths, schemas[service])
+        rows = read_csv_tolerant(spark, paths, schemas[service]) if schemas else read_csv_by_name(spark, paths)
         new = with_file_month(rows, F.regexp_extract(F.col("_file"), FILE_NAME_PATTERN, 0)).drop("_file")
         new.write.mode("append").partitionBy("service", "year", "month").parquet(root)
     if list_files(spark, root).limit(1).count() == 0:

@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException
 from tripflow.sources.monthly import concat_by_name, scans_by_schema
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Types that a column of text may turn out to hold, tried in this order.
+_INFERRED = ("bigint", "double", "timestamp_ntz")
 
 
 def _paths(paths: str | Sequence[str]) -> list[str]:
@@ -53,6 +55,25 @@ def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str], sampling_
             .option("samplingRatio", sampling_ratio).csv(_paths(paths)))
 
 
+def _text_lines(spark: SparkSession, paths: str | Sequence[str]) -> list[DataFrame]:
+    """The lines of CSV files as text columns, one scan for all files with the same header.
+
+    ``_broken`` holds the text of a line with another number of fields than the header, ``_file`` its file.
+    """
+    groups: dict[str, list[str]] = {}
+    for path in _paths(paths):
+        header = spark.read.text(path).first()  # one line of each file
+        groups.setdefault(header[0] if header else "", []).append(path)
+    scans = []
+    for group in groups.values():
+        columns = spark.read.option("header", True).csv(group).columns
+        text = T.StructType([T.StructField(c, T.StringType()) for c in (*columns, "_broken")])
+        scans.append(spark.read.schema(text).option("header", True).option("enforceSchema", True)
+                     .option("columnNameOfCorruptRecord", "_broken").csv(group)
+                     .select("*", F.col("_metadata.file_path").alias("_file")))
+    return scans
+
+
 def read_csv_tolerant(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> DataFrame:
     """CSV bound to the declared columns by header name; lines that do not parse are dropped.
 
@@ -60,18 +81,9 @@ def read_csv_tolerant(spark: SparkSession, paths: str | Sequence[str], schema: T
     scan.  A line is dropped if it has more or fewer fields than the header or
     a value that does not fit its type.  A declared column that a file lacks is null.
     """
-    groups: dict[str, list[str]] = {}
-    for path in _paths(paths):
-        header = spark.read.text(path).first()  # one line of each file
-        groups.setdefault(header[0] if header else "", []).append(path)
     frames = []
-    for group in groups.values():
-        raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(group)
-        names = {c.lower(): c for c in raw.columns}
-        # One more column than the header keeps the text of a line with another number of fields.
-        text = T.StructType([T.StructField(c, T.StringType()) for c in (*raw.columns, "_broken")])
-        lines = (spark.read.schema(text).option("header", True).option("enforceSchema", True)
-                 .option("columnNameOfCorruptRecord", "_broken").csv(group))
+    for lines in _text_lines(spark, paths):
+        names = {c.lower(): c for c in lines.columns}
         fields = {f.name: F.nullif(F.col(f"`{names[f.name.lower()]}`"), F.lit("")) if f.name.lower() in names
                   else F.lit(None).cast("string") for f in schema.fields}
         values = {f.name: F.try_to_timestamp(fields[f.name], F.lit(TIMESTAMP_FORMAT)).cast(f.dataType)
@@ -79,11 +91,34 @@ def read_csv_tolerant(spark: SparkSession, paths: str | Sequence[str], schema: T
         sound = F.col("_broken").isNull()
         for name, value in values.items():
             sound = sound & (fields[name].isNull() | value.isNotNull())
-        frames.append(lines.where(sound).select(*[v.alias(n) for n, v in values.items()],
-                                                F.col("_metadata.file_path").alias("_file")))
+        frames.append(lines.where(sound).select(*[v.alias(n) for n, v in values.items()], "_file"))
     return concat_by_name(frames)
 
 
+def read_csv_by_name(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """CSV bound by header name, with types inferred from all values; ``_file`` names each row's file.
+
+    A column is bigint, double or a wall-clock timestamp if all its values are, else text; empty text is
+    null.  Lines with another number of fields than their header are dropped before types are inferred.
+    """
+    frames = [lines.where(F.col("_broken").isNull())
+              .select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in lines.columns if c != "_broken"])
+              for lines in _text_lines(spark, paths)]
+    texts = concat_by_name(frames)
+    columns = [c for c in texts.columns if c != "_file"]
+    tests = []
+    for i, c in enumerate(columns):
+        value = F.col(f"`{c}`")
+        for kind in _INFERRED:
+            fits = value.try_cast(kind).isNotNull()
+            if kind == "double":  # the cast also takes texts such as 1d
+                fits = fits & value.rlike(r"^\s*[+-]?[0-9.]+([eE][+-]?[0-9]+)?\s*$")
+            tests.append(((F.count_if(fits) == F.count(value)) & (F.count(value) > 0)).alias(f"{kind}_{i}"))
+    found = texts.agg(*tests).first()
+    kinds = [next((kind for kind in _INFERRED if found[f"{kind}_{i}"]), "string") for i in range(len(columns))]
+    return texts.select(*[F.col(f"`{c}`").cast(kind).alias(c) for c, kind in zip(columns, kinds)], "_file")
+
+
 def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A small lookup CSV with header and declared types.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -137,13 +138,14 @@ def read_monthly_files(spark: SparkSession, root: str, start, end, services: Seq
     """Read the monthly Parquet files ``{root}/{service}_tripdata_{yyyy}-{mm}.parquet`` of a range.
 
     Column types may differ between files: each file's schema is read, files with
-    equal schemas are one scan, and the scans are combined by name.  The file name
-    becomes ``source_file``.
+    equal schemas are one scan, and the scans are combined by name.  The month's file name
+    becomes ``source_file``, also where it is a folder of part files.  A missing month is an error.
     """
     frames = []
     for service in services:
+        name = rf"{service}_tripdata_\d{{4}}-\d{{2}}{re.escape(suffix)}"
         paths = [f"{root.rstrip('/')}/{name}" for name in monthly_file_names(service, start, end, suffix)]
-        frames += [df.withColumn("source_file", F.col("_metadata.file_name")).withColumn("taxi_type", F.lit(service))
+        frames += [df.withColumn("source_file", F.regexp_extract(F.col("_metadata.file_path"), name, 0)).withColumn("taxi_type", F.lit(service))
                    for df in scans_by_schema(spark, paths)]
     order = [c for c in RAW_TRIP_COLUMNS if c in common_schema(frames)]
     return concat_by_name(frames, order)
