@@ -8,6 +8,7 @@ from tripflow.plans import api, api_sql, backfill, backfill_sql, build_sql, file
 from tripflow.plans import staging, warehouse, warehouse_sql
 from tripflow.quality import warehouse as wq
 from tripflow.quality import warehouse_sql as wq_sql
+from tripflow.streaming import facts as stream_facts
 from tripflow.streaming import jobs as stream_jobs
 from tripflow.streaming import messages_sql
 
@@ -26,6 +27,7 @@ CASES = {
     "reconcile_trip_facts": (reports.reconcile_trip_facts_query, reports_sql.RECONCILE_TRIP_FACTS_SQL),
     "zone_service_mix": (reports.zone_service_mix_query, reports_sql.ZONE_SERVICE_MIX_SQL),
     "publish_ride_events": (stream_jobs.publish_ride_events_query, messages_sql.PUBLISH_RIDE_EVENTS_SQL),
+    "stream_trip_facts": (stream_facts.stream_trip_facts_query, warehouse_sql.TRIP_FACTS_SQL),
     "revenue_row_count": (reports.revenue_row_count_query, reports_sql.REVENUE_ROW_COUNT_SQL),
     "zone_revenue_ranking": (reports.zone_revenue_ranking_query, reports_sql.ZONE_REVENUE_RANKING_SQL),
     "service_month_trips": (reports.service_month_trips_query, reports_sql.SERVICE_MONTH_TRIPS_SQL),

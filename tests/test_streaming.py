@@ -7,6 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import tables
 from tripflow.sinks.writers import ensure_namespace
 from tripflow.streaming import messages as M
 
@@ -117,3 +118,20 @@ def test_publishing_a_stream(spark, scratch_dir):
     query.processAllAvailable()
     query.stop()
     assert sorted(r[0] for r in spark.read.text(out).collect()) == ['{"base":"B1","zone":1}', '{"base":"B2"}']
+
+
+def test_streamed_trip_facts_do_not_depend_on_batches(spark, scratch_dir):
+    from tripflow.plans.warehouse import facts_from_tables
+    from tripflow.streaming.facts import stream_trip_facts
+    folder, sources, schemas = tables(), {}, {}
+    for service in ("green", "yellow"):
+        trips = spark.read.parquet(f"{folder}/{service}_trips.parquet")
+        sources[service], schemas[service] = f"{scratch_dir}/{service}", trips.schema
+        trips.repartition(3).write.parquet(sources[service])
+    lookups = [spark.read.parquet(f"{folder}/{name}.parquet") for name in ("taxi_zones", "payment_types")]
+    namespace = f"facts_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {namespace} LOCATION '{scratch_dir}/db'")
+    stream_trip_facts(spark, sources, schemas, *lookups, f"{namespace}.facts", f"{scratch_dir}/log", files_per_batch=2)
+    want = facts_from_tables(spark, folder)
+    got = spark.table(f"{namespace}.facts").select(*want.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tripflow.functions.columns import ntz_literal
 from tripflow.sinks import writers as W
 from tripflow.sinks.layouts import csv_to_parquet, land_raw, write_n_files
-from tripflow.sources.files import read_csv_tolerant, read_csv_typed, read_parquet_by_name, uncompressed_sizes
+from tripflow.sources.files import read_csv_by_name, read_csv_tolerant, read_csv_typed, read_parquet_by_name, uncompressed_sizes
 from tripflow.sources.monthly import read_monthly_files
 
 
@@ -224,3 +224,13 @@ def test_monthly_files_with_drifting_types(spark, scratch_dir):
          .parquet(f"{scratch_dir}/yellow_tripdata_2024-0{month}.parquet"))
     rows = read_monthly_files(spark, scratch_dir, "2024-01-01", "2024-02-01")
     assert dict(rows.dtypes)["passenger_count"] == "double" and rows.count() == 2
+
+
+def test_csv_types_are_inferred_by_header_name(spark, scratch_dir):
+    # Made-up files: other column orders, a line with a field too many, and codes that only look like numbers.
+    for name, text in (("a", "n,code,at\n1,1d,2024-01-01 00:00:00\n9,9,9,9\n"), ("b", "at,code,n\n,2d,2.5\n")):
+        with open(f"{scratch_dir}/{name}.csv", "w") as file:
+            file.write(text)
+    found = read_csv_by_name(spark, [f"{scratch_dir}/a.csv", f"{scratch_dir}/b.csv"]).drop("_file")
+    assert dict(found.dtypes) == {"n": "double", "code": "string", "at": "timestamp_ntz"}
+    assert rows(found, "n", "code") == [(1.0, "1d"), (2.5, "2d")]
