@@ -13,6 +13,7 @@ import argparse
 from tripflow.plans import api, backfill, build, files, reports, staging, warehouse
 from tripflow.quality import warehouse as checks
 from tripflow.session import build_session
+from tripflow.streaming import facts
 from tripflow.streaming import jobs as streams
 
 JOBS = {
@@ -25,6 +26,8 @@ JOBS = {
     "trip_facts": warehouse.trip_facts_query,
     "vendor_dimension": warehouse.vendor_dimension_query,
     "monthly_zone_revenue": warehouse.monthly_zone_revenue_query,
+    "monthly_zone_revenue_by_id": warehouse.monthly_zone_revenue_by_id_query,
+    "stream_trip_facts": facts.stream_trip_facts_query,
     "build_trip_warehouse": build.build_trip_warehouse_query,
     "warehouse_test_suite": build.warehouse_test_suite_query,
     "incremental_fact_backfill": build.incremental_fact_backfill_query,
@@ -35,6 +38,9 @@ JOBS = {
     "fhv_monthly_trips": reports.fhv_monthly_trips_query,
     "payment_mix_by_month": reports.payment_mix_by_month_query,
     "zone_pair_trips": reports.zone_pair_trips_query,
+    "zone_service_mix": reports.zone_service_mix_query,
+    "reconcile_trip_facts": reports.reconcile_trip_facts_query,
+    "publish_ride_events": streams.publish_ride_events_query,
     "longest_trip_pickups": reports.longest_trip_pickups_query,
     "short_trip_counts": reports.short_trip_counts_query,
     "top_pickup_zones": reports.top_pickup_zones_query,
