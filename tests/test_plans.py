@@ -67,3 +67,9 @@ def test_backfill_reads_only_the_interval_months(spark, scratch_dir):
     assert "pickup_month" in line
     report = plan(backfill.daily_payment_report(spark.table(names.staged)))
     assert "pickup_date" in [x for x in report.splitlines() if "PartitionFilters" in x][0]
+
+
+def test_trip_key_check_reads_only_the_key(spark):
+    from tripflow.quality.warehouse import check_unique_trip_id_query
+    scans = [line for line in plan(check_unique_trip_id_query(spark, tables())).splitlines() if "ReadSchema" in line]
+    assert len(scans) == 2 and all(line.count(":") == 4 for line in scans)  # the label and three columns

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.columns import duration_minutes, month_start, trip_key, vendor_name
+from tripflow.functions.columns import duration_minutes, fits_int, month_start, require, trip_key, vendor_name
 from tripflow.operators.joins import join_default_key, join_zones
 from tripflow.operators.windows import dedup_keep_first
 from tripflow.plans.staging import stage_green, stage_yellow
@@ -50,11 +50,15 @@ def union_trips(green: DataFrame, yellow: DataFrame, carry: tuple[str, ...] = ()
     return g.unionByName(y)
 
 
-def keyed_trips(unioned: DataFrame) -> DataFrame:
-    """Unioned trips with ``trip_id`` and the payment code defaulted to 0 (no deduplication)."""
-    return (unioned.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0)))
-            .withColumn("trip_id", trip_key("vendor_id", "pickup_datetime", "pickup_location_id",
-                                            "service_type")))
+def trip_keys(green: DataFrame, yellow: DataFrame) -> DataFrame:
+    """``trip_id`` of every raw trip with a vendor, repeats included; only the key's columns are read."""
+    def keys(raw: DataFrame, pickup: str, service: str) -> DataFrame:
+        codes = ("VendorID", "PULocationID")
+        vendor, location = (F.col(c).cast("int") for c in codes)
+        return (raw.where(F.col("VendorID").isNotNull()).where(require([fits_int(c) for c in codes], list(codes)))
+                .select(trip_key(vendor, pickup, location, F.lit(service)).alias("trip_id")))
+
+    return keys(green, "lpep_pickup_datetime", "Green").unionByName(keys(yellow, "tpep_pickup_datetime", "Yellow"))
 
 
 def clean_trips(unioned: DataFrame, payment_types: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.columns import epoch_seconds
 from tripflow.operators.joins import broadcast_if_small
-from tripflow.plans.warehouse import facts_from_tables, keyed_trips, monthly_zone_revenue, unioned_from_tables
+from tripflow.plans.warehouse import facts_from_tables, monthly_zone_revenue, trip_keys
 from tripflow.quality.checks import (Check, check_accepted_values, check_not_null, check_relationships,
                                      check_unique, check_unique_combination, freshness, run_checks)
 from tripflow.sources.tables import read_table
@@ -113,7 +113,8 @@ def check_not_null_vendor_query(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def check_unique_trip_id_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return duplicated_trip_ids(keyed_trips(unioned_from_tables(spark, tables_dir)))
+    return duplicated_trip_ids(trip_keys(read_table(spark, tables_dir, "green_trips"),
+                                         read_table(spark, tables_dir, "yellow_trips")))
 
 
 def check_unique_revenue_keys_query(spark: SparkSession, tables_dir: str) -> DataFrame:
