@@ -17,40 +17,59 @@ from tripflow.llm.toxicity import score_toxicity
 from tripflow.session import work_dir
 
 
+# The column with each row's own key: ids may be repeated or null, so results are matched back by this.
+KEY = "row_key"
+
+
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a key for each row, in the order of their ids (null ids last), unless they have one.
+
+    They are written, so that a row keeps its key if a task is run again.
+    """
+    if KEY in docs.columns:
+        return docs
+    ordered = docs.withColumn(KEY, F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_last(), KEY)
+    path = work_dir(spark, "keyed")
+    ordered.withColumn(KEY, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    return docs.join(gone.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(gone.select(KEY), KEY, "left_anti").select(docs.columns)
 
 
 def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """The documents with the texts of ``changed`` (``doc_id, text``), which has only documents that differ."""
-    new = changed.dropDuplicates(["doc_id"]).select("doc_id", F.col("text").alias("new_text"))
+    """The documents with the texts of ``changed`` (``row_key, text``), which has only documents that differ."""
     text = F.coalesce("new_text", "text")
-    return (docs.join(new, "doc_id", "left").withColumn("text", text)
+    return (docs.join(changed.select(KEY, F.col("text").alias("new_text")), KEY, "left").withColumn("text", text)
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are predicted to be toxic."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return _without(docs, score_toxicity(docs, labels).where("predicted = 1"))
+    docs, labels = _keyed(spark, docs), spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return _without(docs, score_toxicity(docs, labels, keep=(KEY,)).where("predicted = 1"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    kept = _without(docs, near_duplicates(docs).where("doc_id != component_id"))
-    return kept.dropDuplicates(["doc_id", "text"])
+    docs = _keyed(spark, docs)
+    copies = near_duplicates(docs, id_column=KEY).where("doc_id != component_id")
+    return _without(docs, copies.withColumnRenamed("doc_id", KEY))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 13 words and more that an earlier document holds."""
-    cut = remove_repeated_passages(docs).where("n_removed > 0")
-    return _with_text(docs, cut.select("doc_id", F.col("kept").alias("text")))
+    docs = _keyed(spark, docs)
+    cut = remove_repeated_passages(docs, id_column=KEY).where("n_removed > 0")
+    return _with_text(docs, cut.select(F.col("doc_id").alias(KEY), F.col("kept").alias("text")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data with its kind."""
-    found = find_personal_data(docs).where(F.size("spans") > 0)
-    return _with_text(docs, found.select("doc_id", F.col("masked").alias("text")))
+    docs = _keyed(spark, docs)
+    found = find_personal_data(docs, id_column=KEY).where(F.size("spans") > 0)
+    return _with_text(docs, found.select(F.col("doc_id").alias(KEY), F.col("masked").alias("text")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

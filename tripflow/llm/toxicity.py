@@ -155,15 +155,15 @@ def held_out(id_column: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, held_out, score, predicted`` of every row of ``docs`` (``doc_id, text``).
+def score_toxicity(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, held_out, score, predicted`` of every row of ``docs`` (``doc_id, text``), and its columns ``keep``.
 
     ``labels`` has ``doc_id, toxic`` (0 or 1).  Rows with null values or held-out ids are not learned from.
     The score is the estimated chance of label 1; null and empty texts get that of a text without
     suspicious words.  Without any labels, all texts score alike.  Repeated rows and null ids give a row
     each; other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id"), F.col("text"))
+    docs = docs.select("doc_id", "text", *keep)
     known = (labels.where("doc_id is not null and toxic in (0, 1)").where(~held_out())
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     share = SAMPLE_ROWS / max(known.count(), 1)
@@ -175,14 +175,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def evidence() -> Callable:
         scorer = Scorer(*model.value)
-        return lambda ids, texts, kept: (ids, list(map(scorer.evidence, texts)), kept)
+        return lambda ids, texts, *kept: (ids, list(map(scorer.evidence, texts)), *kept)
 
     seen = map_columns(sample, "doc_id long, evidence double, toxic int", evidence).toPandas()
     slope, offset = fit_odds(seen["evidence"].to_numpy(), seen["toxic"].to_numpy())
-    kind = dict(docs.dtypes)["doc_id"]
-    scored = map_columns(docs.select("*", held_out().alias("held_out")),
-                         f"doc_id {kind}, evidence double, held_out boolean", evidence)
-    return (scored.select("doc_id", "held_out", (1 / (1 + F.exp(-(F.col("evidence") * slope + offset)))).alias("score"))
+    kinds = dict(docs.dtypes)
+    kept = "".join(f", `{column}` {kinds[column]}" for column in keep)
+    scored = map_columns(docs.select("doc_id", "text", held_out().alias("held_out"), *keep),
+                         f"doc_id {kinds['doc_id']}, evidence double, held_out boolean{kept}", evidence)
+    return (scored.select("doc_id", "held_out", *keep, (1 / (1 + F.exp(-(F.col("evidence") * slope + offset)))).alias("score"))
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
 
 
