@@ -79,6 +79,13 @@ def test_packed_sequences_hold_their_pieces(seed):
     assert sum(sizes) >= 0.75 * sum(lengths) or len(sizes) < 20
 
 
+def test_texts_of_similar_sizes_share_long_sequences():
+    for sizes in ([600] * 1300, [600] * 1300 + [400] * 5, [1500] * 100 + [540] * 5, list(range(550, 700)) * 9):
+        place, lengths = best_fit(sizes)
+        used = np.bincount(place, weights=sizes)
+        assert (used <= lengths).all() and sum(sizes) >= 0.85 * sum(lengths)
+
+
 def test_every_token_is_packed_once(spark):
     counts = spark.createDataFrame([(1, 20_000), (2, 0), (3, None), (None, 7), (4, 8192), (4, 8192)], "doc_id long, n_tokens long")
     rows = pack_sequences(counts).collect()

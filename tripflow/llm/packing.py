@@ -1,13 +1,15 @@
 """Pack texts into training sequences of several permitted lengths, wasting few places.
 
 Variable-capacity best fit: texts go, longest first, to the open sequence they fill best.  If none has
-room, the length that costs least for what it can still be filled with is opened.  In the end each
-sequence is cut down to the shortest permitted length that holds its contents.
+room, each permitted length is filled on trial with texts that no open sequence expects, and the one that
+costs least for each token is opened.  In the end each sequence is cut down to the shortest permitted
+length that holds its contents.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -26,23 +28,61 @@ def cost(length: int) -> float:
     return length * (1 + length / 65536)
 
 
+class _Spare:
+    """Sizes of texts that are still unpacked and that no open sequence expects."""
+
+    def __init__(self, sizes: list[int]):
+        self.number = Counter(sizes)
+        self.sizes = sorted(self.number)
+
+    def put(self, size: int, number: int) -> None:
+        """Set how many texts of a size there are."""
+        if number and not self.number[size]:
+            insort(self.sizes, size)
+        elif self.number[size] and not number:
+            del self.sizes[bisect_left(self.sizes, size)]
+        self.number[size] = number
+
+    def fill(self, room: int) -> list[tuple[int, int]]:
+        """Sizes, and how many of each, that fill a room if the largest that fits always comes next."""
+        at, chosen = len(self.sizes), []
+        while at := bisect_right(self.sizes, room, 0, at):
+            at -= 1
+            size = self.sizes[at]
+            chosen.append((size, min(self.number[size], room // size)))
+            room -= size * chosen[-1][1]
+        return chosen
+
+
 def best_fit(sizes: list[int], lengths: tuple[int, ...] = LENGTHS) -> tuple[list[int], list[int]]:
     """The sequence of each piece, and each sequence's length; pieces hold 1 to ``max(lengths)`` tokens."""
     lengths = tuple(sorted(lengths))
     order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
-    place, used, room, left = [0] * len(sizes), [], [], sum(sizes)  # room: (free places, sequence), sorted
+    place, used, room = [0] * len(sizes), [], []  # room: (free places, sequence), sorted
+    left, spare = Counter(sizes), _Spare(sizes)
     for i in order:
         size = sizes[i]
+        left[size] -= 1
         at = bisect_left(room, (size, -1))
         if at < len(room):
             free, own = room.pop(at)
+            spare.put(size, min(spare.number[size], left[size]))
         else:
-            free = min((n for n in lengths if n >= size), key=lambda n: cost(n) / min(n, left))
+            spare.put(size, left[size])  # no open sequence has room for this size, whatever it expected
+            least, free, expected = float("inf"), 0, []
+            for length in lengths[bisect_left(lengths, size):]:
+                if cost(length) / length >= least:  # nor would a longer one cost less, even if full
+                    break
+                chosen = spare.fill(length - size)
+                price = cost(length) / (size + sum(n * number for n, number in chosen))
+                if price < least:
+                    least, free, expected = price, length, chosen
+            for n, number in expected:
+                spare.put(n, spare.number[n] - number)
             own = len(used)
             used.append(0)
         place[i] = own
         used[own] += size
-        left -= size
         if free > size:
             insort(room, (free - size, own))
     return place, [lengths[bisect_left(lengths, n)] for n in used]
