@@ -69,6 +69,17 @@ def test_toxicity_is_learned_and_seen_through_disguise(spark):
     assert score_toxicity(documents(spark, texts).where("doc_id < 0"), labels.where("doc_id < 0")).count() == 0
 
 
+def test_doubled_long_and_accented_disguises_are_seen(spark):
+    rnd, texts = random.Random(5), sentences(800, 11, 30)
+    insults = ["blockhead", "crétinûle", "dümmlingß"]
+    bad = [i % 4 == 0 for i in range(800)]
+    texts = [f"{t} {insults[i // 4 % 3]} {rnd.choice(texts)}" if b else t for i, (t, b) in enumerate(zip(texts, bad))]
+    texts += ["you bblloocckkhheeaadd", "you blockheadd", f"you bl{'o' * 90}ckhead", "you cr3t1nûl3", "you d.ü.m.m.l.i.n.g.ß", "you"]
+    labels = spark.createDataFrame([(i, int(b)) for i, b in enumerate(bad)], "doc_id long, toxic int")
+    rows = {row.doc_id: row.predicted for row in score_toxicity(documents(spark, texts), labels).collect()}
+    assert [rows[i] for i in range(800, 806)] == [1, 1, 1, 1, 1, 0]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_packed_sequences_hold_their_pieces(seed):
     rnd = random.Random(seed)

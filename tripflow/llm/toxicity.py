@@ -8,7 +8,9 @@ picks the likeliest (Viterbi); plain and restored words are then scored with wei
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+import unicodedata
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -31,28 +33,38 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e"}
 _EDGES = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]))
 _SPACED = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\S)")
-_REPEATED = re.compile(r"(.)\1\1")
+_DOUBLED = re.compile(r"(.)\1")
+_REPEATED = re.compile(r"(.)\1{2,}")
 _MARKS = re.compile(r"[.\-_*'~]")
-_LETTERS = 27  # a to z, and 0 for all else
-_CLASSES = np.zeros(256, np.int64)
-_CLASSES[97:123] = np.arange(1, 27)
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
+# Letters of the language model at most; bounds its table, which grows with the fourth power.
+MOST_LETTERS = 52
 
 
-def count_letters(docs: DataFrame) -> np.ndarray:
-    """Counts of all runs of four characters (a to z, else 0) in the column ``text``; their number is bounded."""
+def alphabet(words: Iterable[str]) -> str:
+    """a to z and the other letters of some words, the commonest first."""
+    others = Counter(char for word in sorted(words) for char in word if char.isalpha() and char not in LETTERS)
+    return LETTERS + "".join(char for char, _ in others.most_common(MOST_LETTERS - len(LETTERS)))
+
+
+def count_letters(docs: DataFrame, letters: str = LETTERS) -> np.ndarray:
+    """Counts of all runs of four characters (``letters``, else 0) in the column ``text``; their number is bounded."""
+    base = len(letters) + 1
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_LETTERS ** 4, np.int64)
+        counts, classes = np.zeros(base ** 4, np.int64), np.zeros(0x110000, np.uint8)
+        classes[list(map(ord, letters))] = np.arange(1, base)
         for batch in batches:
             texts = batch.column(0).to_pylist()
             for start, end in slices(texts):
-                text = " ".join(t or "" for t in texts[start:end]).lower().encode("latin-1", "replace")
-                c = _CLASSES[np.frombuffer(b" " + text + b"  ", np.uint8)]
-                counts += np.bincount(((c[:-3] * 27 + c[1:-2]) * 27 + c[2:-1]) * 27 + c[3:], minlength=len(counts))
+                text = f" {' '.join(t or '' for t in texts[start:end]).lower()}  ".encode("utf-32-le")
+                c = classes[np.frombuffer(text, "<u4")].astype(np.int64)
+                counts += np.bincount(((c[:-3] * base + c[1:-2]) * base + c[2:-1]) * base + c[3:], minlength=len(counts))
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["run", "n"])
 
     total = docs.select("text").mapInArrow(run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(_LETTERS ** 4, np.int64)
+    counts = np.zeros(base ** 4, np.int64)
     counts[total["run"]] = total["n"]
     return counts
 
@@ -60,50 +72,66 @@ def count_letters(docs: DataFrame) -> np.ndarray:
 class Restorer:
     """Reads disguised words under a character language model given by counts of runs of four."""
 
-    def __init__(self, counts: np.ndarray):
-        table = counts.reshape(-1, _LETTERS)
-        self.chance = np.log((table + 0.01) / (table.sum(axis=1, keepdims=True) + 0.27)).astype(np.float32)
+    def __init__(self, counts: np.ndarray, letters: str = LETTERS):
+        table = counts.reshape(-1, len(letters) + 1)
+        self.base = table.shape[1]
+        self.chance = np.log((table + 0.01) / (table.sum(axis=1, keepdims=True) + 0.01 * self.base)).astype(np.float32)
+        self.codes = {letter: code for code, letter in enumerate(letters, 1)}
+        # A digit or symbol for a letter also stands for the letter with an accent.
+        plain = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters}
+        self.letters = {letter: letter for letter in letters} | {
+            char: "".join(letter for letter in letters if plain[letter] in meant) for char, meant in LOOKALIKES.items()}
 
     def restore(self, word: str) -> str | None:
         """The likeliest word that a lower-case spelling stands for; None if it can't be a word."""
         lattice = []
         for char, run in groupby(_MARKS.sub("", word)):
-            letters, size = LOOKALIKES.get(char, char if "a" <= char <= "z" else ""), len(list(run))
+            letters, size = self.letters.get(char, ""), len(list(run))
             if not letters:
                 return None
             lattice.append([letter * times for letter in letters for times in range(1, min(size, 2) + 1)])
-        paths = {(0, 0, 0): (0.0, "")}  # the last three characters, and the best way there
+        return self._likeliest(lattice)
+
+    def _likeliest(self, lattice: list[list[str]]) -> str:
+        """The likeliest text that takes one of the options of each place."""
+        paths = {(0, 0, 0): (0.0, None)}  # the last three characters, and the best way there
         for options in [*lattice, ["\0"]]:
-            new: dict[tuple, tuple[float, str]] = {}
-            for state, (score, text) in paths.items():
+            new: dict[tuple, tuple] = {}
+            for state, (score, way) in paths.items():
                 for letters in options:
                     after, total = state, score
                     for letter in letters:
-                        code = 0 if letter == "\0" else ord(letter) - 96
-                        total += float(self.chance[(after[0] * 27 + after[1]) * 27 + after[2], code])
+                        code = self.codes.get(letter, 0)
+                        total += float(self.chance[(after[0] * self.base + after[1]) * self.base + after[2], code])
                         after = (after[1], after[2], code)
                     if after not in new or total > new[after][0]:
-                        new[after] = (total, text + letters)
+                        new[after] = (total, (way, letters))
             paths = new
-        return max(paths.values())[1].rstrip("\0")
+        way, parts = max(paths.values(), key=lambda path: path[0])[1], []
+        while way:
+            way, letters = way
+            parts.append(letters)
+        return "".join(reversed(parts)).rstrip("\0")
 
 
 class Scorer:
     """Sums the weights of the distinct words of a text, plain or disguised."""
 
-    def __init__(self, counts: np.ndarray, weights: dict[str, float]):
-        self.restorer, self.weights, self.seen = Restorer(counts), weights, {}
+    def __init__(self, counts: np.ndarray, weights: dict[str, float], letters: str = LETTERS):
+        self.restorer, self.weights, self.seen = Restorer(counts, letters), weights, {}
+        self.longest = max((len(word) for word in weights if word.isalpha()), default=0)
 
     def _word(self, token: str) -> str | None:
         """The weighted word that a token stands for, if any."""
         plain = token.strip(_EDGES)
         if plain in self.weights:
             return plain
-        if plain.isalpha() and not _REPEATED.search(plain):
+        if plain.isalpha() and not _DOUBLED.search(plain):
             return None
         for spelling in {token.rstrip(".,;:?!\"')"), plain}:
-            # Weighted words are no longer than this even if every letter is followed by a mark or repeated.
-            if 3 <= len(spelling) <= 64 and (word := self.restorer.restore(spelling)) in self.weights:
+            spelling = _REPEATED.sub(r"\1\1", _MARKS.sub("", spelling))
+            # Without marks, and with runs cut to two, a weighted word is spelled with at most twice its letters.
+            if 3 <= len(spelling) <= 2 * self.longest and (word := self.restorer.restore(spelling)) in self.weights:
                 return word
         return None
 
@@ -127,7 +155,7 @@ def word_weights(sample: DataFrame) -> dict[str, float]:
     ``sample`` has ``text, toxic``.  A word counts once for each word that it follows, so that copies of a
     text don't add up.  The result is no larger than the vocabulary of the bounded sample.
     """
-    words = F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.regexp_replace(w, r"^\W+|\W+$", ""))
+    words = F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.regexp_replace(w, r"(?U)^\W+|\W+$", ""))
     pairs = (sample.select("toxic", words.alias("words"))
              .select("toxic", F.explode(F.arrays_zip(F.col("words").alias("word"), F.expr(
                  "concat(array(''), words)").alias("before"))).alias("pair"))
@@ -170,8 +198,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = (
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share)
     # The sample's size is bounded, so it may be broadcast.
     sample = checkpointed(docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic"))
-    counts, weights = count_letters(docs), word_weights(sample.where("text is not null"))
-    model = docs.sparkSession.sparkContext.broadcast((counts, weights))
+    weights = word_weights(sample.where("text is not null"))
+    letters = alphabet(weights)
+    model = docs.sparkSession.sparkContext.broadcast((count_letters(docs, letters), weights, letters))
 
     def evidence() -> Callable:
         scorer = Scorer(*model.value)
