@@ -10,7 +10,7 @@ from tests.llm.data import ODD_TEXTS, documents, sentences
 from tripflow.llm import chat_format
 from tripflow.llm.packing import best_fit, pack_sequences
 from tripflow.llm.personal_data import find_personal_data, find_spans, luhn
-from tripflow.llm.toxicity import Restorer, score_toxicity
+from tripflow.llm.toxicity import Restorer, Scorer, score_toxicity
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -69,6 +69,16 @@ def test_toxicity_is_learned_and_seen_through_disguise(spark):
     assert score_toxicity(documents(spark, texts).where("doc_id < 0"), labels.where("doc_id < 0")).count() == 0
 
 
+def test_spaced_out_words_have_borders():
+    words = "you are a moron i said that the asset is on the way or at home am i stupid he read a book in the class " * 50
+    c = np.array([ord(x) - 96 if x.isalpha() else 0 for x in f" {words}  "])
+    counts = np.bincount(((c[:-3] * 27 + c[1:-2]) * 27 + c[2:-1]) * 27 + c[3:], minlength=27 ** 4)
+    scorer = Scorer(counts, {"moron": 1.0, "stupid": 2.0, "ass": 4.0})
+    texts = {"you are a m o r o n": 1, "s t u p i d m o r o n": 3, "I m 0 r 0 n": 1, "à m o r o n": 1, "m - o - r - o - n !": 1,
+             "y o u a r e s t u p i d , i s a i d": 2, "t h e a s s e t": 0, "a b c": 0, "t h e c l a s s": 0}
+    assert {text: scorer.evidence(text) for text in texts} == texts
+
+
 def test_doubled_long_and_accented_disguises_are_seen(spark):
     rnd, texts = random.Random(5), sentences(800, 11, 30)
     insults = ["blockhead", "crétinûle", "dümmlingß"]

@@ -1,8 +1,8 @@
 """Score texts for toxicity, seeing through disguised spelling.
 
 A word written with digits and symbols for letters, with blanks or marks between its letters or with
-repeated letters is a lattice of the words it may stand for.  A character language model of the corpus
-picks the likeliest (Viterbi); plain and restored words are then scored with weights learned from labels.
+repeated letters is a lattice of the words it may stand for; in a row of single characters each may begin
+a word.  A character language model of the corpus picks the likeliest (Viterbi); plain and restored words are then scored with weights learned from labels.
 """
 
 from __future__ import annotations
@@ -92,6 +92,19 @@ class Restorer:
             lattice.append([letter * times for letter in letters for times in range(1, min(size, 2) + 1)])
         return self._likeliest(lattice)
 
+    def read_spaced(self, chars: str) -> list[str]:
+        """The likeliest words that a row of single lower-case characters spells; they may begin at any of them."""
+        lattice, before = [], ""
+        for char in chars:
+            options = [border + letter for letter in self.letters.get(char, "") for border in ("", " ")]
+            if char in self.codes:
+                options += [""] * (char == before)
+            else:  # a mark may stand between letters or words, anything else between words
+                options += [" "] if options or char.isalnum() else ["", " "]
+            lattice.append(options)
+            before = char
+        return self._likeliest(lattice).split()
+
     def _likeliest(self, lattice: list[list[str]]) -> str:
         """The likeliest text that takes one of the options of each place."""
         paths = {(0, 0, 0): (0.0, None)}  # the last three characters, and the best way there
@@ -114,13 +127,35 @@ class Restorer:
         return "".join(reversed(parts)).rstrip("\0")
 
 
+def with_words(counts: np.ndarray, words: Iterable[str], letters: str = LETTERS) -> np.ndarray:
+    """Counts of runs of four as if some words, which are likelier to be spaced out, made up a tenth of the text."""
+    codes, base = {letter: code for code, letter in enumerate(letters, 1)}, len(letters) + 1
+    more = np.zeros((base,) * 4)
+    before = counts.reshape(more.shape)[:, :, 0].sum(axis=-1) / max(counts.sum(), 1)  # the last letters of words
+    for word in words:
+        c = [*(codes.get(char, 0) for char in word), 0, 0]
+        more[:, :, 0, c[0]] += before
+        more[:, 0, c[0], c[1]] += before.sum(axis=0)
+        for run in zip([0, *c], c, c[1:], c[2:]):
+            more[run] += 1
+    return counts + 0.1 * counts.sum() / max(more.sum(), 1) * more.ravel()
+
+
 class Scorer:
     """Sums the weights of the distinct words of a text, plain or disguised."""
 
     def __init__(self, counts: np.ndarray, weights: dict[str, float], letters: str = LETTERS):
         self.restorer, self.weights, self.seen = Restorer(counts, letters), weights, {}
+        self.spaced = Restorer(with_words(counts, weights, letters), letters)
         self.longest = max((len(word) for word in weights if word.isalpha()), default=0)
 
+    def _words(self, token: str) -> list[str]:
+        """The weighted words that a token, or a run of single characters with blanks between them, stands for."""
+        if " " in token:
+            return [word for word in self.spaced.read_spaced(token[::2]) if word in self.weights]
+        word = self._word(token)
+        return [word] if word else []
+
     def _word(self, token: str) -> str | None:
         """The weighted word that a token stands for, if any."""
         plain = token.strip(_EDGES)
@@ -138,15 +173,15 @@ class Scorer:
     def evidence(self, text: str | None) -> float:
         text = (text or "").lower()
         tokens = set(text.split())
-        tokens.update(match.group().replace(" ", "") for match in _SPACED.finditer(text))
+        tokens.update(match.group() for match in _SPACED.finditer(text))
         new = tokens.difference(self.seen)
         if len(self.seen) + len(new) > REMEMBERED:
             self.seen.clear()
             new = tokens
         for token in new:
-            self.seen[token] = self._word(token)
-        words = set(map(self.seen.__getitem__, tokens))
-        return sum(self.weights[word] for word in sorted(words - {None}))
+            self.seen[token] = self._words(token)
+        words = set().union(*map(self.seen.__getitem__, tokens))
+        return sum(self.weights[word] for word in sorted(words))
 
 
 def word_weights(sample: DataFrame) -> dict[str, float]:
