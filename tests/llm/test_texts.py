@@ -69,6 +69,15 @@ def test_toxicity_is_learned_and_seen_through_disguise(spark):
     assert score_toxicity(documents(spark, texts).where("doc_id < 0"), labels.where("doc_id < 0")).count() == 0
 
 
+def test_accounts_end_before_the_words_that_follow():
+    for account in ("ES91 2100 0418 4502 0005 1332", "ES9121000418450200051332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034",
+                    "PL61 1090 1014 0000 0712 1981 2874", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"):
+        for before, after in (("", ""), ("to ", " BIC CAIX"), ("", " EUR 50"), ("REF12 ", " BANK OF X"), ("AB12 CDEF GHIJ ", " A")):
+            found = [(s["kind"], before + account == (before + account + after)[:s["end"]], s["start"])
+                     for s in find_spans(before + account + after)]
+            assert found == [("iban", True, len(before))], before + account + after
+
+
 def test_spaced_out_words_have_borders():
     words = "you are a moron i said that the asset is on the way or at home am i stupid he read a book in the class " * 50
     c = np.array([ord(x) - 96 if x.isalpha() else 0 for x in f" {words}  "])

@@ -51,6 +51,20 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank accounts that pass their checksum; groups at the end of a match may be words that follow the account."""
+    match = _IBAN.search(text)
+    while match:
+        start, end = match.span()
+        while end - start >= 15 and not mod97(text[start:end].replace(" ", "")):
+            end = max(text.rfind(" ", start, end), start)
+        if end - start >= 15:  # no account is shorter
+            yield start, end
+        else:
+            end = start + 1
+        match = _IBAN.search(text, end)
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Leftmost addresses: from each @, the characters before it back to the last match, and the domain after it."""
     end, at = 0, text.find("@")
@@ -87,7 +101,7 @@ def find_spans(text: str | None) -> list[dict]:
         for match in _PHONE.finditer(text):
             if 10 <= sum(map(str.isdigit, match.group())) <= 15:
                 found.append(("phone", *match.span()))
-        more = [("iban", *m.span()) for m in _IBAN.finditer(text) if mod97(m.group().replace(" ", ""))]
+        more = [("iban", *span) for span in _accounts(text)]
         more += [("local_phone", *m.span()) for m in _LOCAL_PHONE.finditer(text)]
         found += [x for x in more if not any(x[1] < end and start < x[2] for _, start, end in found)]
     spans = []
