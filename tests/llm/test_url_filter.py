@@ -55,7 +55,7 @@ def test_learned_rules_equal_a_search_of_all_token_sets(spark):
     assert found == pytest.approx(expected) and len({verdict for _, verdict in found}) == 2
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     labelled = spark.createDataFrame([*rows, (None, "block"), ("http://a.b/c", None)], LABELS)
-    judged = filter_urls(pages, labelled, policy=(Rule("allow", "blog.org", "/"),), support=0.02, confidence=0.8)
+    judged = filter_urls(pages, labelled, policy=(Rule("allow", "blog.org", "/"),), support=0.02, addresses=1, confidence=0.8)
     for row in judged.withColumn("own", F.lit(1)).collect():
         sure = {verdict: max([s for (part, v), s in expected.items() if part <= tokens[row.page_id][0] and v == verdict], default=0)
                 for verdict in ("allow", "block")}

@@ -26,8 +26,9 @@ class Rule(NamedTuple):
 
 POLICY = (Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
           Rule("block", "net", "/es/"), Rule("block", "net", "/fr/"))
-# Learned rules hold for this share of the labelled addresses at least, and are right this often.
+# Learned rules are right for this share of the labelled addresses at least, for this many, and this often.
 LEAST_SUPPORT = 0.01
+LEAST_ADDRESSES = 20
 LEAST_CONFIDENCE = 0.8
 _VERDICT = "verdict "
 
@@ -99,7 +100,7 @@ def match_rules(looked: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def filter_urls(pages: DataFrame, labelled: DataFrame, policy: tuple[Rule, ...] = POLICY, support: float = LEAST_SUPPORT,
-                confidence: float = LEAST_CONFIDENCE) -> DataFrame:
+                addresses: int = LEAST_ADDRESSES, confidence: float = LEAST_CONFIDENCE) -> DataFrame:
     """Judge each row of ``pages`` (``page_id, url``): ``page_id, host, path, rule, verdict``.
 
     ``rule`` is the longest fitting rule of the policy, such as ``net/``, and gives the verdict, ``allow`` or
@@ -113,7 +114,7 @@ def filter_urls(pages: DataFrame, labelled: DataFrame, policy: tuple[Rule, ...]
         return rows.select(*columns, host.alias("host"), path.alias("path")).withColumn("tokens", url_tokens())
 
     known = split(labelled.where("url is not null and verdict is not null"), "verdict").where("host != ''")
-    rules = mine_rules(known, support, confidence)
+    rules = mine_rules(known, min(1.0, max(support, addresses / max(1, known.count()))), confidence)
     judged = split(pages, "page_id").withColumn("fit", fitting_rule(policy))
     learned = _kept(match_rules(judged.where("fit is null").select("tokens").distinct(), rules), "url-verdicts")
     return judged.join(learned, "tokens", "left").select(
