@@ -31,8 +31,12 @@ HOT_SHARE = 1 / 10_000
 # Marks the end of a piece among its words; the byte occurs in no UTF-8 text.
 _END = b"\xff"
 _SPELLING = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + b".,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + 10 * _END)
-_STRIPES = ("lang string, first binary, second binary, part long, parts long, next array<binary>, counts array<long>")
+# The stripes that one task sends to one group, as lists: ``words`` holds each word (and language) once, the other
+# columns are places in it, and every stripe has its number of entries in ``sizes``.
+_STRIPES = ("group long, words array<binary>, lang array<int>, first array<int>, second array<int>, cut array<boolean>, "
+            "sizes array<int>, next array<int>, counts array<int>")
 _MERGED = "lang string, first binary, second binary, total long, next array<binary>, counts array<long>"
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def pieces(text: bytes | None) -> list[bytes]:
@@ -57,14 +61,14 @@ def _lists(values: pa.Array, starts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)).astype(np.int32)), values)
 
 
-def _stripes_of(langs: list, texts: list, parts_of: dict) -> list[pa.Array]:
-    """The stripes of some texts as columns: ``lang, first, second, part, parts, next, counts``."""
+def _stripes_of(langs: list, texts: list, parts_of: dict, groups: int) -> list[pa.Array]:
+    """The stripes of some texts, packed for the groups that merge them."""
     split = list(map(pieces, texts))
-    vocabulary = sorted(set(chain.from_iterable(split)) | {_END})  # the mark sorts last
+    names = sorted(set(langs))
+    vocabulary = sorted(set(chain.from_iterable(split)) | {_END, *map(str.encode, names)})  # the mark sorts last
     place = {word: i for i, word in enumerate(vocabulary)}
     size, end = len(vocabulary), len(vocabulary) - 1
     words = np.fromiter(chain(map(place.__getitem__, chain.from_iterable(split)), (end, end)), np.int64)
-    names = sorted(set(langs))
     number = {lang: i for i, lang in enumerate(names)}
     lang = np.repeat([number[lang] for lang in langs], list(map(len, split)))
     at = np.flatnonzero((words[:-2] != end) & (words[1:-1] != end))
@@ -72,26 +76,36 @@ def _stripes_of(langs: list, texts: list, parts_of: dict) -> list[pa.Array]:
     entries, counts = np.unique(pair * size + words[at + 2], return_counts=True)
     pair, following = entries // size, entries % size
     lang, first, second = pairs // size // size, pairs // size % size, pairs % size
+    hashes = np.fromiter(map(crc32, vocabulary), np.uint64, size)
     # A stripe whose words are both hot is cut by the next word's hash, alike in every task.
     shares = np.ones(len(names) * size, np.int64)
     for (name, word), n in parts_of.items():
         if name in number and word in place:
             shares[number[name] * size + place[word]] = n
     parts = np.minimum(shares[lang * size + first], shares[lang * size + second])
-    part = np.zeros(len(entries), np.int64)
-    hot = np.flatnonzero(parts[pair] > 1)
-    if len(hot):
-        part[hot] = np.array([crc32(vocabulary[i]) for i in following[hot]], np.int64) % parts[pair[hot]]
-        order = np.lexsort((part, pair))
-        pair, following, counts, part = pair[order], following[order], counts[order], part[order]
-    starts = np.flatnonzero(np.diff(pair, prepend=-1) | np.diff(part, prepend=-1))
-    text, keys = pa.array(vocabulary, pa.binary()), pair[starts]
-    return [pa.array(names, pa.string()).take(pa.array(lang[keys])), text.take(pa.array(first[keys])),
-            text.take(pa.array(second[keys])), pa.array(part[starts]), pa.array(parts[keys]),
-            _lists(text.take(pa.array(following)), starts), _lists(pa.array(counts), starts)]
-
-
-def build_stripes(docs: DataFrame, parts_of: dict) -> DataFrame:
+    lang = np.array([place[name.encode()] for name in names], np.int64)[lang]
+    part = hashes[following] % parts[pair].astype(np.uint64)
+    group = ((hashes[lang] * _MIX + hashes[first]) * _MIX + hashes[second])[pair] + part
+    group = ((group * _MIX >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
+    order = np.lexsort((part, pair, group)) if len(parts_of) else np.argsort(group, kind="stable")
+    group, pair, part, following, counts = (x[order] for x in (group, pair, part, following, counts))
+    stripe = np.flatnonzero(np.diff(pair, prepend=-1) | np.diff(part.astype(np.int64), prepend=-1) | np.diff(group, prepend=-1))
+    key, of = pair[stripe], group[stripe]
+    # The words of each group, and for each use of a word its place among them.
+    uses = [of * size + lang[key], of * size + first[key], of * size + second[key], group * size + following]
+    used = np.unique(np.concatenate(uses))
+    sent, offsets = np.unique(used // size, return_index=True)
+    start = np.zeros(groups, np.int64)
+    start[sent] = offsets
+    local = [pa.array((np.searchsorted(used, use) - start[own]).astype(np.int32)) for use, own in zip(uses, [of, of, of, group])]
+    stripes, cells = np.searchsorted(of, sent), np.searchsorted(group, sent)
+    sizes = np.diff(np.append(stripe, len(group)))
+    return [pa.array(sent), _lists(pa.array(vocabulary, pa.binary()).take(pa.array(used % size)), offsets),
+            *[_lists(column, stripes) for column in local[:3]], _lists(pa.array(parts[key] > 1), stripes),
+            _lists(pa.array(sizes.astype(np.int32)), stripes), _lists(local[3], cells), _lists(pa.array(counts.astype(np.int32)), cells)]
+
+
+def build_stripes(docs: DataFrame, parts_of: dict, groups: int) -> DataFrame:
     """The stripes of ``docs`` (``lang, text``, the text as bytes), several for the same pair of words.
 
     ``parts_of`` gives for hot words (language, word) the number of parts that their stripes are cut to.
@@ -100,57 +114,52 @@ def build_stripes(docs: DataFrame, parts_of: dict) -> DataFrame:
         for batch in batches:
             langs, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for start, end in slices(texts, SLICE_CHARS):
-                yield pa.RecordBatch.from_arrays(_stripes_of(langs[start:end], texts[start:end], parts_of),
-                                                 ["lang", "first", "second", "part", "parts", "next", "counts"])
+                yield pa.RecordBatch.from_arrays(
+                    _stripes_of(langs[start:end], texts[start:end], parts_of, groups),
+                    ["group", "words", "lang", "first", "second", "cut", "sizes", "next", "counts"])
 
     return docs.mapInArrow(run, _STRIPES)
 
 
-def _codes(column: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
-    """Distinct values of a column and the place of each row's value among them."""
-    coded = column.combine_chunks().dictionary_encode()
-    return coded.dictionary, coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-
-
 def _merge(table: pa.Table, least: int) -> pa.Table:
-    """Merge the stripes with the same key elementwise; entries under ``least`` only count towards the sum."""
-    langs, lang = _codes(table["lang"])
-    heads, first = _codes(table["first"])
-    tails, second = _codes(table["second"])
-    keys, key = np.unique((lang * len(heads) + first) * len(tails) + second, return_inverse=True)
-    stripes = table["next"].combine_chunks()
-    words, following = _codes(pa.chunked_array([stripes.flatten()]))
-    counts = table["counts"].combine_chunks().flatten().to_numpy()
-    key_of = np.repeat(key, np.diff(stripes.offsets.to_numpy()))
-    entries, entry = np.unique(key_of * len(words) + following, return_inverse=True)
-    merged = np.zeros(len(entries), np.int64)
-    np.add.at(merged, entry, counts)
-    key_of, following = entries // len(words), entries % len(words)
-    totals = np.zeros(len(keys), np.int64)
-    np.add.at(totals, key_of, merged)
+    """Merge a group's stripes with the same key elementwise; entries under ``least`` only count towards the sum."""
+    columns = {name: table[name].combine_chunks() for name in table.column_names if name != "group"}
+    coded = columns["words"].flatten().dictionary_encode()
+    words, code = coded.dictionary, coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+    offset = np.append(0, np.cumsum(columns["words"].value_lengths().to_numpy()))[:-1]
+
+    def flat(name: str) -> np.ndarray:
+        return columns[name].flatten().to_numpy(zero_copy_only=False)
+
+    def codes(name: str) -> np.ndarray:
+        return code[flat(name) + np.repeat(offset, columns[name].value_lengths().to_numpy())]
+
+    size = len(words)
+    langs, lang = np.unique(codes("lang"), return_inverse=True)
+    keys, key = np.unique((lang * size + codes("first")) * size + codes("second"), return_inverse=True)
+    entries, entry = np.unique(np.repeat(key, flat("sizes")) * size + codes("next"), return_inverse=True)
+    merged = np.bincount(entry, flat("counts")).astype(np.int64)
+    key_of, following = entries // size, entries % size
+    totals = np.bincount(key_of, merged, len(keys)).astype(np.int64)
     whole = np.ones(len(keys), bool)
-    whole[key[table["parts"].to_numpy() > 1]] = False  # other parts may add to the sum
+    whole[key[flat("cut")]] = False  # other parts may add to the sum
     kept = np.flatnonzero((totals >= least) | ~whole)
-    end = words.index(pa.scalar(_END, words.type)).as_py()
-    often = (merged >= least) & (following != end)
-    key_of, following, merged = key_of[often], following[often], merged[often]
     # Whatever is often enough belongs to a pair that is, so the remaining entries follow the kept keys.
-    starts = np.searchsorted(key_of, kept)
-    codes = keys[kept]
-    return pa.table({"lang": langs.take(pa.array(codes // len(tails) // len(heads))),
-                     "first": heads.take(pa.array(codes // len(tails) % len(heads))),
-                     "second": tails.take(pa.array(codes % len(tails))), "total": totals[kept],
-                     "next": _lists(words.take(pa.array(following)), starts), "counts": _lists(pa.array(merged), starts)})
+    often = (merged >= least) & (following != words.index(pa.scalar(_END, words.type)).as_py())
+    starts = np.searchsorted(key_of[often], kept)
+    keys = keys[kept]
+    return pa.table({"lang": words.take(pa.array(langs[keys // size // size])).cast(pa.string()),
+                     "first": words.take(pa.array(keys // size % size)), "second": words.take(pa.array(keys % size)),
+                     "total": totals[kept], "next": _lists(words.take(pa.array(following[often])), starts),
+                     "counts": _lists(pa.array(merged[often]), starts)})
 
 
-def merge_stripes(stripes: DataFrame, least: int, groups: int) -> DataFrame:
+def merge_stripes(stripes: DataFrame, least: int) -> DataFrame:
     """One stripe for each pair of words that occurs ``least`` times, with its sum and its frequent entries.
 
     A stripe that is cut to parts still has a row for each of them.
     """
-    group = F.pmod(F.xxhash64("lang", "first", "second", "part"), F.lit(groups))
-    return (stripes.withColumn("group", group).groupBy("group")
-            .applyInArrow(lambda table: _merge(table, least), _MERGED))
+    return stripes.groupBy("group").applyInArrow(lambda table: _merge(table, least), _MERGED)
 
 
 def _kept(df: DataFrame, label: str) -> DataFrame:
@@ -188,7 +197,7 @@ def collocations(docs: DataFrame, least: int = 10, share: int = 50, most: int =
     # At most 1 / HOT_SHARE words; each gets parts by its share of all words.
     hot = words.where(F.col("n") >= max(1, HOT_SHARE * count)).collect() if groups > 1 else []
     parts_of = {(r["lang"], bytes(r["word"])): -(-r["n"] * groups // count) for r in hot}
-    stripes = _kept(merge_stripes(build_stripes(rows, parts_of), least, groups), "stripes")
+    stripes = _kept(merge_stripes(build_stripes(rows, parts_of, groups), least), "stripes")
 
     pairs = (stripes.groupBy("lang", "first", "second")
              .agg(F.sum("total").alias("a"), F.max(F.array_max("counts")).alias("extended")).where(F.col("a") >= least))
