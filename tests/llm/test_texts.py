@@ -35,6 +35,14 @@ def test_spans_equal_plain_patterns():
         assert got == set(plain_spans(text)), text
 
 
+def test_long_runs_of_digits_and_many_spans():
+    zeros = "0" * 5000
+    assert [(s["kind"], s["end"]) for s in find_spans(f"{zeros}.1.1.1")] == [("ip", 5006)]
+    assert find_spans(f"{zeros}256.1.1.1") == []
+    # An invented phone directory; comparing all spans with each other would take minutes.
+    assert len(find_spans("call (555) 123-4567 or a@b.example.com, 192.0.2.1\n" * 20_000)) == 60_000
+
+
 def test_checksums_context_and_masks(spark):
     texts = [*ODD_TEXTS, "Card 4111 1111 1111 1111, mail a.b@mail.example.com", "IBAN GB82 WEST 1234 5698 7654 32 here",
              "GB83 WEST 1234 5698 7654 32", "call (555) 123-4567 now", "part 555-123-4567", "a" * 50_000 + "@" + "1" * 50_000]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,24 +25,28 @@ def slices(texts: list, most: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def map_columns(df: DataFrame, schema: str, prepare: Callable, text: int = 1) -> DataFrame:
-    """Map the columns of ``df`` to the columns of ``schema``.
+def map_columns(df: DataFrame, schema: str, prepare: Callable, text: int = 1, keep: Sequence[str] = ()) -> DataFrame:
+    """Map the columns of ``df`` to the columns of ``schema``, followed by the columns ``keep`` as they are.
 
     ``prepare()`` runs once in each task and returns a function from column lists (a slice of rows,
     in order) to a tuple of result columns.  ``text`` is the position of the column whose length
-    bounds a slice.  Results may have another number of rows than the slice.
+    bounds a slice.  Results may have another number of rows than the slice, unless columns are kept.
+    The columns ``keep`` must be the last ones of ``df``; the function doesn't get them.
     """
     kind = _parse_datatype_string(schema)
     assert isinstance(kind, StructType)
-    arrow = to_arrow_schema(kind)
+    arrow, taken = to_arrow_schema(kind), len(df.columns) - len(keep)
+    kind = StructType([*kind.fields, *df.schema.fields[taken:]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = prepare()
         for batch in batches:
-            columns = [column.to_pylist() for column in batch.columns]
+            columns = [column.to_pylist() for column in batch.columns[:taken]]
+            named = pa.schema([*arrow, *list(batch.schema)[taken:]])
             for start, end in slices(columns[text]):
                 made = work(*(column[start:end] for column in columns))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(values, type=field.type) for values, field in zip(made, arrow)], schema=arrow)
+                made = [pa.array(values, type=field.type) for values, field in zip(made, arrow)]
+                kept = [column.slice(start, end - start) for column in batch.columns[taken:]]
+                yield pa.RecordBatch.from_arrays([*made, *kept], schema=named)
 
     return df.mapInArrow(run, kind)

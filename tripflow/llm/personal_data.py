@@ -7,7 +7,9 @@ them, and words nearby raise a span's score.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +94,8 @@ def find_spans(text: str | None) -> list[dict]:
     found = [("email", *span) for span in _emails(text)]
     if _DIGIT.search(text):
         for match in _IP.finditer(text):
-            if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match.group().split(".")):
+            parts = [part.lstrip("0") for part in match.group().split(".")]
+            if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
                 found.append(("ip", *match.span()))
         for match in _CARD.finditer(text):
             digits = match.group().replace(" ", "").replace("-", "")
@@ -103,7 +106,10 @@ def find_spans(text: str | None) -> list[dict]:
                 found.append(("phone", *match.span()))
         more = [("iban", *span) for span in _accounts(text)]
         more += [("local_phone", *m.span()) for m in _LOCAL_PHONE.finditer(text)]
-        found += [x for x in more if not any(x[1] < end and start < x[2] for _, start, end in found)]
+        # A span overlaps an earlier one if one of those that begin before its end also ends after its start.
+        starts = sorted(start for _, start, _ in found)
+        ends = list(accumulate(sorted((start, end) for _, start, end in found), lambda most, span: max(most, span[1]), initial=0))
+        found += [x for x in more if ends[bisect_left(starts, x[2])] <= x[1]]
     spans = []
     for kind, start, end in found:
         near = text[max(0, start - NEARBY):start] + " " + text[end:end + NEARBY]
@@ -123,11 +129,12 @@ def mask(text: str | None, spans: list[dict]) -> str | None:
     return "".join([*parts, text[end:]]) if spans else text
 
 
-def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                       keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id, spans, masked`` of every row: the personal data found in the whole text, and the text without it.
 
-    A null text has no spans and stays null.  Repeated rows and null ids give a row each; other columns
-    are ignored.
+    A null text has no spans and stays null.  Repeated rows and null ids give a row each.  The columns
+    ``keep`` are returned too; others are ignored.
     """
     def prepare() -> Callable:
         def work(ids: list, texts: list) -> tuple:
@@ -136,9 +143,9 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
         return work
 
     kind = dict(docs.dtypes)[id_column]
-    return map_columns(docs.select(F.col(id_column), F.col(text_column)),
+    return map_columns(docs.select(F.col(id_column), F.col(text_column), *keep),
                        f"doc_id {kind}, spans array<struct<kind: string, start: long, end: long, score: double>>, "
-                       "masked string", prepare)
+                       "masked string", prepare, keep=keep)
 
 
 def _listed(spans: Column) -> Column:

@@ -8,16 +8,21 @@ merge into maximal intervals of words, which are removed.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, _parse_datatype_string
 
 # Bytes of text that one range of documents holds, about; a range is a task's unit of work.
 RANGE_BYTES = 8_000_000
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -44,10 +49,10 @@ def window_hashes(texts: list[list[bytes]], size: int) -> tuple[np.ndarray, np.n
     return windows[starts], counts
 
 
-def _range_windows(rows: pd.DataFrame, size: int) -> tuple[pd.DataFrame, list[list[bytes]], np.ndarray, np.ndarray]:
-    """The rows, their words between ASCII white space, the hashes of all windows and each row's number of windows."""
-    words = [text.split() if text else [] for text in rows["text"]]
-    return rows, words, *window_hashes(words, size)
+def _range_windows(texts: list[bytes | None], size: int) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
+    """The texts' words between ASCII white space, the hashes of all windows and each text's number of windows."""
+    words = [text.split() if text else [] for text in texts]
+    return words, *window_hashes(words, size)
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -61,14 +66,14 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
 
 
-def _send(rows: pd.DataFrame, size: int, parts: int) -> pd.DataFrame:
+def _send(rows: pa.Table, size: int, parts: int) -> pa.Table:
     """A range's distinct window hashes, cut to ``parts`` equal spans of hash values."""
-    hashes = np.unique(_range_windows(rows, size)[2])
+    hashes = np.unique(_range_windows(rows["text"].to_pylist(), size)[1])
     part = (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
     cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
     full = np.flatnonzero(np.diff(cuts))
-    return pd.DataFrame({"range": rows["range"].iloc[0], "part": full,
-                         "hashes": [_pack(hashes[cuts[i]:cuts[i + 1]]) for i in full]})
+    return pa.table({"range": np.full(len(full), rows["range"][0].as_py(), np.int64), "part": full,
+                     "hashes": pa.array([_pack(hashes[cuts[i]:cuts[i + 1]]) for i in full], pa.binary())})
 
 
 def _count(rows: pd.DataFrame) -> pd.DataFrame:
@@ -84,12 +89,21 @@ def _count(rows: pd.DataFrame) -> pd.DataFrame:
                          "count": list(map(len, hashes)), "earlier": [np.packbits(mark).tobytes() for mark in marks]})
 
 
-def _cut(rows: pd.DataFrame, marks: pd.DataFrame, size: int) -> pd.DataFrame:
+def _without_spans(text: bytes, spans: list[list[int]]) -> bytes:
+    """The text without some intervals of words and the white space after each of those words."""
+    edges = [match.start() for match in _WORD.finditer(text)] + [len(text)]
+    starts = [0, *(edges[end] for _, end in spans)]
+    left = b"".join(text[start:edges[span[0]]] for start, span in zip(starts, spans)) + text[starts[-1]:]
+    return left.rstrip() if starts[-1] == len(text) else left
+
+
+def _cut(rows: pa.Table, marks: pa.Table, size: int, layout: bool) -> pa.Table:
     """Remove the words of a range's documents that repeated windows cover."""
-    rows, words, hashes, counts = _range_windows(rows, size)
+    texts = rows["text"].to_pylist()
+    words, hashes, counts = _range_windows(texts, size)
     distinct, place = np.unique(hashes, return_inverse=True)
-    earlier = [np.unpackbits(np.frombuffer(bits, np.uint8), count=n).astype(bool)
-               for n, bits in marks.sort_values("part")[["count", "earlier"]].itertuples(index=False)]
+    earlier = [np.unpackbits(np.frombuffer(mark["earlier"], np.uint8), count=mark["count"]).astype(bool)
+               for mark in sorted(marks.to_pylist(), key=lambda mark: mark["part"])]
     earlier = np.concatenate([*earlier, np.zeros(0, bool)])
     # Within the range, a window is repeated if a document with a smaller id starts it.
     orders = np.repeat(rows["order"].to_numpy(), counts)
@@ -97,38 +111,39 @@ def _cut(rows: pd.DataFrame, marks: pd.DataFrame, size: int) -> pd.DataFrame:
     np.minimum.at(first, place, orders)
     repeated = earlier[place] | (first[place] < orders)
     kept, removed, spans = [], [], []
-    for own, marked in zip(words, np.split(repeated, np.cumsum(counts)[:-1]) if len(words) else []):
-        if not marked.any():
-            kept.append(b" ".join(own).decode())
-            removed.append(0)
-            spans.append([])
-            continue
-        edge = np.zeros(len(own) + 1, np.int64)
-        at = np.flatnonzero(marked)
-        edge[at] += 1
-        edge[at + size] -= 1
-        covered = np.cumsum(edge)[:-1] > 0
-        kept.append(b" ".join(compress(own, (~covered).tolist())).decode())
+    for text, own, marked in zip(texts, words, np.split(repeated, np.cumsum(counts)[:-1]) if len(words) else []):
+        covered = np.zeros(len(own), bool)
+        if marked.any():
+            edge = np.zeros(len(own) + 1, np.int64)
+            at = np.flatnonzero(marked)
+            edge[at] += 1
+            edge[at + size] -= 1
+            covered = np.cumsum(edge)[:-1] > 0
         removed.append(int(covered.sum()))
-        turns = np.flatnonzero(np.diff(np.r_[0, covered, 0]))
-        spans.append(turns.reshape(-1, 2).tolist())
-    return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "n_words": [len(own) for own in words],
-                         "n_removed": removed, "removed": spans, "kept": kept})
-
-
-def remove_repeated_passages(docs: DataFrame, window: int = 13, id_column: str = "doc_id",
-                             text_column: str = "text") -> DataFrame:
+        spans.append(np.flatnonzero(np.diff(np.r_[0, covered, 0])).reshape(-1, 2).tolist())
+        if layout:
+            kept.append(_without_spans(text, spans[-1]) if spans[-1] else text)
+        else:
+            kept.append(b" ".join(compress(own, (~covered).tolist()) if spans[-1] else own))
+    return pa.table({"doc_id": rows["doc_id"], "n_words": pa.array(map(len, words), pa.int64()),
+                     "n_removed": pa.array(removed, pa.int64()), "removed": pa.array(spans, pa.list_(pa.list_(pa.int64()))),
+                     "kept": pa.array(kept, pa.binary()).cast(pa.string()), "others": rows["others"]})
+
+
+def remove_repeated_passages(docs: DataFrame, window: int = 13, id_column: str = "doc_id", text_column: str = "text",
+                             layout: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Remove each word covered by a window of ``window`` words that also starts in a document with a smaller id.
 
     Returns ``doc_id, n_words, n_removed, removed, kept`` for every row: ``removed`` lists the maximal
-    intervals of removed words (start, end exclusive), ``kept`` the other words joined by single blanks.
+    intervals of removed words (start, end exclusive), ``kept`` the other words joined by single blanks.  With
+    ``layout``, ``kept`` is the given text without the removed words, and the other white space stays.
     Windows are judged on the given texts, not on what is left.  Null, blank and short texts keep all
     they have.  Rows with the same id don't count as earlier than each other; null ids count as later
-    than all others.  Ids are whole numbers; other columns are ignored.
+    than all others.  Ids are whole numbers.  The columns ``keep`` are returned too; others are ignored.
     """
     order = F.coalesce(F.col(id_column).cast("long"), F.lit(2 ** 63 - 1))
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"),
-                       order.alias("order"))
+                       order.alias("order"), F.struct(F.lit(0).alias("none"), *keep).alias("others"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(1, -(-size // RANGE_BYTES))
     # The limits of the ranges are as many numbers as there are ranges.
@@ -142,11 +157,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_column: str =
     dealt = rows.withColumn("range", range_of("order"))
     # As many spans of hash values as ranges, so that neither side outgrows a task.
     sent = (dealt.groupBy("range")
-            .applyInPandas(lambda own: _send(own, window, ranges), "range long, part long, hashes binary"))
+            .applyInArrow(lambda own: _send(own, window, ranges), "range long, part long, hashes binary"))
     marks = sent.groupBy("part").applyInPandas(_count, "range long, part long, count long, earlier binary")
+    columns = "doc_id long, n_words long, n_removed long, removed array<array<long>>, kept string"
     return (dealt.groupBy("range").cogroup(marks.groupBy("range"))
-            .applyInPandas(lambda own, found: _cut(own, found, window),
-                           "doc_id long, n_words long, n_removed long, removed array<array<long>>, kept string"))
+            .applyInArrow(lambda own, found: _cut(own, found, window, layout),
+                          StructType([*_parse_datatype_string(columns).fields, dealt.schema["others"]]))
+            .select("doc_id", "n_words", "n_removed", "removed", "kept", *[F.col("others")[c].alias(c) for c in keep]))
 
 
 def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

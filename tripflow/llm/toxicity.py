@@ -204,7 +204,12 @@ def word_weights(sample: DataFrame) -> dict[str, float]:
 
 
 def fit_odds(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the log odds of toxicity as a line over the evidence (logistic regression)."""
+    """Slope and offset of the log odds of toxicity as a line over the evidence (logistic regression).
+
+    Without any evidence, nothing speaks against a text.
+    """
+    if not len(evidence):
+        return 0.0, -20.0
     x, line = np.c_[evidence, np.ones(len(evidence))], np.zeros(2)
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
@@ -223,7 +228,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = (
 
     ``labels`` has ``doc_id, toxic`` (0 or 1).  Rows with null values or held-out ids are not learned from.
     The score is the estimated chance of label 1; null and empty texts get that of a text without
-    suspicious words.  Without any labels, all texts score alike.  Repeated rows and null ids give a row
+    suspicious words.  Without any labels, no text is toxic.  Repeated rows and null ids give a row
     each; other columns are ignored.
     """
     docs = docs.select("doc_id", "text", *keep)
@@ -239,14 +244,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = (
 
     def evidence() -> Callable:
         scorer = Scorer(*model.value)
-        return lambda ids, texts, *kept: (ids, list(map(scorer.evidence, texts)), *kept)
+        return lambda ids, texts, *more: (ids, list(map(scorer.evidence, texts)), *more)
 
     seen = map_columns(sample, "doc_id long, evidence double, toxic int", evidence).toPandas()
     slope, offset = fit_odds(seen["evidence"].to_numpy(), seen["toxic"].to_numpy())
-    kinds = dict(docs.dtypes)
-    kept = "".join(f", `{column}` {kinds[column]}" for column in keep)
     scored = map_columns(docs.select("doc_id", "text", held_out().alias("held_out"), *keep),
-                         f"doc_id {kinds['doc_id']}, evidence double, held_out boolean{kept}", evidence)
+                         f"doc_id {dict(docs.dtypes)['doc_id']}, evidence double, held_out boolean", evidence, keep=keep)
     return (scored.select("doc_id", "held_out", *keep, (1 / (1 + F.exp(-(F.col("evidence") * slope + offset)))).alias("score"))
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
 
