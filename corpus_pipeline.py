@@ -6,7 +6,7 @@ holds are cut, personal data is masked, and what is left is packed into training
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.packing import pack_documents
@@ -16,65 +16,70 @@ from tripflow.llm.simhash import near_duplicates
 from tripflow.llm.toxicity import score_toxicity
 from tripflow.session import work_dir
 
+# Each row's own key, as ids may be repeated or null.  The first stage adds it, in the order of the ids.
+KEY = "corpus_row_key"
 
-# The column with each row's own key: ids may be repeated or null, so results are matched back by this.
-KEY = "row_key"
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a new key for each row, in the order of their ids (null ids last)."""
+    docs = docs.drop(KEY)
+    return docs.orderBy(F.col("doc_id").asc_nulls_last()).withColumn(KEY, F.monotonically_increasing_id())
 
-def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a key for each row, in the order of their ids (null ids last), unless they have one.
 
-    They are written, so that a row keeps its key if a task is run again.
-    """
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with their keys; those that have none are written first, so that rows keep theirs if read again."""
     if KEY in docs.columns:
         return docs
-    ordered = docs.withColumn(KEY, F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_last(), KEY)
     path = work_dir(spark, "keyed")
-    ordered.withColumn(KEY, F.monotonically_increasing_id()).write.parquet(path)
+    _numbered(docs).write.parquet(path)
     return spark.read.parquet(path)
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    return docs.join(gone.select(KEY), KEY, "left_anti").select(docs.columns)
+def _with_text(changed: DataFrame, text: Column, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from ``changed``, which has all but the texts, with new texts and their lengths."""
+    new = {"text": text}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return changed.select(*[new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
 
 
-def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """The documents with the texts of ``changed`` (``row_key, text``), which has only documents that differ."""
-    text = F.coalesce("new_text", "text")
-    return (docs.join(changed.select(KEY, F.col("text").alias("new_text")), KEY, "left").withColumn("text", text)
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+def _others(docs: DataFrame) -> Column:
+    """All columns but the text as one, so that their names can't clash with those of an operator."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are predicted to be toxic."""
-    docs, labels = _keyed(spark, docs), spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return _without(docs, score_toxicity(docs, labels, keep=(KEY,)).where("predicted = 1"))
+    rows = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    scored = score_toxicity(rows, spark.read.parquet(f"{sf_dir}/labels.parquet"), keep=("row",))
+    return _numbered(scored.where("predicted = 0").select("row.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     docs = _keyed(spark, docs)
     copies = near_duplicates(docs, id_column=KEY).where("doc_id != component_id")
-    return _without(docs, copies.withColumnRenamed("doc_id", KEY))
+    return docs.join(copies.select(F.col("doc_id").alias(KEY)), KEY, "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 13 words and more that an earlier document holds."""
     docs = _keyed(spark, docs)
-    cut = remove_repeated_passages(docs, id_column=KEY).where("n_removed > 0")
-    return _with_text(docs, cut.select(F.col("doc_id").alias(KEY), F.col("kept").alias("text")))
+    cut = remove_repeated_passages(docs.select(KEY, "text", _others(docs)), id_column=KEY, layout=True, keep=("row",))
+    return _with_text(cut.select("kept", "row.*"), F.col("kept"), docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data with its kind."""
-    docs = _keyed(spark, docs)
-    found = find_personal_data(docs, id_column=KEY).where(F.size("spans") > 0)
-    return _with_text(docs, found.select(F.col("doc_id").alias(KEY), F.col("masked").alias("text")))
+    found = find_personal_data(docs.select("doc_id", "text", _others(docs)), keep=("row",))
+    return _with_text(found.select("masked", "row.*"), F.col("masked"), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into training sequences."""
-    return pack_documents(docs)
+    """Pack the documents into training sequences; each piece names its document's row and the file with its text."""
+    docs = _keyed(spark, docs)
+    packed = pack_documents(docs.select(F.col(KEY).alias("doc_id"), "text")).withColumnRenamed("doc_id", KEY)
+    return docs.select(KEY, "doc_id", F.input_file_name().alias("text_file")).join(packed, KEY)
 
 
 STAGES = [
@@ -87,7 +92,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder of tables."""
+    """Apply all stages to the documents of a folder of tables.
+
+    Returns the pieces of training sequences; ``text_file`` is the Parquet file that holds a piece's cleaned
+    text, in the row with the same ``corpus_row_key``.
+    """
     docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), work_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
