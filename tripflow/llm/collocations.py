@@ -9,6 +9,7 @@ whether an extension makes the pair redundant.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain
@@ -23,7 +24,7 @@ from tripflow.llm.batches import map_columns, slices
 from tripflow.session import work_dir
 
 # Characters of text whose stripes a task builds at once, and bytes of text for each group of merged stripes.
-SLICE_CHARS = 8_000_000
+SLICE_CHARS = 5_000_000
 GROUP_BYTES = 16_000_000
 # A word with this share of all words is hot; so there are at most as many hot words as this goes into one.
 HOT_SHARE = 1 / 10_000
@@ -71,6 +72,7 @@ def _stripes_of(langs: list, texts: list, parts_of: dict, groups: int) -> list[p
     words = np.fromiter(chain(map(place.__getitem__, chain.from_iterable(split)), (end, end)), np.int64)
     number = {lang: i for i, lang in enumerate(names)}
     lang = np.repeat([number[lang] for lang in langs], list(map(len, split)))
+    del split, place
     at = np.flatnonzero((words[:-2] != end) & (words[1:-1] != end))
     pairs, pair = np.unique((lang[at] * size + words[at]) * size + words[at + 1], return_inverse=True)
     entries, counts = np.unique(pair * size + words[at + 2], return_counts=True)
@@ -78,12 +80,9 @@ def _stripes_of(langs: list, texts: list, parts_of: dict, groups: int) -> list[p
     lang, first, second = pairs // size // size, pairs // size % size, pairs % size
     hashes = np.fromiter(map(crc32, vocabulary), np.uint64, size)
     # A stripe whose words are both hot is cut by the next word's hash, alike in every task.
-    shares = np.ones(len(names) * size, np.int64)
-    for (name, word), n in parts_of.items():
-        if name in number and word in place:
-            shares[number[name] * size + place[word]] = n
+    shares = np.array([parts_of.get((name, word), 1) for name in names for word in vocabulary], np.int64)
     parts = np.minimum(shares[lang * size + first], shares[lang * size + second])
-    lang = np.array([place[name.encode()] for name in names], np.int64)[lang]
+    lang = np.array([bisect_left(vocabulary, name.encode()) for name in names], np.int64)[lang]
     part = hashes[following] % parts[pair].astype(np.uint64)
     group = ((hashes[lang] * _MIX + hashes[first]) * _MIX + hashes[second])[pair] + part
     group = ((group * _MIX >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
@@ -93,7 +92,8 @@ def _stripes_of(langs: list, texts: list, parts_of: dict, groups: int) -> list[p
     key, of = pair[stripe], group[stripe]
     # The words of each group, and for each use of a word its place among them.
     uses = [of * size + lang[key], of * size + first[key], of * size + second[key], group * size + following]
-    used = np.unique(np.concatenate(uses))
+    used = np.sort(np.concatenate(uses))
+    used = used[np.flatnonzero(np.diff(used, prepend=-1))]
     sent, offsets = np.unique(used // size, return_index=True)
     start = np.zeros(groups, np.int64)
     start[sent] = offsets
