@@ -16,22 +16,16 @@ from tripflow.llm.simhash import near_duplicates
 from tripflow.llm.toxicity import score_toxicity
 from tripflow.session import work_dir
 
-# Each row's own key, as ids may be repeated or null.  The first stage adds it, in the order of the ids.
+# Each row's own key, as ids may be repeated or null.  The first stage adds it, in the order of the table's rows.
 KEY = "corpus_row_key"
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a new key for each row, in the order of their ids (null ids last)."""
-    docs = docs.drop(KEY)
-    return docs.orderBy(F.col("doc_id").asc_nulls_last()).withColumn(KEY, F.monotonically_increasing_id())
-
-
 def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents with their keys; those that have none are written first, so that rows keep theirs if read again."""
     if KEY in docs.columns:
         return docs
     path = work_dir(spark, "keyed")
-    _numbered(docs).write.parquet(path)
+    docs.withColumn(KEY, F.monotonically_increasing_id()).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -52,11 +46,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are predicted to be toxic."""
     rows = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     scored = score_toxicity(rows, spark.read.parquet(f"{sf_dir}/labels.parquet"), keep=("row",))
-    return _numbered(scored.where("predicted = 0").select("row.*"))
+    return scored.where("predicted = 0").select("row.*").withColumn(KEY, F.monotonically_increasing_id())
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the first document of each group of near copies."""
     docs = _keyed(spark, docs)
     copies = near_duplicates(docs, id_column=KEY).where("doc_id != component_id")
     return docs.join(copies.select(F.col("doc_id").alias(KEY)), KEY, "left_anti").select(docs.columns)
