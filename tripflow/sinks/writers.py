@@ -114,6 +114,23 @@ def _sql_literal(value) -> str:
     return "'" + str(value).replace("'", "\\'") + "'"
 
 
+# The partition that holds the rows of one batch of a stream.
+BATCH = "batch_id"
+
+
+def write_batch(rows: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Write the rows of a stream's batch; a batch that runs again replaces what it wrote before.
+
+    So a job that dies between writing and committing a batch leaves no row twice after its restart.  The rows
+    lie in partitions of their own (``batch_id``, after ``partition_by``), and a batch that runs again must
+    give rows for the same partitions.  Each checkpoint needs its own table, as a new one counts from 0.
+    """
+    spark, rows = rows.sparkSession, rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+    if not table_exists(spark, table):
+        rows.limit(0).write.format("parquet").partitionBy(*partition_by, BATCH).saveAsTable(table)
+    overwrite_partitions(rows, table)
+
+
 def clear_partitions(spark: SparkSession, table: str, column: str, values: Sequence) -> None:
     """Empty the given partitions of ``table`` (static overwrite with no rows)."""
     cols = [c for c in spark.table(table).columns if c != column]

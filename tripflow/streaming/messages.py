@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.columns import INT_MAX, INT_MIN
+from tripflow.schemas import MESSAGE_SCHEMA
 from tripflow.sinks.writers import append_jdbc, append_table
 
-# Topic rows as delivered (message table or broker records).
-MESSAGE_SCHEMA = "msg_offset bigint, msg_partition int, publish_time timestamp, msg_key string, value string"
-
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMBER_KINDS = _INTEGER_KINDS + ("DOUBLE", "FLOAT")
 
