@@ -102,6 +102,13 @@ def fits_decimal(c: str, precision: int = 18, scale: int = 3) -> str:
     return f"({v} IS NULL OR abs({v}) < {10 ** (precision - scale)})"
 
 
+def require_sql(conditions: list[str], shown: list[str], what: str = "a value does not fit its type") -> str:
+    """SQL condition: true when every condition holds; otherwise the job stops, naming the offending row."""
+    row = ", ".join(_sql_name(c) for c in shown)
+    return (f"CASE WHEN {' AND '.join(conditions)} THEN true "
+            f"ELSE raise_error(concat('{what}: ', to_json(struct({row})))) END")
+
+
 def require(conditions: list[str], shown: list[str], what: str = "a value does not fit its type") -> Column:
     """True when every condition holds; otherwise the job stops, naming the offending row.
 
@@ -109,9 +116,7 @@ def require(conditions: list[str], shown: list[str], what: str = "a value does n
     of an error branch in every cast, which keeps a wide projection small
     enough for whole-stage code generation to compile it.
     """
-    row = ", ".join(_sql_name(c) for c in shown)
-    return F.expr(f"CASE WHEN {' AND '.join(conditions)} THEN true "
-                  f"ELSE raise_error(concat('{what}: ', to_json(struct({row})))) END")
+    return F.expr(require_sql(conditions, shown, what))
 
 
 def money(c: str | Column, name: str = "value") -> Column:

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.operators.joins import broadcast_if_small
 from tripflow.session import checkpointed
 from tripflow.sources.monthly import wider_type
 
@@ -128,17 +129,23 @@ def write_batch(rows: DataFrame, table: str, batch_id: int, partition_by: Sequen
     spark, rows = rows.sparkSession, rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
     if not table_exists(spark, table):
         rows.limit(0).write.format("parquet").partitionBy(*partition_by, BATCH).saveAsTable(table)
-    overwrite_partitions(rows, table)
+    add_new_columns(spark, table, rows)
+    overwrite_partitions(align_to(rows, table), table)
 
 
-def clear_partitions(spark: SparkSession, table: str, column: str, values: Sequence) -> None:
-    """Empty the given partitions of ``table`` (static overwrite with no rows)."""
-    cols = [c for c in spark.table(table).columns if c != column]
+def clear_partitions(spark: SparkSession, table: str, columns: str | Sequence[str], values: Sequence) -> None:
+    """Empty the given partitions of ``table`` (static overwrite with no rows).
+
+    ``values`` has a value for each partition, or a tuple if there are several partition columns.
+    """
+    columns = [columns] if isinstance(columns, str) else list(columns)
+    cols = [c for c in spark.table(table).columns if c not in columns]
     nothing = ", ".join(f"CAST(NULL AS {spark.table(table).schema[c].dataType.simpleString()}) AS `{c}`"
                         for c in cols)
     for v in values:
-        spark.sql(f"INSERT OVERWRITE TABLE {quote(table)} PARTITION (`{column}` = {_sql_literal(v)}) "
-                  f"SELECT {nothing} WHERE false")
+        named = zip(columns, v if isinstance(v, tuple) else (v,))
+        spark.sql(f"INSERT OVERWRITE TABLE {quote(table)} PARTITION "
+                  f"({', '.join(f'`{c}` = {_sql_literal(x)}' for c, x in named)}) SELECT {nothing} WHERE false")
 
 
 def _staging_name(table: str) -> str:
@@ -285,6 +292,33 @@ def replace_by_key(batch: DataFrame, table: str, key: str) -> None:
     overwrite_partitions(batch, table)
 
 
+def replace_matching(batch: DataFrame, table: str, key: Column) -> None:
+    """Delete every row whose ``key`` occurs in the batch, then insert the batch, whatever the table's layout.
+
+    ``key`` is computed from columns that both have; rows where it is null match nothing.  Only partitions with
+    a matching or a new row are rewritten, the files of all others stay.  A table without partitions is
+    rewritten whole.  Applying a batch again changes nothing.
+    """
+    spark, parts = batch.sparkSession, partition_columns(batch.sparkSession, table)
+    batch, held = checkpointed(align_to(batch, table)), spark.table(table)
+    keys = broadcast_if_small(batch.select(key.alias("_key")).where("_key is not null").distinct())
+    if not parts:
+        staging = _staging_name(table)
+        create_table_as(held.withColumn("_key", key).join(keys, "_key", "left_anti").select(held.columns).unionByName(batch), staging)
+        spark.table(staging).write.mode("overwrite").insertInto(table)
+        drop_table(spark, staging)
+        return
+    matching = held.withColumn("_key", key).join(keys, "_key", "left_semi").select(*parts)
+    # Partition values only: no more than the table has partitions.
+    touched = [tuple(row) for row in matching.unionByName(batch.select(*parts)).distinct().collect()]
+    if touched:
+        old = held.where(partition_filter(parts, touched)).withColumn("_key", key)
+        staging = _swap_in(old.join(keys, "_key", "left_anti").select(held.columns).unionByName(batch), table)
+        written = {tuple(row) for row in spark.table(staging).select(*parts).distinct().collect()}
+        clear_partitions(spark, table, parts, [values for values in touched if values not in written])
+        drop_table(spark, staging)
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 100_000,
                properties: dict[str, str] | None = None, num_partitions: int | None = None) -> None:
     """Drop and recreate ``table`` in a JDBC database, inserting in batches of ``batch_size`` rows.
