@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.functions.columns import ntz_literal
+from tripflow.session import fresh_namespace
 from tripflow.sinks import writers as W
 from tripflow.sinks.layouts import csv_to_parquet, land_raw, write_n_files
 from tripflow.sources.files import read_csv_by_name, read_csv_tolerant, read_csv_typed, read_parquet_by_name, uncompressed_sizes
@@ -234,3 +235,27 @@ def test_csv_types_are_inferred_by_header_name(spark, scratch_dir):
     found = read_csv_by_name(spark, [f"{scratch_dir}/a.csv", f"{scratch_dir}/b.csv"]).drop("_file")
     assert dict(found.dtypes) == {"n": "double", "code": "string", "at": "timestamp_ntz"}
     assert rows(found, "n", "code") == [(1.0, "1d"), (2.5, "2d")]
+
+
+def test_rows_are_replaced_by_key_in_any_layout(spark, scratch_dir):
+    rows = [(1, "a ", "x"), (2, "A", "y"), (3, "b", "x"), (4, None, "y"), (5, "b", "z"), (6, "a", "w")]
+    schema, key = "id int, base string, part string", F.upper(F.trim("base"))
+    batch = spark.createDataFrame([(7, "A", "x"), (8, "A", "v"), (7, "A", "x")], schema)
+    for parts in ([], ["part"]):
+        table = f"{fresh_namespace(spark, 'replace')[0]}.trips"
+        W.create_table_as(spark.createDataFrame(rows, schema), table, partition_by=parts)
+        untouched = {r[0] for r in spark.table(table).where("part = 'z'").select(F.input_file_name()).collect()}
+        for _ in range(2):
+            W.replace_matching(batch, table, key)
+            assert sorted(r.id for r in spark.table(table).collect()) == [3, 4, 5, 7, 7, 8]
+        if parts:
+            assert {r[0] for r in spark.table(table).where("part = 'z'").select(F.input_file_name()).collect()} == untouched
+
+
+def test_a_batch_written_again_replaces_its_rows(spark):
+    table = f"{fresh_namespace(spark, 'batches')[0]}.events"
+    for batch_id, values in ((0, [1, 2]), (1, [3]), (1, [3]), (0, [1, 2])):
+        W.write_batch(spark.createDataFrame([(v, v % 2) for v in values], "v int, odd int"), table, batch_id, ["odd"])
+    W.write_batch(spark.createDataFrame([(9, 0, "new")], "v int, odd int, more string"), table, 2, ["odd"])
+    assert {(r.v, r.more) for r in spark.table(table).collect()} == {(1, None), (2, None), (3, None), (9, "new")}
+    assert spark.table(table).count() == 4

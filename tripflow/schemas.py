@@ -95,3 +95,9 @@ RIDE_MESSAGE_SINK = _struct("test_data int, event_timestamp timestamp")
 
 # Topic rows as delivered (message table or broker records).
 MESSAGE_SCHEMA = "msg_offset bigint, msg_partition int, publish_time timestamp, msg_key string, value string"
+
+# Trips of the paged feed, for feeds that hold no object to take the columns from.
+FEED_TRIPS = _struct(
+    "vendor_name string, trip_pickup_date_time timestamp_ntz, trip_dropoff_date_time timestamp_ntz, passenger_count bigint, "
+    "trip_distance double, start_lon double, start_lat double, end_lon double, end_lat double, payment_type string, "
+    "fare_amt double, surcharge double, tip_amt double, tolls_amt double, total_amt double")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.operators.joins import broadcast_if_small
+from tripflow.schemas import FEED_TRIPS
 from tripflow.session import checkpointed
 
 # Whole numbers by meaning; every other number of the feed is a double, even if all its values are whole.
@@ -104,14 +105,17 @@ def feed_objects(pages: DataFrame, body: str = "body") -> DataFrame:
 
     The schema is the merge of every object's JSON shape, computed by one
     distributed aggregate; only that schema text reaches the driver.  Text
-    fields named like date-times are parsed as wall-clock timestamps.
+    fields named like date-times are parsed as wall-clock timestamps.  Without any object, the columns are the
+    declared ones; an element that is no object raises ValueError.
     """
     # Parsed once; the schema, the field order and the rows come from the checkpoint.
     texts = pages.select(F.explode(F.from_json(F.col(body), "array<string>")).alias("_text"))
     objects = checkpointed(texts.select(F.parse_json("_text").alias("_obj"), F.json_object_keys("_text").alias("_keys")))
     schema_text = objects.agg(F.schema_of_variant_agg("_obj")).first()[0]
-    if not schema_text or not schema_text.startswith("OBJECT"):
-        return objects.select()
+    if schema_text in (None, "VOID"):
+        return pages.sparkSession.createDataFrame([], FEED_TRIPS)
+    if not schema_text.startswith("OBJECT"):
+        raise ValueError(f"the feed holds elements that are no objects: {schema_text[:200]}")
     # Field order: where each field first appears within an object (one small grouped result).
     positions = (objects.select(F.posexplode("_keys").alias("pos", "key"))
                  .groupBy("key").agg(F.min("pos").alias("pos")).collect())

@@ -1,7 +1,7 @@
 """Reading numbered pages of a JSON feed with a Python data source.
 
 The page count of each endpoint is unknown, but Spark plans input partitions
-up front.  ``read_feed_pages`` therefore reads in waves: each wave is one
+up front.  ``fetch_pages`` therefore reads in waves: each wave is one
 Spark read whose partitions are (endpoint, page range) chunks fetched by the
 executors; a chunk stops at its first empty page.  After each wave the driver
 learns only which endpoints met an empty page (one small grouped result) and
@@ -12,12 +12,13 @@ missing or broken before that page, or an endpoint that never ends, is an error.
 
 from __future__ import annotations
 
+import json
 import urllib.error
 import urllib.request
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from tripflow.session import work_dir
@@ -52,15 +53,18 @@ def ends_chunk(body: str | None) -> bool:
 
 class PagedFeedReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
-        self.endpoints = [e for e in options["endpoints"].split("\n") if e]
-        self.first = int(options.get("first", "1"))
+        self.starts = json.loads(options["starts"])
+        self.pages = int(options.get("pages", "64"))
         self.last = int(options["last"])
         self.chunk = int(options.get("chunk", "8"))
         self.url = options.get("url", DEFAULT_URL)
 
     def partitions(self) -> Sequence[InputPartition]:
-        return [PageChunk(e, p, min(p + self.chunk - 1, self.last))
-                for e in self.endpoints for p in range(self.first, self.last + 1, self.chunk)]
+        chunks = []
+        for endpoint, first in self.starts.items():
+            end = min(first + self.pages - 1, self.last)
+            chunks += [PageChunk(endpoint, page, min(page + self.chunk - 1, end)) for page in range(first, end + 1, self.chunk)]
+        return chunks
 
     def read(self, partition: PageChunk) -> Iterator[tuple]:
         for page in range(partition.first, partition.last + 1):
@@ -71,7 +75,7 @@ class PagedFeedReader(DataSourceReader):
 
 
 class PagedFeedSource(DataSource):
-    """``spark.read.format("paged_json")`` with options endpoints (newline-separated), first, last, chunk, url."""
+    """``spark.read.format("paged_json")``: ``pages`` pages of each endpoint from its start (JSON object ``starts``)."""
 
     @classmethod
     def name(cls) -> str:
@@ -84,32 +88,42 @@ class PagedFeedSource(DataSource):
         return PagedFeedReader(self.options)
 
 
+def fetch_pages(spark: SparkSession, starts: Mapping[str, int], url: str = DEFAULT_URL, wave: int = 64, chunk: int = 8,
+                max_page: int = 100_000) -> tuple[DataFrame, dict[str, str]]:
+    """Fetch each endpoint's pages from its start up to and including its first empty page.
+
+    Returns the pages, and for endpoints that came to no end the reason.  Each wave is written to the shared
+    folder, so pages are fetched once even though later steps read them again.
+    """
+    spark.dataSource.register(PagedFeedSource)
+    active, failed, folder = dict(starts), {}, work_dir(spark, "feed-pages")
+    spark.createDataFrame([], PAGE_SCHEMA).write.parquet(f"{folder}/wave=0")
+    for number in count(1):
+        for endpoint in [e for e, first in active.items() if first > max_page]:
+            failed[endpoint] = f"no empty page among the first {max_page}"
+            del active[endpoint]
+        if not active:
+            return spark.read.schema(PAGE_SCHEMA).parquet(f"{folder}/wave=*"), failed
+        path = f"{folder}/wave={number}"
+        (spark.read.format("paged_json").option("starts", json.dumps(active)).option("pages", wave).option("last", max_page)
+         .option("chunk", chunk).option("url", url).load().write.parquet(path))
+        # One small row for each endpoint.
+        for row in first_ends(spark.read.schema(PAGE_SCHEMA).parquet(path)).collect():
+            if row["broken"] is not None and (row["empty"] is None or row["broken"] < row["empty"]):
+                failed[row["endpoint"]] = f"page {row['broken']} is missing or not a JSON array"
+            if row["endpoint"] in failed or row["empty"] is not None:
+                del active[row["endpoint"]]
+        active = {endpoint: first + wave for endpoint, first in active.items()}
+
+
 def read_feed_pages(spark: SparkSession, endpoints: Sequence[str], url: str = DEFAULT_URL, wave: int = 64,
                     chunk: int = 8, max_page: int = 100_000) -> DataFrame:
     """Fetch every endpoint's pages up to and including its first empty page.
 
-    Each wave is appended to one table in the shared folder, so pages are
-    fetched once even though later steps read them again.  Raises ValueError
-    if a page before the first empty one is missing or no JSON array, or if an
-    endpoint is still active at ``max_page``.
+    Raises ValueError if a page before the first empty one is missing or no JSON array, or if an endpoint is
+    still active at ``max_page``.
     """
-    spark.dataSource.register(PagedFeedSource)
-    active, first, table = list(endpoints), 1, work_dir(spark, "feed-pages")
-    spark.createDataFrame([], PAGE_SCHEMA).write.parquet(table)
-    while active:
-        if first > max_page:
-            raise ValueError(f"no empty page among the first {max_page} of: {active[:5]}")
-        last = min(first + wave - 1, max_page)
-        (spark.read.format("paged_json").option("endpoints", "\n".join(active))
-         .option("first", str(first)).option("last", str(last)).option("chunk", str(chunk))
-         .option("url", url).load().write.mode("append").parquet(table))
-        # One small row for each endpoint.
-        ends = first_ends(spark.read.schema(PAGE_SCHEMA).parquet(table).where(F.col("page") >= first)).collect()
-        broken = [(r["endpoint"], r["broken"]) for r in ends
-                  if r["broken"] is not None and (r["empty"] is None or r["broken"] < r["empty"])]
-        if broken:
-            raise ValueError(f"pages missing or not a JSON array: {broken[:5]}")
-        finished = {r["endpoint"] for r in ends if r["empty"] is not None}
-        active = [e for e in active if e not in finished]
-        first = last + 1
-    return spark.read.schema(PAGE_SCHEMA).parquet(table)
+    pages, failed = fetch_pages(spark, dict.fromkeys(endpoints, 1), url, wave, chunk, max_page)
+    if failed:
+        raise ValueError(f"feed is incomplete: {dict(list(failed.items())[:5])}")
+    return pages

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.columns import to_epoch_millis
 from tripflow.session import fresh_namespace, work_dir
+from tripflow.sources.topic_files import read_topic
 from tripflow.sources.tables import read_table, table_path
+from tripflow.streaming.event_time import EventTables, drain, minute_counter, minute_counts
 from tripflow.streaming.messages import (bad_messages, classify_messages, decode_fields, decode_messages, publish_json,
                                          read_message_stream, stream_events,
                                          table_sink, to_messages)
@@ -60,3 +62,11 @@ def publish_ride_events_query(spark: SparkSession, tables_dir: str) -> DataFrame
     fields = decode_fields(F.col("value"))
     return spark.read.text(topic).select(F.lit(None).cast("binary").alias("key"), "value",
                                          *[fields[name].alias(name) for name in ("test_data", "event_timestamp_ms")])
+
+
+def stream_events_watermarked_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per minute of the busy topic, without those that come too late for their minute."""
+    namespace, folder = fresh_namespace(spark, "minutes")
+    tables = EventTables(namespace)
+    drain(read_topic(spark, table_path(tables_dir, "busy_messages"), "earliest"), minute_counter(tables), f"{folder}/checkpoint")
+    return minute_counts(spark, tables)

@@ -42,3 +42,24 @@ SELECT CAST(NULL AS BLOB) AS key,
        test_data, epoch_ms(event_timestamp) AS event_timestamp_ms
 FROM ({STREAM_EVENTS_TO_TABLE_SQL}) e
 """
+
+# Good messages of the busy topic with their event time.
+_BUSY_EVENTS = f"""
+SELECT m.msg_partition, m.msg_offset, m.value, x.test_data, make_timestamp(x.event_timestamp_ms * 1000) AS event_timestamp
+FROM busy_messages m JOIN ({_DECODED.replace("ride_messages", "busy_messages")}) x USING (msg_offset)
+WHERE parsed AND event_timestamp_ms IS NOT NULL AND NOT (td_type IS NOT NULL AND td_type <> 'NULL' AND NOT td_ok)
+"""
+
+STREAM_EVENTS_WATERMARKED_COUNTS_SQL = f"""
+SELECT date_trunc('minute', event_timestamp) AS event_minute, count(*) AS event_count
+FROM (SELECT *, max(event_timestamp) OVER (PARTITION BY msg_partition ORDER BY msg_offset
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+      FROM ({_BUSY_EVENTS}) e) w
+WHERE latest IS NULL OR date_trunc('minute', event_timestamp) + INTERVAL 1 MINUTE > latest - INTERVAL 5 SECOND
+GROUP BY 1
+"""
+
+STORE_EVENTS_ONCE_SQL = f"""
+SELECT msg_partition, min(msg_offset) AS first_offset, min(test_data) AS test_data, min(event_timestamp) AS event_timestamp
+FROM ({_BUSY_EVENTS}) e GROUP BY msg_partition, value
+"""
