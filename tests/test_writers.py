@@ -259,3 +259,29 @@ def test_a_batch_written_again_replaces_its_rows(spark):
     W.write_batch(spark.createDataFrame([(9, 0, "new")], "v int, odd int, more string"), table, 2, ["odd"])
     assert {(r.v, r.more) for r in spark.table(table).collect()} == {(1, None), (2, None), (3, None), (9, "new")}
     assert spark.table(table).count() == 4
+
+
+def test_short_lines_stay_and_quotes_hide_separators(spark, scratch_dir):
+    with open(f"{scratch_dir}/a.csv", "w") as file:
+        file.write('a,b,c\n1,x\n2,"y,z",4\n3,"u,v,w"\n4,x,5,\n5\n')
+    rows = read_csv_by_name(spark, f"{scratch_dir}/a.csv").select("a", "b", "c").collect()
+    assert sorted(row.a for row in rows) == [1, 2, 3, 5]
+    assert {row.a: row.c for row in rows} == {1: None, 2: 4, 3: None, 5: None}
+
+
+def test_later_months_may_widen_inferred_types(spark, scratch_dir):
+    root, lines = f"{scratch_dir}/parquet", {1: "1,5", 2: "1.5,6", 3: "2,n/a", 4: "3,7"}
+    for month, line in lines.items():
+        path = f"{scratch_dir}/green_tripdata_2024-0{month}.csv"
+        with open(path, "w") as file:
+            file.write(f"distance,zone\n{line}\n")
+        assert [tuple(row) for row in csv_to_parquet(spark, {"green": [path]}, None, root).collect()] == [("green", 2024, month, 1)]
+        rows = spark.read.parquet(root).select("month", "distance", "zone").orderBy("month").collect()
+        assert [float(row.distance) for row in rows] == [1.0, 1.5, 2.0, 3.0][:month]
+        assert [str(row.zone) for row in rows] == ["5", "6", "n/a", "7"][:month]
+
+
+def test_landed_times_keep_their_microseconds(spark, scratch_dir):
+    raw = spark.sql("select timestamp_ntz'2024-01-01 01:01:01.123456' as at, 'fhv_tripdata_2024-01.parquet' as source_file")
+    land_raw(raw, f"{scratch_dir}/landed")
+    assert "01:01:01.123456" in spark.read.option("header", True).option("inferSchema", False).csv(f"{scratch_dir}/landed").first()["at"]

@@ -101,3 +101,6 @@ FEED_TRIPS = _struct(
     "vendor_name string, trip_pickup_date_time timestamp_ntz, trip_dropoff_date_time timestamp_ntz, passenger_count bigint, "
     "trip_distance double, start_lon double, start_lat double, end_lon double, end_lat double, payment_type string, "
     "fare_amt double, surcharge double, tip_amt double, tolls_amt double, total_amt double")
+
+# Formats for times as text with all their microseconds; Spark's own stop at milliseconds.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.functions.columns import FILE_NAME_PATTERN, file_month, file_service, file_year
+from tripflow.schemas import EXACT_TIMES
+from tripflow.session import checkpointed
 from tripflow.sources.files import list_files, read_csv_by_name, read_csv_tolerant
+from tripflow.sources.monthly import wider_type
 
 
 def with_file_month(df: DataFrame, name_col) -> DataFrame:
@@ -28,7 +31,7 @@ def land_raw(raw: DataFrame, root: str, file_col: str = "source_file", compressi
     """
     tagged = with_file_month(raw, F.col(file_col))
     (tagged.write.mode("append").option("header", True).option("compression", compression)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).options(**EXACT_TIMES)
      .partitionBy("service", "year", "month").csv(root))
     return (raw.sparkSession.read.option("header", True).csv(root)
             .groupBy("service", "year", "month").agg(F.count(F.lit(1)).alias("row_count")))
@@ -42,15 +45,35 @@ def converted_months(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(root).select("service", "year", "month").distinct()
 
 
+def _with_held_types(new: DataFrame, folder: str) -> DataFrame:
+    """``new`` with the column types of the Parquet ``folder`` that it will join, so that the folder stays readable.
+
+    Types come from the data, so a later month may need a wider one: months already there are then
+    rewritten with it.  Numbers widen to double, everything else to text.
+    """
+    spark = new.sparkSession
+    if list_files(spark, folder).limit(1).count() == 0:
+        return new
+    held, types = spark.read.parquet(folder), {}
+    before = {f.name: f.dataType for f in held.schema.fields}
+    for f in new.schema.fields:
+        try:
+            types[f.name] = wider_type(before.get(f.name, f.dataType), f.dataType)
+        except TypeError:
+            types[f.name] = T.StringType()
+    if any(types.get(name, kind) != kind for name, kind in before.items()):
+        wide = held.select(*[F.col(f"`{c}`").cast(types.get(c, before[c])).alias(c) for c in held.columns])
+        (checkpointed(wide).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("year", "month").parquet(folder))
+    return new.select(*[F.col(f"`{c}`").cast(types[c]).alias(c) for c in new.columns])
+
+
 def csv_to_parquet(spark: SparkSession, sources: Mapping[str, Sequence[str]],
                    schemas: Mapping[str, T.StructType] | None, root: str) -> DataFrame:
     """Convert monthly CSV files to Parquet under ``root/service=/year=/month=``.
 
     ``sources`` maps a service to its CSV paths; service, year and month come
-    from each file's path.  Without ``schemas``, types are inferred from the data.  Months already converted are skipped, lines that
-    do not parse are dropped, and the result lists each converted month with
-    the number of Parquet rows written (counted from the written files).
-    """
+XX    """
     # Months already converted, fixed before writing (bounded by the number of months).
     done_rows = [tuple(r) for r in converted_months(spark, root).collect()]
     done = spark.createDataFrame(done_rows, "service string, year int, month int")
@@ -60,6 +83,8 @@ def csv_to_parquet(spark: SparkSession, sources: Mapping[str, Sequence[str]],
         if not paths:
             continue
         rows = read_csv_tolerant(spark, paths, schemas[service]) if schemas else read_csv_by_name(spark, paths)
+        if not schemas:
+            rows = _with_held_types(rows, f"{root}/service={service}")
         new = with_file_month(rows, F.regexp_extract(F.col("_file"), FILE_NAME_PATTERN, 0)).drop("_file")
         new.write.mode("append").partitionBy("service", "year", "month").parquet(root)
     if list_files(spark, root).limit(1).count() == 0:

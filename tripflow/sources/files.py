@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from tripflow.sources.monthly import concat_by_name, scans_by_schema
+from tripflow.sources.monthly import concat_by_name, scans_by_schema, side_by_side
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Types that a column of text may turn out to hold, tried in this order.
@@ -55,22 +55,33 @@ def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str], sampling_
             .option("samplingRatio", sampling_ratio).csv(_paths(paths)))
 
 
+def _too_long(line: Column, columns: int) -> Column:
+    """Whether a CSV line has more fields than the header has columns; separators within quotes don't count."""
+    bare = F.regexp_replace(line, r'"(?:\\.|[^"\\])*"', "")
+    return F.coalesce(F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) >= columns, F.lit(False))
+
+
 def _text_lines(spark: SparkSession, paths: str | Sequence[str]) -> list[DataFrame]:
     """The lines of CSV files as text columns, one scan for all files with the same header.
 
-    ``_broken`` holds the text of a line with another number of fields than the header, ``_file`` its file.
+    Lines with more fields than the header are left out; a shorter line has nulls at its end.  ``_file`` is
+    the path of a line's file.
     """
+    def header(path: str) -> str:
+        line = spark.read.text(path).first()  # one line of each file
+        return line[0] if line else ""
+
     groups: dict[str, list[str]] = {}
-    for path in _paths(paths):
-        header = spark.read.text(path).first()  # one line of each file
-        groups.setdefault(header[0] if header else "", []).append(path)
+    for path, line in zip(_paths(paths), side_by_side(header, _paths(paths))):
+        groups.setdefault(line, []).append(path)
     scans = []
     for group in groups.values():
         columns = spark.read.option("header", True).csv(group).columns
         text = T.StructType([T.StructField(c, T.StringType()) for c in (*columns, "_broken")])
         scans.append(spark.read.schema(text).option("header", True).option("enforceSchema", True)
                      .option("columnNameOfCorruptRecord", "_broken").csv(group)
-                     .select("*", F.col("_metadata.file_path").alias("_file")))
+                     .select("*", F.col("_metadata.file_path").alias("_file"))
+                     .where(~_too_long(F.col("_broken"), len(columns))).drop("_broken"))
     return scans
 
 
@@ -78,8 +89,8 @@ def read_csv_tolerant(spark: SparkSession, paths: str | Sequence[str], schema: T
     """CSV bound to the declared columns by header name; lines that do not parse are dropped.
 
     Files may order their columns differently: files with equal headers are one
-    scan.  A line is dropped if it has more or fewer fields than the header or
-    a value that does not fit its type.  A declared column that a file lacks is null.
+    scan.  A line is dropped if it has more fields than the header or a value that does not fit its type.
+    A declared column that a file or a short line lacks is null.
     """
     frames = []
     for lines in _text_lines(spark, paths):
@@ -88,7 +99,7 @@ def read_csv_tolerant(spark: SparkSession, paths: str | Sequence[str], schema: T
                   else F.lit(None).cast("string") for f in schema.fields}
         values = {f.name: F.try_to_timestamp(fields[f.name], F.lit(TIMESTAMP_FORMAT)).cast(f.dataType)
                   if isinstance(f.dataType, T.TimestampType) else fields[f.name].try_cast(f.dataType) for f in schema.fields}
-        sound = F.col("_broken").isNull()
+        sound = F.lit(True)
         for name, value in values.items():
             sound = sound & (fields[name].isNull() | value.isNotNull())
         frames.append(lines.where(sound).select(*[v.alias(n) for n, v in values.items()], "_file"))
@@ -99,10 +110,10 @@ def read_csv_by_name(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     """CSV bound by header name, with types inferred from all values; ``_file`` names each row's file.
 
     A column is bigint, double or a wall-clock timestamp if all its values are, else text; empty text is
-    null.  Lines with another number of fields than their header are dropped before types are inferred.
+    null.  Lines with more fields than their header are dropped before types are inferred; shorter ones
+    lack their last values.
     """
-    frames = [lines.where(F.col("_broken").isNull())
-              .select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in lines.columns if c != "_broken"])
+    frames = [lines.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in lines.columns])
               for lines in _text_lines(spark, paths)]
     texts = concat_by_name(frames)
     columns = [c for c in texts.columns if c != "_file"]

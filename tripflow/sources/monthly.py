@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ RAW_TRIP_COLUMNS = (
     "tolls_amount", "ehail_fee", "improvement_surcharge", "total_amount", "congestion_surcharge",
     "trip_type", "source_file")
 
+# Files whose header or schema is looked up at once.
+LOOKS = 16
+
 _TEXTS = ("taxi_type", "store_and_fwd_flag", "source_file")
 
 
@@ -125,11 +129,17 @@ def select_monthly(raw_by_service: Mapping[str, DataFrame], start, end,
     return concat_by_name(frames, order)
 
 
+def side_by_side(look: Callable, paths: Sequence[str]) -> list:
+    """``look`` at each path, several at once: each look is a small job of its own that leaves most cores idle."""
+    with ThreadPoolExecutor(LOOKS) as pool:
+        return list(pool.map(look, paths))
+
+
 def scans_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
     """One scan for each distinct schema of the given Parquet files or folders, read by Spark at any address."""
     groups: dict[str, list[str]] = {}
-    for path in paths:
-        groups.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+    for path, schema in zip(paths, side_by_side(lambda path: spark.read.parquet(path).schema.json(), paths)):
+        groups.setdefault(schema, []).append(path)
     return [spark.read.parquet(*group) for group in groups.values()]
 
 

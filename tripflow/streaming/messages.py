@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.columns import INT_MAX, INT_MIN
-from tripflow.schemas import MESSAGE_SCHEMA
+from tripflow.schemas import EXACT_TIMES, MESSAGE_SCHEMA
 from tripflow.sinks.writers import append_jdbc, append_table
 
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -145,10 +145,6 @@ def stream_events(messages: DataFrame, sink: Callable[[DataFrame], None], checkp
     return writer.start()
 
 
-# Times with all their microseconds; Spark's default formats stop at milliseconds.
-EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
-
 def to_messages(df: DataFrame) -> DataFrame:
     """Rows as keyless UTF-8 JSON messages: (key binary null, value string).
 
