@@ -1,5 +1,6 @@
 """Personal data, toxicity, packing and chat formatting; all names, numbers and insults are made up for the tests."""
 
+import itertools
 import random
 import re
 
@@ -10,7 +11,7 @@ from tests.llm.data import ODD_TEXTS, documents, sentences
 from tripflow.llm import chat_format
 from tripflow.llm.packing import best_fit, pack_sequences
 from tripflow.llm.personal_data import find_personal_data, find_spans, luhn
-from tripflow.llm.toxicity import Restorer, Scorer, score_toxicity
+from tripflow.llm.toxicity import LETTERS, Restorer, Scorer, add_up, alphabet, runs_of, score_toxicity
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -52,17 +53,42 @@ def test_checksums_context_and_masks(spark):
     assert [rows[i].masked for i in range(len(ODD_TEXTS))] == ODD_TEXTS
 
 
+def model(text, letters=LETTERS):
+    """Counts of the letter runs of a text."""
+    runs = runs_of(f" {text}  ", letters)
+    return add_up(runs, np.ones(len(runs), np.int64))
+
+
 def test_disguised_words_are_restored():
     words = "the dreadful blockhead said that other people listen " * 50
-    text = np.frombuffer(f" {words}  ".encode(), np.uint8).astype(np.int64)
-    c = np.where((text >= 97) & (text <= 122), text - 96, 0)
-    counts = np.bincount(((c[:-3] * 27 + c[1:-2]) * 27 + c[2:-1]) * 27 + c[3:], minlength=27 ** 4)
-    restorer = Restorer(counts)
+    restorer = Restorer(model(words))
     for spelling in ("bl0ckh34d", "b.l.o.c.k.h.e.a.d", "blooockheeead", "8l0ckhead"):
         assert restorer.restore(spelling) == "blockhead"
     assert restorer.restore("日") is None
 
 
+def test_the_likeliest_reading_equals_a_search_of_all():
+    restorer = Restorer(model("the little title lies in that boat as it sails to these islands " * 3))
+    for spelling in ("t1tl3", "1|l3s", "b0@t", "7h3$3", "5a1l5", "aass"):
+        options = [[letter * n for letter in restorer.letters[char] for n in range(1, min(len(list(run)), 2) + 1)]
+                   for char, run in itertools.groupby(spelling)]
+        chances = {}
+        for word in map("".join, itertools.product(*options)):
+            codes = [0, 0, 0, *map(restorer.codes.get, word), 0]
+            chances[word] = sum(restorer.chance(tuple(codes[i:i + 3]), codes[i + 3]) for i in range(len(word) + 1))
+        assert chances[restorer.restore(spelling)] == pytest.approx(max(chances.values()))
+
+
+def test_more_disguises_and_any_letters():
+    """All insults are there to be found; no text is about anyone."""
+    words = "you are a moron he said that the asset is on the way or at home in the class болван сказал что " * 50
+    letters = alphabet(["moron", "болван", "日本"])
+    scorer = Scorer(model(words, letters), {"moron": 1.0, "болван": 2.0}, letters)
+    texts = {"you,moron,you": 1, "so/moron/or": 1, "m  o  r  o  n": 1, "mo\u200bron": 1, "m\u043er\u043en": 1, "\uff4d\uff4f\uff52\uff4f\uff4e": 1,
+             "б0лван": 2, "б.о.л.в.а.н": 2, "more on": 0, "on, the, way": 0, "сказал": 0, "1,000,000": 0, "日本": 0}
+    assert {text: scorer.evidence(text) for text in texts} == texts
+
+
 def test_toxicity_is_learned_and_seen_through_disguise(spark):
     rnd, texts = random.Random(4), sentences(600, 10, 30)
     bad = [i % 4 == 0 for i in range(600)]
@@ -88,9 +114,7 @@ def test_accounts_end_before_the_words_that_follow():
 
 def test_spaced_out_words_have_borders():
     words = "you are a moron i said that the asset is on the way or at home am i stupid he read a book in the class " * 50
-    c = np.array([ord(x) - 96 if x.isalpha() else 0 for x in f" {words}  "])
-    counts = np.bincount(((c[:-3] * 27 + c[1:-2]) * 27 + c[2:-1]) * 27 + c[3:], minlength=27 ** 4)
-    scorer = Scorer(counts, {"moron": 1.0, "stupid": 2.0, "ass": 4.0})
+    scorer = Scorer(model(words), {"moron": 1.0, "stupid": 2.0, "ass": 4.0})
     texts = {"you are a m o r o n": 1, "s t u p i d m o r o n": 3, "I m 0 r 0 n": 1, "à m o r o n": 1, "m - o - r - o - n !": 1,
              "y o u a r e s t u p i d , i s a i d": 2, "t h e a s s e t": 0, "a b c": 0, "t h e c l a s s": 0}
     assert {text: scorer.evidence(text) for text in texts} == texts

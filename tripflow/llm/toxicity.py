@@ -2,16 +2,19 @@
 
 A word written with digits and symbols for letters, with blanks or marks between its letters or with
 repeated letters is a lattice of the words it may stand for; in a row of single characters each may begin
-a word.  A character language model of the corpus picks the likeliest (Viterbi); plain and restored words are then scored with weights learned from labels.
+a word.  A character language model of the corpus picks the likeliest (Viterbi); plain and restored words are
+then scored with weights learned from labels.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,55 +35,87 @@ REMEMBERED = 500_000
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e"}
 _EDGES = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]))
-_SPACED = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\S)")
+# Letters of other scripts that look like those of a to z.
+_TWINS = {"а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i", "ј": "j", "ѕ": "s", "к": "k", "м": "m", "т": "t", "н": "h", "в": "b",
+          "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t"}
+_MIXED = re.compile(f"[a-z].*[{''.join(_TWINS)}]|[{''.join(_TWINS)}].*[a-z]|^[{''.join(_TWINS)}]+$")
+# Characters without width, and full-width forms of ASCII characters.
+_UNSEEN = re.compile("[\u00ad\u200b-\u200f\u2060\ufeff]")
+_WIDE = re.compile("[\uff01-\uff5e]")
+_BETWEEN = re.compile(r"[^\w@$€|+]+|_+")
+_SPACED = re.compile(r"(?<!\S)(?:\S[ \t]{1,3}){2,}\S(?!\S)")
 _DOUBLED = re.compile(r"(.)\1")
 _REPEATED = re.compile(r"(.)\1{2,}")
 _MARKS = re.compile(r"[.\-_*'~]")
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
-# Letters of the language model at most; bounds its table, which grows with the fourth power.
-MOST_LETTERS = 52
+
+
+class Runs(NamedTuple):
+    """Runs of four characters that occur in texts, in order, and how often; a run is a number to the base ``letters`` + 1."""
+
+    runs: np.ndarray
+    counts: np.ndarray
 
 
 def alphabet(words: Iterable[str]) -> str:
-    """a to z and the other letters of some words, the commonest first."""
-    others = Counter(char for word in sorted(words) for char in word if char.isalpha() and char not in LETTERS)
-    return LETTERS + "".join(char for char, _ in others.most_common(MOST_LETTERS - len(LETTERS)))
+    """a to z and the other letters of some words."""
+    return LETTERS + "".join(sorted({char for word in words for char in word if char.isalpha()} - set(LETTERS)))
+
+
+def add_up(runs: np.ndarray, counts: np.ndarray) -> Runs:
+    """Runs and counts with each run once."""
+    order = np.argsort(runs, kind="stable")
+    starts = np.flatnonzero(np.diff(runs[order], prepend=-1))
+    return Runs(runs[order][starts], np.add.reduceat(counts[order], starts) if len(starts) else counts[:0])
+
 
+def runs_of(text: str, letters: str = LETTERS) -> np.ndarray:
+    """The runs of four characters of a lower-case text; all but ``letters`` count as blanks."""
+    base, classes = len(letters) + 1, np.zeros(0x110000, np.int64)
+    classes[list(map(ord, letters))] = np.arange(1, base)
+    c = classes[np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")]
+    return ((c[:-3] * base + c[1:-2]) * base + c[2:-1]) * base + c[3:]
 
-def count_letters(docs: DataFrame, letters: str = LETTERS) -> np.ndarray:
-    """Counts of all runs of four characters (``letters``, else 0) in the column ``text``; their number is bounded."""
-    base = len(letters) + 1
 
+def count_letters(docs: DataFrame, letters: str = LETTERS) -> Runs:
+    """Counts of the runs of four characters that occur in the column ``text``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, classes = np.zeros(base ** 4, np.int64), np.zeros(0x110000, np.uint8)
-        classes[list(map(ord, letters))] = np.arange(1, base)
         for batch in batches:
-            texts = batch.column(0).to_pylist()
+            texts, found = batch.column(0).to_pylist(), []
             for start, end in slices(texts):
-                text = f" {' '.join(t or '' for t in texts[start:end]).lower()}  ".encode("utf-32-le")
-                c = classes[np.frombuffer(text, "<u4")].astype(np.int64)
-                counts += np.bincount(((c[:-3] * base + c[1:-2]) * base + c[2:-1]) * base + c[3:], minlength=len(counts))
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["run", "n"])
+                runs = np.sort(runs_of(f" {' '.join(t or '' for t in texts[start:end]).lower()}  ", letters))
+                starts = np.flatnonzero(np.diff(runs, prepend=-1))
+                found.append((runs[starts], np.diff(starts, append=len(runs))))
+            seen = add_up(*map(np.concatenate, zip(*found))) if found else Runs(np.zeros(0, np.int64), np.zeros(0, np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(seen.runs), pa.array(seen.counts)], names=["run", "n"])
 
     total = docs.select("text").mapInArrow(run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(base ** 4, np.int64)
-    counts[total["run"]] = total["n"]
-    return counts
+    return add_up(total["run"].to_numpy(np.int64), total["n"].to_numpy(np.int64))
 
 
 class Restorer:
-    """Reads disguised words under a character language model given by counts of runs of four."""
+    """Reads disguised words under a character language model: the counts of runs of four characters."""
 
-    def __init__(self, counts: np.ndarray, letters: str = LETTERS):
-        table = counts.reshape(-1, len(letters) + 1)
-        self.base = table.shape[1]
-        self.chance = np.log((table + 0.01) / (table.sum(axis=1, keepdims=True) + 0.01 * self.base)).astype(np.float32)
+    def __init__(self, seen: Runs, letters: str = LETTERS):
+        self.seen, self.base, self.known = seen, len(letters) + 1, {}
+        self.before = add_up(seen.runs // self.base, seen.counts)
         self.codes = {letter: code for code, letter in enumerate(letters, 1)}
-        # A digit or symbol for a letter also stands for the letter with an accent.
-        plain = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters}
+        # A digit or symbol for a letter also stands for the letter with an accent, and for its twins.
+        plain = {letter: _TWINS.get(letter, unicodedata.normalize("NFD", letter)[0]) for letter in letters}
         self.letters = {letter: letter for letter in letters} | {
             char: "".join(letter for letter in letters if plain[letter] in meant) for char, meant in LOOKALIKES.items()}
+        for char, twin in _TWINS.items():
+            self.letters[char] = self.letters.get(char, "") + twin
+
+    def chance(self, before: tuple[int, int, int], code: int) -> float:
+        """The log of the chance that a character follows three others."""
+        context = (before[0] * self.base + before[1]) * self.base + before[2]
+        run = context * self.base + code
+        if run not in self.known:
+            count, total = (float(table.counts[at]) if (at := np.searchsorted(table.runs, value)) < len(table.runs)
+                            and table.runs[at] == value else 0.0 for table, value in ((self.seen, run), (self.before, context)))
+            self.known[run] = math.log((count + 0.01) / (total + 0.01 * self.base))
+        return self.known[run]
 
     def restore(self, word: str) -> str | None:
         """The likeliest word that a lower-case spelling stands for; None if it can't be a word."""
@@ -115,7 +150,7 @@ class Restorer:
                     after, total = state, score
                     for letter in letters:
                         code = self.codes.get(letter, 0)
-                        total += float(self.chance[(after[0] * self.base + after[1]) * self.base + after[2], code])
+                        total += self.chance(after, code)
                         after = (after[1], after[2], code)
                     if after not in new or total > new[after][0]:
                         new[after] = (total, (way, letters))
@@ -127,41 +162,54 @@ class Restorer:
         return "".join(reversed(parts)).rstrip("\0")
 
 
-def with_words(counts: np.ndarray, words: Iterable[str], letters: str = LETTERS) -> np.ndarray:
+def with_words(seen: Runs, words: Iterable[str], letters: str = LETTERS) -> Runs:
     """Counts of runs of four as if some words, which are likelier to be spaced out, made up a tenth of the text."""
     codes, base = {letter: code for code, letter in enumerate(letters, 1)}, len(letters) + 1
-    more = np.zeros((base,) * 4)
-    before = counts.reshape(more.shape)[:, :, 0].sum(axis=-1) / max(counts.sum(), 1)  # the last letters of words
+    ended = seen.runs // base % base == 0
+    # The last two characters of words, and the last one.
+    pairs = add_up(seen.runs[ended] // base // base, seen.counts[ended] / max(seen.counts.sum(), 1))
+    lasts = add_up(pairs.runs % base, pairs.counts)
+    runs, counts = [seen.runs], [seen.counts.astype(float)]
+    first, second, within = Counter(), Counter(), Counter()
     for word in words:
         c = [*(codes.get(char, 0) for char in word), 0, 0]
-        more[:, :, 0, c[0]] += before
-        more[:, 0, c[0], c[1]] += before.sum(axis=0)
-        for run in zip([0, *c], c, c[1:], c[2:]):
-            more[run] += 1
-    return counts + 0.1 * counts.sum() / max(more.sum(), 1) * more.ravel()
+        first[c[0]] += 1
+        second[c[0] * base + c[1]] += 1
+        within.update(((a * base + b) * base + d) * base + e for a, b, d, e in zip([0, *c], c, c[1:], c[2:]))
+    for found, table, width in ((first, pairs, base ** 2), (second, lasts, base ** 3)):
+        for code, n in found.items():
+            runs.append(table.runs * width + code)
+            counts.append(table.counts * n)
+    runs.append(np.fromiter(within, np.int64, len(within)))
+    counts.append(np.fromiter(within.values(), float, len(within)))
+    scale = 0.1 * seen.counts.sum() / max(sum(map(np.sum, counts[1:])), 1)
+    return add_up(np.concatenate(runs), np.concatenate([counts[0], *(scale * n for n in counts[1:])]))
 
 
 class Scorer:
     """Sums the weights of the distinct words of a text, plain or disguised."""
 
-    def __init__(self, counts: np.ndarray, weights: dict[str, float], letters: str = LETTERS):
-        self.restorer, self.weights, self.seen = Restorer(counts, letters), weights, {}
-        self.spaced = Restorer(with_words(counts, weights, letters), letters)
+    def __init__(self, runs: Runs, weights: dict[str, float], letters: str = LETTERS):
+        self.restorer, self.weights, self.seen = Restorer(runs, letters), weights, {}
+        self.spaced = Restorer(with_words(runs, weights, letters), letters)
         self.longest = max((len(word) for word in weights if word.isalpha()), default=0)
 
     def _words(self, token: str) -> list[str]:
         """The weighted words that a token, or a run of single characters with blanks between them, stands for."""
-        if " " in token:
-            return [word for word in self.spaced.read_spaced(token[::2]) if word in self.weights]
-        word = self._word(token)
-        return [word] if word else []
+        if " " in token or "\t" in token:
+            return [word for word in self.spaced.read_spaced("".join(token.split())) if word in self.weights]
+        if word := self._word(token):
+            return [word]
+        # Words without blanks between them, such as lists.
+        parts = _BETWEEN.split(token)
+        return [word for part in parts if len(parts) > 1 and len(part) > 2 and (word := self._word(part))]
 
     def _word(self, token: str) -> str | None:
         """The weighted word that a token stands for, if any."""
         plain = token.strip(_EDGES)
         if plain in self.weights:
             return plain
-        if plain.isalpha() and not _DOUBLED.search(plain):
+        if plain.isalpha() and not _DOUBLED.search(plain) and (plain.isascii() or not _MIXED.search(plain)):
             return None
         for spelling in {token.rstrip(".,;:?!\"')"), plain}:
             spelling = _REPEATED.sub(r"\1\1", _MARKS.sub("", spelling))
@@ -171,7 +219,10 @@ class Scorer:
         return None
 
     def evidence(self, text: str | None) -> float:
-        text = (text or "").lower()
+        text = text or ""
+        if not text.isascii():
+            text = _WIDE.sub(lambda match: chr(ord(match.group()) - 0xfee0), _UNSEEN.sub("", text))
+        text = text.lower()
         tokens = set(text.split())
         tokens.update(match.group() for match in _SPACED.finditer(text))
         new = tokens.difference(self.seen)
