@@ -24,8 +24,8 @@ from tripflow.llm.batches import map_columns, slices
 from tripflow.session import work_dir
 
 # Characters of text whose stripes a task builds at once, and bytes of text for each group of merged stripes.
-SLICE_CHARS = 5_000_000
-GROUP_BYTES = 16_000_000
+SLICE_CHARS = 4_000_000
+GROUP_BYTES = 12_000_000
 # A word with this share of all words is hot; so there are at most as many hot words as this goes into one.
 HOT_SHARE = 1 / 10_000
 

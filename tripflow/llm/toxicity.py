@@ -193,6 +193,8 @@ class Scorer:
         self.restorer, self.weights, self.seen = Restorer(runs, letters), weights, {}
         self.spaced = Restorer(with_words(runs, weights, letters), letters)
         self.longest = max((len(word) for word in weights if word.isalpha()), default=0)
+        # First and last letters of weighted words; most spellings can be read as none of them.
+        self.ends = {word[0] + word[-1] for word in weights}
 
     def _words(self, token: str) -> list[str]:
         """The weighted words that a token, or a run of single characters with blanks between them, stands for."""
@@ -201,7 +203,7 @@ class Scorer:
         if word := self._word(token):
             return [word]
         # Words without blanks between them, such as lists.
-        parts = _BETWEEN.split(token)
+        parts = [] if token.isalpha() else _BETWEEN.split(token)
         return [word for part in parts if len(parts) > 1 and len(part) > 2 and (word := self._word(part))]
 
     def _word(self, token: str) -> str | None:
@@ -214,10 +216,16 @@ class Scorer:
         for spelling in {token.rstrip(".,;:?!\"')"), plain}:
             spelling = _REPEATED.sub(r"\1\1", _MARKS.sub("", spelling))
             # Without marks, and with runs cut to two, a weighted word is spelled with at most twice its letters.
-            if 3 <= len(spelling) <= 2 * self.longest and (word := self.restorer.restore(spelling)) in self.weights:
+            if (3 <= len(spelling) <= 2 * self.longest and self._may_end(spelling)
+                    and (word := self.restorer.restore(spelling)) in self.weights):
                 return word
         return None
 
+    def _may_end(self, spelling: str) -> bool:
+        """Whether a spelling can begin and end like a weighted word."""
+        first, last = (self.restorer.letters.get(spelling[at], "") for at in (0, -1))
+        return any(a + b in self.ends for a in first for b in last)
+
     def evidence(self, text: str | None) -> float:
         text = text or ""
         if not text.isascii():
