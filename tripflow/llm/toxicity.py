@@ -30,7 +30,9 @@ THRESHOLD = 0.3
 # Standard errors by which a word must be likelier in toxic texts.
 CERTAINTY = 3.0
 # Spellings remembered by a task before it starts afresh; bounds memory, not results.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
+# Characters whose runs are counted at once; each takes about 50 bytes meanwhile.
+COUNTED_CHARS = 500_000
 # Letters that digits and symbols stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e"}
@@ -81,12 +83,12 @@ def count_letters(docs: DataFrame, letters: str = LETTERS) -> Runs:
     """Counts of the runs of four characters that occur in the column ``text``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, found = batch.column(0).to_pylist(), []
-            for start, end in slices(texts):
+            texts, seen = batch.column(0).to_pylist(), Runs(np.zeros(0, np.int64), np.zeros(0, np.int64))
+            for start, end in slices(texts, COUNTED_CHARS):
                 runs = np.sort(runs_of(f" {' '.join(t or '' for t in texts[start:end]).lower()}  ", letters))
                 starts = np.flatnonzero(np.diff(runs, prepend=-1))
-                found.append((runs[starts], np.diff(starts, append=len(runs))))
-            seen = add_up(*map(np.concatenate, zip(*found))) if found else Runs(np.zeros(0, np.int64), np.zeros(0, np.int64))
+                counts = np.diff(starts, append=len(runs))
+                seen = add_up(np.concatenate([seen.runs, runs[starts]]), np.concatenate([seen.counts, counts]))
             yield pa.RecordBatch.from_arrays([pa.array(seen.runs), pa.array(seen.counts)], names=["run", "n"])
 
     total = docs.select("text").mapInArrow(run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toPandas()
