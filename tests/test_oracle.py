@@ -4,7 +4,7 @@ import pytest
 
 from tests.conftest import odd_tables, tables
 from tests.oracle import assert_same, duck
-from tripflow.plans import api, api_sql, backfill, backfill_sql, build_sql, files, files_sql, reports, reports_sql
+from tripflow.plans import analysis, analysis_sql, api, api_sql, backfill, backfill_sql, build_sql, files, files_sql, reports, reports_sql
 from tripflow.plans import staging, warehouse, warehouse_sql
 from tripflow.quality import warehouse as wq
 from tripflow.quality import warehouse_sql as wq_sql
@@ -28,6 +28,8 @@ CASES = {
     "zone_service_mix": (reports.zone_service_mix_query, reports_sql.ZONE_SERVICE_MIX_SQL),
     "publish_ride_events": (stream_jobs.publish_ride_events_query, messages_sql.PUBLISH_RIDE_EVENTS_SQL),
     "stream_trip_facts": (stream_facts.stream_trip_facts_query, warehouse_sql.TRIP_FACTS_SQL),
+    "trips_under_way": (analysis.trips_under_way_query, analysis_sql.TRIPS_UNDER_WAY_SQL),
+    "overcharged_trips": (analysis.overcharged_trips_query, analysis_sql.OVERCHARGED_TRIPS_SQL),
     "revenue_row_count": (reports.revenue_row_count_query, reports_sql.REVENUE_ROW_COUNT_SQL),
     "zone_revenue_ranking": (reports.zone_revenue_ranking_query, reports_sql.ZONE_REVENUE_RANKING_SQL),
     "service_month_trips": (reports.service_month_trips_query, reports_sql.SERVICE_MONTH_TRIPS_SQL),
@@ -94,7 +96,7 @@ ODD_CASES = ["stage_yellow_trips", "stage_green_trips", "stage_fhv_trips", "clea
              "decode_ride_messages", "stream_events_to_table", "quarantined_ride_messages", "feed_pages_read", "load_paged_api", "top_pickup_zones",
              "monthly_file_row_counts", "check_unique_trip_id", "fhv_monthly_trips",
              "trip_anomaly_counts", "monthly_zone_revenue_by_id", "reconcile_trip_facts", "zone_service_mix",
-             "publish_ride_events"]
+             "publish_ride_events", "trips_under_way", "overcharged_trips"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import argparse
 
-from tripflow.plans import api, backfill, build, files, reports, staging, warehouse
+from tripflow.plans import analysis, api, backfill, build, files, reports, staging, warehouse
 from tripflow.quality import warehouse as checks
 from tripflow.session import build_session
 from tripflow.streaming import facts
@@ -41,6 +41,9 @@ JOBS = {
     "zone_service_mix": reports.zone_service_mix_query,
     "reconcile_trip_facts": reports.reconcile_trip_facts_query,
     "publish_ride_events": streams.publish_ride_events_query,
+    "trips_under_way": analysis.trips_under_way_query,
+    "overcharged_trips": analysis.overcharged_trips_query,
+    "forecast_zone_pickups": analysis.forecast_zone_pickups_query,
     "longest_trip_pickups": reports.longest_trip_pickups_query,
     "short_trip_counts": reports.short_trip_counts_query,
     "top_pickup_zones": reports.top_pickup_zones_query,

@@ -171,6 +171,19 @@ def epoch_seconds(c: str | Column) -> Column:
     return days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
 
 
+def epoch_micros(c: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a wall-clock timestamp, with no zone shift."""
+    c = col_of(c)
+    fraction = F.extract(F.lit("SECOND"), c) - F.second(c)
+    return epoch_seconds(c) * 1_000_000 + (fraction * 1_000_000).cast("bigint")
+
+
+def from_epoch_micros(c: str | Column) -> Column:
+    """The wall-clock timestamp that many microseconds after 1970-01-01 00:00:00."""
+    seconds = (col_of(c).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return ntz_literal("1970-01-01 00:00:00") + F.make_dt_interval(secs=seconds)
+
+
 def duration_minutes(start: str | Column, end: str | Column) -> Column:
     """Minute boundaries crossed from start to end (negative when end precedes start)."""
     return (F.floor(epoch_seconds(end) / 60) - F.floor(epoch_seconds(start) / 60)).cast("bigint")

@@ -280,6 +280,21 @@ def replace_range(new_rows: DataFrame, table: str, ts: str, start: Column, end:
     drop_table(spark, staging)
 
 
+def replace_partitions(new_rows: DataFrame, table: str, values: Sequence) -> None:
+    """Give the partitions ``values`` of ``table`` exactly the rows of ``new_rows``; all others keep their files.
+
+    Partitions without new rows are emptied.  ``new_rows`` is read twice and must not come from ``table``;
+    the table has one partition column.
+    """
+    spark, (column,) = new_rows.sparkSession, partition_columns(new_rows.sparkSession, table)
+    new_rows = new_rows.where(F.col(column).isin(list(values)))
+    overwrite_partitions(align_to(new_rows, table), table)
+    # Partition values only: no more than the caller listed.
+    filled = {row[0] for row in new_rows.select(column).distinct().collect()}
+    held = existing_partitions(spark, table, [column], [(v,) for v in values])
+    clear_partitions(spark, table, column, [v for v, in sorted(held) if v not in filled])
+
+
 def replace_by_key(batch: DataFrame, table: str, key: str) -> None:
     """Delete every row whose ``key`` occurs in the batch, then insert the batch.
 
