@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tripflow.operators.joins import join_zones, rows_at_max
+from tripflow.operators.joins import join_zones, newer_than, rows_at_max
 from tripflow.plans import reports, warehouse
 from tripflow.plans.staging import stage_green, stage_yellow
 from tripflow.schemas import UNIONED
@@ -152,3 +152,12 @@ def test_hot_repeated_trip_collapses(spark):
     out = warehouse.clean_trips(unioned_rows(spark, hot + cold), payment_types(spark))
     assert out.count() == 81
     assert out.where("vendor_id = 1").count() == 1
+
+
+def test_newer_than_compares_within_the_plan(spark):
+    rows = spark.createDataFrame([(ts("2024-01-01 10:00:00"),), (ts("2024-01-01 11:00:00"),), (ts("2024-01-01 12:00:00"),)],
+                                 "at timestamp_ntz")
+    newer = newer_than(rows, rows.where("at < '2024-01-01 12:00:00'"), "at")
+    assert [r["at"] for r in newer.collect()] == [ts("2024-01-01 12:00:00")]
+    assert "scalar-subquery" in newer._jdf.queryExecution().optimizedPlan().toString()
+    assert newer_than(rows, rows.limit(0), "at").count() == newer_than(rows, None, "at").count() == 3

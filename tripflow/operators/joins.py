@@ -84,10 +84,11 @@ def rows_at_max(df: DataFrame, col: str, cap: float | None = None) -> DataFrame:
 
 
 def newer_than(df: DataFrame, target: DataFrame | None, ts: str) -> DataFrame:
-    """Rows strictly later than the target's latest ``ts``; an empty or missing target keeps all rows."""
+    """Rows strictly later than the target's latest ``ts``; an empty or missing target keeps all rows.
+
+    The latest time is a scalar subquery of the plan, found by the same job that reads the rows.
+    """
     if target is None:
         return df
-    mark = target.agg(F.max(ts)).first()[0]
-    if mark is None:
-        return df
-    return df.where(F.col(ts) > F.lit(mark))
+    mark = target.agg(F.max(ts)).scalar()
+    return df.where(mark.isNull() | (F.col(ts) > mark))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import month_start
+from tripflow.operators.joins import newer_than
 from tripflow.plans.staging import stage_fhv, stage_green, stage_yellow
 from tripflow.plans.warehouse import (clean_trips, monthly_zone_revenue, trip_facts, union_trips,
                                       vendor_dimension, zone_dimension)
@@ -120,15 +121,24 @@ def load_facts_incremental(new_facts: DataFrame, table: str, mark=None, mark_kno
     """
     contract_subset(new_facts)
     spark = new_facts.sparkSession
-    if not mark_known:
-        mark = high_water_mark(spark, table)
-    delta = new_facts if mark is None else new_facts.where(F.col("pickup_datetime") > F.lit(mark))
+    if mark_known:
+        delta = new_facts if mark is None else new_facts.where(F.col("pickup_datetime") > F.lit(mark))
+    else:
+        delta = newer_than(new_facts, _latest_month(spark, table), "pickup_datetime")
     delta = checkpointed(with_fact_partition(delta))
     latest = delta.agg(F.max("pickup_datetime")).first()[0]
     merge_into(delta, table, "trip_id", [FACT_PARTITION], materialised=True)
     if latest is None:
-        return mark
-    return latest if mark is None else max(mark, latest)
+        return mark if mark_known else high_water_mark(spark, table)
+    return latest  # every added trip is later than the old mark
+
+
+def _latest_month(spark: SparkSession, table: str) -> DataFrame | None:
+    """The facts of the latest pickup month that has any; None when the table is missing."""
+    if not table_exists(spark, table):
+        return None
+    facts = spark.table(table)
+    return facts.where(F.col(FACT_PARTITION) == facts.agg(F.max(FACT_PARTITION)).scalar())
 
 
 def facts_of_files(raw: Mapping[str, DataFrame], zones: DataFrame, payment_types: DataFrame,
