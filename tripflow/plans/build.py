@@ -56,8 +56,6 @@ def build_trip_warehouse(raw: Mapping[str, DataFrame], zones: DataFrame, payment
     staged_green, staged_yellow = stage_green(raw["green"]), stage_yellow(raw["yellow"])
     clean = clean_trips(union_trips(staged_green, staged_yellow), payment_types)
     facts = enforce_contract(trip_facts(clean, zones), TRIP_FACTS)
-    # Each deduplication task writes one file per pickup month it holds; at
-    # scale a task holds gigabytes, so files stay large without another shuffle.
     create_table_as(with_fact_partition(facts), tables.facts, partition_by=[FACT_PARTITION])
     written = spark.table(tables.facts).select(*FACT_COLUMNS)
     create_table_as(zone_dimension(zones), tables.zones)
