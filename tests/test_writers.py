@@ -285,3 +285,10 @@ def test_landed_times_keep_their_microseconds(spark, scratch_dir):
     raw = spark.sql("select timestamp_ntz'2024-01-01 01:01:01.123456' as at, 'fhv_tripdata_2024-01.parquet' as source_file")
     land_raw(raw, f"{scratch_dir}/landed")
     assert "01:01:01.123456" in spark.read.option("header", True).option("inferSchema", False).csv(f"{scratch_dir}/landed").first()["at"]
+
+
+def test_n_files_are_even_if_many_tasks_have_few_rows(spark, scratch_dir):
+    for rows in (40, 3):
+        spread = spark.range(0, rows, 1, rows).withColumn("s", F.lit("x"))
+        listing = write_n_files(spread, os.path.join(scratch_dir, f"n{rows}"), 4).collect()
+        assert sorted((r["row_count"] for r in listing), reverse=True) == ([10] * 4 if rows == 40 else [1] * 3)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import types as T
 
 from tripflow.functions.columns import FILE_NAME_PATTERN, file_month, file_service, file_year
 from tripflow.schemas import EXACT_TIMES
-from tripflow.session import checkpointed
+from tripflow.session import checkpointed, work_dir
 from tripflow.sources.files import list_files, read_csv_by_name, read_csv_tolerant
 from tripflow.sources.monthly import wider_type
 
@@ -73,7 +74,10 @@ def csv_to_parquet(spark: SparkSession, sources: Mapping[str, Sequence[str]],
     """Convert monthly CSV files to Parquet under ``root/service=/year=/month=``.
 
     ``sources`` maps a service to its CSV paths; service, year and month come
-XX    """
+    from each file's path.  Months already converted are skipped, lines that
+    do not parse are dropped, and the result lists each converted month with
+    the number of Parquet rows written (counted from the written files).
+    """
     # Months already converted, fixed before writing (bounded by the number of months).
     done_rows = [tuple(r) for r in converted_months(spark, root).collect()]
     done = spark.createDataFrame(done_rows, "service string, year int, month int")
@@ -117,14 +121,26 @@ def write_partitioned_by_day(df: DataFrame, path_or_table: str, ts: str, cluster
 def write_n_files(df: DataFrame, path: str, n: int) -> DataFrame:
     """Rewrite ``df`` as exactly ``n`` Parquet files of about equal size; list them.
 
-    Rows are spread round-robin, so every file gets the same number of rows
-    (within one).  Returns (file_name, row_count, size_mib).
+    Each task deals its rows to ``n`` parts in turn.  The parts are kept as compressed Parquet until one task
+    each writes them to their files, so that task reads far less than the rows would take in a shuffle.
+    Returns (file_name, row_count, size_mib).
     """
-    df.repartition(n).write.mode("overwrite").parquet(path)
-    spark = df.sparkSession
+    spark, parts = df.sparkSession, work_dir(df.sparkSession, "parts")
+    # The row's number within its task; tasks start at different parts, so many small ones are even too.
+    turn = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + F.spark_partition_id()
+    (df.withColumn("_part", (turn % n).cast("int")).write.partitionBy("_part").option("compression", "zstd").parquet(parts))
+    dealt = spark.read.schema(T.StructType([*df.schema.fields, T.StructField("_part", T.IntegerType())])).parquet(parts)
+    files = [dealt.where(F.col("_part") == i).drop("_part").coalesce(1) for i in range(n)]
+    # A union of single partitions would else be one partition, and so one file.
+    setting = "spark.sql.unionOutputPartitioning"
+    previous = spark.conf.get(setting, "true")
+    spark.conf.set(setting, "false")
+    try:
+        reduce(DataFrame.union, files).write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(setting, previous)
     sizes = list_files(spark, path).select(F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"), "length")
-    counts = (spark.read.parquet(path)
-              .groupBy(F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"))
+    counts = (spark.read.parquet(path).groupBy(F.col("_metadata.file_name").alias("file_name"))
               .agg(F.count(F.lit(1)).alias("row_count")))
     return (counts.join(sizes, "file_name", "inner")
             .select("file_name", "row_count", F.round(F.col("length") / F.lit(1048576.0), 2).alias("size_mib")))
