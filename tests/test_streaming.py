@@ -135,3 +135,16 @@ def test_streamed_trip_facts_do_not_depend_on_batches(spark, scratch_dir):
     want = facts_from_tables(spark, folder)
     got = spark.table(f"{namespace}.facts").select(*want.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_new_trips_leave_the_stored_files_of_their_months(spark, scratch_dir):
+    from tripflow.plans.warehouse import facts_from_tables
+    from tripflow.streaming.facts import merge_trip_facts
+    facts, namespace = facts_from_tables(spark, tables()), f"facts_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {namespace} LOCATION '{scratch_dir}/db'")
+    merge_trip_facts(facts.where("service_type = 'Green'"), f"{namespace}.facts")
+    stored = set(spark.table(f"{namespace}.facts").inputFiles())
+    for _ in range(2):  # the second time changes nothing
+        merge_trip_facts(facts.where("service_type = 'Yellow'"), f"{namespace}.facts")
+        assert stored < set(spark.table(f"{namespace}.facts").inputFiles())
+        assert spark.table(f"{namespace}.facts").count() == facts.count()

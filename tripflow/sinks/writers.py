@@ -12,7 +12,8 @@ atomic per partition, not across partitions.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,6 +170,17 @@ def drop_table(spark: SparkSession, table: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
 
 
+@contextmanager
+def staged_table(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """The rows of ``df`` kept as a table beside ``table``, in compressed columns, until the block ends."""
+    staging = _staging_name(table)
+    create_table_as(df, staging, partition_by=partition_by)
+    try:
+        yield df.sparkSession.table(staging)
+    finally:
+        drop_table(df.sparkSession, staging)
+
+
 def add_new_columns(spark: SparkSession, table: str, df: DataFrame) -> None:
     """Widen ``table`` with the columns of ``df`` that it lacks; old rows read them as null."""
     have = {c.lower() for c in spark.table(table).columns}
