@@ -292,3 +292,12 @@ def test_n_files_are_even_if_many_tasks_have_few_rows(spark, scratch_dir):
         spread = spark.range(0, rows, 1, rows).withColumn("s", F.lit("x"))
         listing = write_n_files(spread, os.path.join(scratch_dir, f"n{rows}"), 4).collect()
         assert sorted((r["row_count"] for r in listing), reverse=True) == ([10] * 4 if rows == 40 else [1] * 3)
+
+
+def test_inferred_types_hold_every_value(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "types.csv")
+    with open(path, "w") as fh:  # made-up values at the edges of each type
+        fh.write("whole,number,time,mixed,suffix,none\n +7 ,1e3,2024,2024-01-02,1d,\n-12,.5,2024-1-2 03:04:05,12,2,\n")
+    types = dict(read_csv_by_name(spark, path).dtypes)
+    assert [types[c] for c in ("whole", "number", "time", "mixed", "suffix", "none")] == [
+        "bigint", "double", "timestamp_ntz", "string", "string", "string"]

@@ -229,7 +229,8 @@ def monthly_file_name(service, year, month, suffix: str = "") -> Column:
                            col_of(service), col_of(year), col_of(month))
 
 
-FILE_NAME_PATTERN = r"([a-z]+)_tripdata_(\d{4})-(\d{2})"
+# A match starts where a run of letters does, so long paths are searched once and not from each letter.
+FILE_NAME_PATTERN = r"(?<![a-z])([a-z]+)_tripdata_(\d{4})-(\d{2})"
 
 
 def file_service(c: str | Column) -> Column:

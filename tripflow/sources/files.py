@@ -12,8 +12,11 @@ from pyspark.errors import AnalysisException
 from tripflow.sources.monthly import concat_by_name, scans_by_schema, side_by_side
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-# Types that a column of text may turn out to hold, tried in this order.
-_INFERRED = ("bigint", "double", "timestamp_ntz")
+# Types that a column of text may turn out to hold, tried in this order, each with a look that its values have.  A cast
+# that fails costs far more than a look, so only texts with the look are cast.
+_INFERRED = {"bigint": r"^[\x00-\x20\x7f]*[+-]?[0-9]+[\x00-\x20\x7f]*$",
+             "double": r"^\s*[+-]?[0-9.]+([eE][+-]?[0-9]+)?\s*$",
+             "timestamp_ntz": r"^[\x00-\x20\x7f]*[+-]?[0-9]{4,}([\x00-\x20\x7f]*$|-)"}
 
 
 def _paths(paths: str | Sequence[str]) -> list[str]:
@@ -117,16 +120,12 @@ def read_csv_by_name(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
               for lines in _text_lines(spark, paths)]
     texts = concat_by_name(frames)
     columns = [c for c in texts.columns if c != "_file"]
-    tests = []
-    for i, c in enumerate(columns):
-        value = F.col(f"`{c}`")
-        for kind in _INFERRED:
-            fits = value.try_cast(kind).isNotNull()
-            if kind == "double":  # the cast also takes texts such as 1d
-                fits = fits & value.rlike(r"^\s*[+-]?[0-9.]+([eE][+-]?[0-9]+)?\s*$")
-            tests.append(((F.count_if(fits) == F.count(value)) & (F.count(value) > 0)).alias(f"{kind}_{i}"))
-    found = texts.agg(*tests).first()
-    kinds = [next((kind for kind in _INFERRED if found[f"{kind}_{i}"]), "string") for i in range(len(columns))]
+    # Tested as one column of values, whose code stays small enough to be compiled.
+    values = texts.select(F.posexplode(F.array(*[F.col(f"`{c}`") for c in columns])).alias("place", "value")).where("value is not null")
+    fits = [F.every(F.when(F.col("value").rlike(look), F.col("value").try_cast(kind)).isNotNull()).alias(kind)
+            for kind, look in _INFERRED.items()]
+    found = {row["place"]: row for row in values.groupBy("place").agg(*fits).collect()}  # one row for each column
+    kinds = [next((kind for kind in _INFERRED if i in found and found[i][kind]), "string") for i in range(len(columns))]
     return texts.select(*[F.col(f"`{c}`").cast(kind).alias(c) for c, kind in zip(columns, kinds)], "_file")
 
 
